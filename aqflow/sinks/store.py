@@ -41,9 +41,10 @@ def ensure_table(spark: SparkSession, path: str) -> None:
          .write.mode("ignore").partitionBy("day").parquet(path))
 
 
-def _conform(rows: DataFrame) -> DataFrame:
+def conform_store(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The physical columns of the keyed table, in order, plus ``extra`` ones."""
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                         for f in schemas.STORE.fields])
+                         for f in schemas.STORE.fields], *extra)
 
 
 def _write_days(rows: DataFrame, path: str) -> None:
@@ -74,7 +75,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str,
     batch's days are read and rewritten.  Returns the days touched.
     """
     ensure_table(spark, path)
-    batch = _conform(batch)
+    batch = conform_store(batch)
     if days is None:
         days = touched_days(batch)
     if not days:
@@ -85,11 +86,11 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str,
     if len(non_null) < len(days):
         day_filter = day_filter | F.col("day").isNull()
     merged = latest_per_key(old.where(day_filter).unionByName(batch))
-    _write_days(_conform(merged), path)
+    _write_days(conform_store(merged), path)
     return days
 
 
 def write_table(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Write a whole table, replacing the days it holds (used by migrations)."""
+    """Write rows already unique on ``row_key``, replacing the days they hold."""
     ensure_table(spark, path)
-    _write_days(_conform(latest_per_key(_conform(rows))), path)
+    _write_days(conform_store(rows), path)
