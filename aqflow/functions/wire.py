@@ -25,7 +25,7 @@ _INF = float("inf")
 
 def split_fields(line: Column) -> Column:
     """Split on tabs after dropping trailing empty fields."""
-    return F.split(F.regexp_replace(line, r"\t+$", ""), "\t")
+    return F.split(F.rtrim(line, F.lit("\t")), "\t")
 
 
 def field(fields: Column, index: int) -> Column:
@@ -39,16 +39,19 @@ def wire_timestamp(text: Column) -> Column:
     The offset or zone is dropped without conversion, so 10:00-05:00 gives
     10:00.  Null when the text breaks the pattern or names no real date/time.
     """
-    minutes = F.regexp_extract(text, ISO_TIMESTAMP, 1)
-    seconds = F.regexp_extract(text, ISO_TIMESTAMP, 2)
-    local = F.concat(minutes, F.when(seconds == "", F.lit(":00")).otherwise(seconds))
+    # Once the pattern matches, the first 16 characters are the date-time up
+    # to minutes and a colon at position 17 starts the seconds.
+    minutes = F.substring(text, 1, 16)
+    seconds = F.when(F.substring(text, 17, 1) == ":", F.substring(text, 17, 3)).otherwise(
+        F.lit(":00"))
+    local = F.concat(minutes, seconds)
     return F.when(text.rlike(ISO_TIMESTAMP), local.try_cast("timestamp_ntz"))
 
 
 def finite_number(text: Column) -> Column:
     """Text to a double when it is a finite decimal number, else null."""
-    core = F.regexp_extract(text, DECIMAL, 1)
-    number = F.when(text.rlike(DECIMAL), core.try_cast("double"))
+    # Casting trims the surrounding white space the pattern allows.
+    number = F.when(text.rlike(DECIMAL), text.try_cast("double"))
     return F.when(F.abs(number) < F.lit(_INF), number)
 
 

@@ -27,6 +27,29 @@ def _ranked_top(readings: DataFrame, order, k: int) -> DataFrame:
                       *READING_FIELDS)
 
 
+def with_position(rows: DataFrame, order) -> DataFrame:
+    """Number rows 1, 2, ... in ``order`` without gathering them in one task.
+
+    The rows are range-partitioned by the sort; each partition's rows get
+    their index inside it, and a running total of the partition sizes (one
+    row per partition) turns that into a global position.  The sorted rows
+    are kept in memory so both passes see the same partitioning.
+    """
+    ordered = (rows.orderBy(*order)
+               .withColumn("_part", F.spark_partition_id())
+               .withColumn("_id", F.monotonically_increasing_id())
+               .persist())
+    sizes = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
+    starts = sizes.select(
+        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_start"))
+    # monotonically_increasing_id keeps the partition id in the upper bits.
+    index = F.col("_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    numbered = ordered.join(F.broadcast(starts), "_part")
+    return (numbered.withColumn("position", (F.col("_start") + index + 1).cast("int"))
+            .drop("_part", "_id", "_start")
+            .orderBy("position"))
+
+
 def top_polluted(readings: DataFrame, k: int = 5) -> DataFrame:
     """The k highest readings overall, ties in a fixed total order."""
     return _ranked_top(readings, highest_first(), k)
@@ -87,8 +110,8 @@ def sql_view(spark: SparkSession, stored: DataFrame, name: str = "air_quality")
 # spliced into the text.
 TOP_POLLUTED_STATEMENT = """
 SELECT * FROM air_quality WHERE value IS NOT NULL
-ORDER BY value DESC, country, city, timestamp, location NULLS LAST,
-         latitude NULLS LAST, longitude NULLS LAST
+ORDER BY value DESC, country NULLS LAST, city NULLS LAST, timestamp NULLS LAST,
+         location NULLS LAST, latitude NULLS LAST, longitude NULLS LAST
 LIMIT 5"""
 
 AVERAGE_SINCE_STATEMENT = """

@@ -106,7 +106,6 @@ def write_batch_folders(keyed: DataFrame, root: str) -> None:
 
 
 def _folders(spark: SparkSession, root: str) -> DataFrame:
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     schema = T.StructType(STORE.fields + [T.StructField("batch_hour", T.StringType())])
     return spark.read.schema(schema).parquet(f"{root}/batches")
 

@@ -448,3 +448,17 @@ def approx_heavy_cities_job(spark: SparkSession, folder: str) -> DataFrame:
 def next_day_peak_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     from aqflow.operators.forecast import next_day_peak_forecast
     return next_day_peak_forecast(stored_readings(spark, folder))
+
+
+# --- report mode and dashboard ---------------------------------------------
+
+def sql_report_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five reports over the stored rows the key list names."""
+    from aqflow.plans.reporting import run_reports
+    return run_reports(spark, stored(spark, folder), read_table(spark, folder, "key_list"),
+                       REPORT_MODE_SINCE, COUNTRY, CITY, LOCATION)
+
+
+def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    from aqflow.plans.reporting import dashboard_data
+    return dashboard_data(stored_readings(spark, folder), SERIES_DAY, HISTORY_DAYS)

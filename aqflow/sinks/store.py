@@ -50,10 +50,13 @@ def conform_store(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 def _write_days(rows: DataFrame, path: str) -> None:
     """Replace exactly the day partitions present in ``rows``.
 
-    Files are sorted by key inside each day so that key lookups and prefix
-    scans skip row groups by their min/max statistics.
+    Rows are range-partitioned on (day, row_key) before writing: each day
+    gets a few files holding contiguous, sorted key ranges, a busy day is
+    spread over many tasks instead of one, and key lookups and prefix scans
+    skip files and row groups by their min/max statistics.
     """
-    (rows.sortWithinPartitions("day", "row_key")
+    (rows.repartitionByRange("day", "row_key")
+     .sortWithinPartitions("day", "row_key")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("day")

@@ -33,11 +33,11 @@ def land_lines(lines: DataFrame, path: str) -> None:
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Lines landed by ``land_lines`` with their folder values as text.
 
-    Partition values are read as strings, never inferred as numbers; an empty
-    value is stored as Hive's default partition and read back as empty text.
+    The schema names the folder columns as strings, so values are never
+    inferred as numbers; an empty value is stored as Hive's default partition
+    and read back as empty text.
     """
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    landed = spark.read.text(path)
+    landed = spark.read.schema("value string, country string, city string").text(path)
     return landed.select(F.coalesce(F.col("country"), F.lit("")).alias("country"),
                          F.coalesce(F.col("city"), F.lit("")).alias("city"),
                          F.col("value").alias("line"))
