@@ -39,7 +39,7 @@ SOURCE_FILE = 1
 SOURCE_NOTIFICATION = 2
 SOURCE_PAGE = 3
 
-_OLDEST = "0001-01-01 00:00:00"
+_OLDEST = "1900-01-01 00:00:00"
 
 
 def write_order(arrival: Column, source: int, n1: Column | None = None,

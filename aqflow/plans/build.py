@@ -55,38 +55,49 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str,
         judged.unpersist()
 
 
-def apply_daily_batches(spark: SparkSession, keyed: DataFrame, table: str) -> DataFrame:
+def apply_daily_batches(spark: SparkSession, keyed: DataFrame, table: str,
+                        staging: str) -> DataFrame:
     """Upsert keyed readings as one batch per UTC arrival day, in day order.
 
     ``keyed`` holds accepted readings with ``row_key``, ``day``,
-    ``write_order`` and ``arrival``.  Each batch is written before the next
-    starts and rewrites only its reading days.  Returns one row per batch:
-    records, distinct keys, keys inserted and replaced, days touched, and the
-    table size after the batch.
+    ``write_order`` and ``arrival``.  They are staged once under ``staging``,
+    partitioned by batch day, so each batch reads only its own folder.  Each
+    batch is written before the next starts and rewrites only its reading
+    days.  Returns one row per batch: records, distinct keys, keys inserted
+    and replaced, days touched, and the table size after the batch.
+
+    Key presence only grows, so the statistics follow from one pass: a key
+    is inserted by the first batch that carries it unless the table already
+    held it, and replaced by every other batch that carries it.
     """
     ensure_table(spark, table)
-    keyed = keyed.withColumn("batch_day", F.to_date(F.col("arrival").cast("timestamp_ntz")))
-    batch_days = sorted(r["batch_day"] for r in keyed.select("batch_day").distinct().collect())
+    batch_day = F.to_date(F.col("arrival").cast("timestamp_ntz"))
+    (conform_store(keyed.withColumn("batch_day", batch_day), extra=("batch_day",))
+     .write.mode("overwrite").partitionBy("batch_day").parquet(staging))
+    staged = spark.read.schema(
+        T.StructType(STORE.fields + [T.StructField("batch_day", T.DateType())])).parquet(staging)
+
+    stored_keys = read_store(spark, table).select("row_key", F.lit(True).alias("_stored"))
+    first = staged.groupBy("row_key").agg(F.min("batch_day").alias("_first"))
+    flagged = (staged.join(first, "row_key").join(stored_keys, "row_key", "left")
+               .withColumn("_new", (F.col("batch_day") == F.col("_first"))
+                           & F.col("_stored").isNull()))
+    per_batch = (flagged.groupBy("batch_day")
+                 .agg(F.count("*").alias("records"),
+                      F.count_distinct("row_key").alias("keys"),
+                      F.count_distinct(F.when(F.col("_new"), F.col("row_key"))).alias("inserted"),
+                      F.count_distinct("day").alias("days_touched"),
+                      F.collect_set("day").alias("_days"))
+                 .orderBy("batch_day").collect())
     table_rows = read_store(spark, table).count()
+
     stats = []
-    for batch_day in batch_days:
-        batch = keyed.where(F.col("batch_day") == F.lit(batch_day))
-        latest = (latest_per_key(batch.select(*STORE_FIELDS))
-                  .join(batch.groupBy("row_key").agg(F.count("*").alias("_n")), "row_key")
-                  .persist())
-        days = touched_days(latest)
-        present = (read_store(spark, table).where(F.col("day").isin(days))
-                   .select("row_key", F.lit(1).alias("_present")))
-        row = (latest.join(present, "row_key", "left")
-               .agg(F.sum("_n").alias("records"), F.count("*").alias("keys"),
-                    F.count("_present").alias("replaced"))
-               .first())
-        upsert(spark, latest.select(*STORE_FIELDS), table, days=days)
-        latest.unpersist()
-        inserted = row["keys"] - row["replaced"]
-        table_rows += inserted
-        stats.append((batch_day, row["records"], row["keys"], inserted, row["replaced"],
-                      len(days), table_rows))
+    for row in per_batch:
+        batch = staged.where(F.col("batch_day") == F.lit(row["batch_day"])).drop("batch_day")
+        upsert(spark, batch, table, days=sorted(row["_days"]))
+        table_rows += row["inserted"]
+        stats.append((row["batch_day"], row["records"], row["keys"], row["inserted"],
+                      row["keys"] - row["inserted"], row["days_touched"], table_rows))
     return spark.createDataFrame(
         stats, "batch_day date, records bigint, keys bigint, inserted bigint, "
                "replaced bigint, days_touched bigint, table_rows bigint")

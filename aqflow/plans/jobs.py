@@ -413,8 +413,10 @@ def end_to_end_build_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_batch_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     from aqflow.plans.build import apply_daily_batches
+    from aqflow.session import scratch_dir
     table = _migrated(spark, folder, "batched-store")
-    return apply_daily_batches(spark, topic_readings(spark, folder), table)
+    return apply_daily_batches(spark, topic_readings(spark, folder), table,
+                               scratch_dir(spark, "daily-batches"))
 
 
 def store_compaction_job(spark: SparkSession, folder: str) -> DataFrame:

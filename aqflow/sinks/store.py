@@ -27,8 +27,9 @@ STORE_COLUMNS = [f.name for f in schemas.STORE.fields]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table; resolving the path runs no job."""
     try:
-        spark.read.schema(schemas.STORE).parquet(path).limit(0).collect()
+        spark.read.schema(schemas.STORE).parquet(path)
         return True
     except AnalysisException:
         return False
