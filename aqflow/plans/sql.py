@@ -223,6 +223,192 @@ HAVING count(*) FILTER (WHERE status = 200) = 0"""
 STORE_MIGRATION_SQL = TABLE_SCAN_SQL
 
 
+
+def _judge_lines(lines: str) -> str:
+    """CTEs judging a ``lines`` CTE (arrival, src, n1, s1, n2, line, ...) into ``lk``."""
+    return f"""
+ls AS (SELECT *, string_split(regexp_replace(line, '\\t+$', ''), chr(9)) AS a FROM {lines}),
+lf AS (SELECT *, {_iso('a[3]')} AS ts, {_num('a[4]')} AS num FROM ls),
+lj AS (
+  SELECT * EXCLUDE (a, ts, num),
+         CASE WHEN len(a) < 4 THEN 'too_few_fields' WHEN ts IS NULL THEN 'bad_timestamp'
+              WHEN num IS NULL THEN 'bad_value' END AS reason,
+         a[1] AS country, a[2] AS city, coalesce(a[5], '') AS location,
+         {_num('a[6]')} AS latitude, {_num('a[7]')} AS longitude, num AS value,
+         ts AS "timestamp" FROM lf),
+lk AS (
+  SELECT *, replace(country, ' ', '') || '|' || replace(city, ' ', '') || '|'
+            || strftime("timestamp", '%Y%m%d-%H%M%S') || '-000' AS row_key,
+         CAST("timestamp" AS DATE) AS day
+  FROM lj WHERE reason IS NULL),
+ll AS (
+  SELECT * FROM lk
+  QUALIFY row_number() OVER (PARTITION BY row_key
+                             ORDER BY arrival DESC, src DESC, n1 DESC, s1 DESC, n2 DESC) = 1)"""
+
+
+_BROKER_LINES = """broker_lines AS (
+  SELECT "timestamp" AS arrival, 0 AS src, CAST("partition" AS BIGINT) AS n1, '' AS s1,
+         "offset" AS n2, decode(value) AS line, 'broker' AS source FROM broker_records)"""
+_FILE_LINES = """file_lines AS (
+  SELECT modified AS arrival, 1 AS src, CAST(0 AS BIGINT) AS n1, path AS s1,
+         CAST(line_no AS BIGINT) AS n2, line, 'file' AS source FROM landed_lines)"""
+_STORED_COLS = 'row_key, country, city, location, latitude, longitude, value, "timestamp", day'
+
+
+def _merged_with_store(lines_ctes: str, lines: str) -> str:
+    return f"""WITH {STORED}, {lines_ctes}, {_judge_lines(lines).strip()}
+SELECT {_STORED_COLS} FROM ll
+UNION ALL
+SELECT * FROM stored WHERE row_key NOT IN (SELECT row_key FROM ll)"""
+
+
+FILE_STREAM_INGEST_SQL = _merged_with_store(_FILE_LINES, "file_lines")
+
+STREAM_INGEST_SQL = _merged_with_store(
+    f"{_BROKER_LINES}, {_FILE_LINES}, both_lines AS "
+    "(SELECT * FROM broker_lines UNION ALL SELECT * FROM file_lines)", "both_lines")
+
+STORE_COMPACTION_SQL = KAFKA_STREAM_INGEST_SQL
+
+STATION_KEYED_UPSERT_SQL = f"""WITH {JUDGED},
+sk AS (
+  SELECT *, replace(country, ' ', '') || '|' || replace(city, ' ', '') || '|'
+            || replace(location, ' ', '') || '|'
+            || strftime("timestamp", '%Y%m%d-%H%M%S') || '-000' AS skey FROM parsed)
+SELECT skey AS row_key, country, city, location, latitude, longitude, value, "timestamp",
+       CAST("timestamp" AS DATE) AS day
+FROM sk QUALIFY row_number() OVER (PARTITION BY skey
+                                   ORDER BY arrival DESC, "partition" DESC, "offset" DESC) = 1"""
+
+REJECT_SUMMARY_SQL = f"""WITH {_BROKER_LINES}, {_FILE_LINES},
+both_lines AS (SELECT * FROM broker_lines UNION ALL SELECT * FROM file_lines),
+ls AS (SELECT *, string_split(regexp_replace(line, '\\t+$', ''), chr(9)) AS a FROM both_lines),
+lj AS (
+  SELECT source, CAST(timezone('UTC', arrival) AS DATE) AS arrival_day,
+         CASE WHEN len(a) < 4 THEN 'too_few_fields' WHEN {_iso('a[3]')} IS NULL
+              THEN 'bad_timestamp' WHEN {_num('a[4]')} IS NULL THEN 'bad_value' END AS reason
+  FROM ls)
+SELECT source, reason, arrival_day, count(*) AS rejects FROM lj WHERE reason IS NOT NULL
+GROUP BY ALL"""
+
+CITY_NAME_COLLISIONS_SQL = f"""WITH {_BROKER_LINES}, {_FILE_LINES},
+both_lines AS (SELECT * FROM broker_lines UNION ALL SELECT * FROM file_lines),
+{_judge_lines('both_lines').strip()},
+cities AS (SELECT country, city FROM lj WHERE reason IS NULL
+           UNION SELECT country, city FROM keyed_store)
+SELECT country, replace(city, ' ', '') AS key_city, list_sort(list(DISTINCT city)) AS spellings
+FROM cities GROUP BY 1, 2 HAVING count(DISTINCT city) >= 2"""
+
+_FLAT = """flat AS (
+  SELECT message_id, received_at, CAST(i AS INTEGER) AS record_index,
+         coalesce(json_extract_string(payload, '$.Records[' || i || '].Sns.MessageAttributes.country.Value'), '') AS country,
+         coalesce(json_extract_string(payload, '$.Records[' || i || '].Sns.MessageAttributes.city.Value'), '') AS city,
+         coalesce(json_extract_string(payload, '$.Records[' || i || '].Sns.MessageAttributes.date_utc.Value'), '') AS date_utc,
+         coalesce(json_extract_string(payload, '$.Records[' || i || '].Sns.MessageAttributes.value.Value'), '') AS value,
+         coalesce(json_extract_string(payload, '$.Records[' || i || '].Sns.MessageAttributes.location.Value'), '') AS location,
+         coalesce(json_extract_string(payload, '$.Records[' || i || '].Sns.MessageAttributes.latitude.Value'), '') AS latitude,
+         coalesce(json_extract_string(payload, '$.Records[' || i || '].Sns.MessageAttributes.longitude.Value'), '') AS longitude
+  FROM (SELECT *, unnest(range(CAST(json_array_length(payload, '$.Records') AS BIGINT))) AS i
+        FROM (SELECT * FROM notifications WHERE json_valid(payload))))"""
+
+
+def _clean(col: str) -> str:
+    return f"regexp_replace({col}, '[\\t\\r\\n]', ' ', 'g')"
+
+
+_WIRE_LINE = " || chr(9) || ".join(_clean(c) for c in
+                                   ["country", "city", "date_utc", "value", "location",
+                                    "latitude", "longitude"])
+
+FLATTEN_NOTIFICATIONS_SQL = f"WITH {_FLAT} SELECT * FROM flat"
+
+FILTER_COUNTRIES_US_SQL = f"WITH {_FLAT} SELECT * FROM flat WHERE country = 'US'"
+
+FILTER_COUNTRIES_LIST_SQL = f"""WITH {_FLAT} SELECT * FROM flat WHERE country IN
+('CN', 'IN', 'US', 'ES', 'FR', 'PL', 'TW', 'GB', 'CZ', 'CL', 'NL', 'AU', 'CA', 'PT', 'SK', 'TH')"""
+
+LAND_LINES_SQL = f"WITH {_FLAT} SELECT country, city, {_WIRE_LINE} AS line FROM flat"
+
+PUSH_FEED_LANDING_SQL = (f"WITH {_FLAT} SELECT country, city, {_WIRE_LINE} AS line FROM flat "
+                         "WHERE country = 'US'")
+
+PUSH_FEED_STREAM_SQL = PUSH_FEED_LANDING_SQL
+
+KAFKA_STREAM_SQL = """SELECT "partition", "offset", "timestamp", decode(value) AS line
+FROM broker_records WHERE topic = 'AQ'"""
+
+FILE_STREAM_SQL = "SELECT path, modified, line_no, line FROM landed_lines"
+
+STREAMING_REJECT_QUARANTINE_SQL = f"""WITH {JUDGED}
+SELECT "partition", "offset", arrival, line, reason FROM judged WHERE reason IS NOT NULL"""
+
+STREAMING_DAILY_MAX_SQL = f"""WITH {JUDGED}
+SELECT day, greatest(max(value), 0.0) AS max_value FROM latest GROUP BY day"""
+
+STREAMING_BAND_COUNTS_SQL = f"""WITH {JUDGED}
+SELECT day, {_BAND} AS band, count(*) AS readings FROM latest GROUP BY ALL"""
+
+STREAMING_HOURLY_CITY_AVERAGE_SQL = HOURLY_CITY_AVERAGE_SQL
+
+STREAMING_TOP_POLLUTED_SQL = f"""WITH {JUDGED}
+SELECT CAST(row_number() OVER (ORDER BY value DESC, {_TIES}) AS INTEGER) AS position, {_SEVEN}
+FROM latest ORDER BY value DESC, {_TIES} LIMIT 5"""
+
+LIVE_SERIES_SQL = f"""WITH {JUDGED}
+SELECT row_key, "timestamp", latitude, longitude, value FROM latest
+WHERE day = DATE '2025-04-29'"""
+
+DASHBOARD_REFRESH_SQL = f"""WITH {STORED},
+cal AS (SELECT CAST(DATE '2025-04-29' - CAST(i AS INTEGER) AS DATE) AS day FROM range(1, 11) t(i)),
+m AS (SELECT day, max(value) AS mx FROM readings GROUP BY day)
+SELECT 'live' AS series, CAST(NULL AS DATE) AS day, "timestamp", latitude, longitude, value,
+       {_BAND} AS band, CAST(NULL AS DOUBLE) AS max_value
+FROM readings WHERE day = DATE '2025-04-29'
+UNION ALL
+SELECT 'history', cal.day, NULL, NULL, NULL, NULL, NULL, greatest(coalesce(m.mx, 0.0), 0.0)
+FROM cal LEFT JOIN m ON cal.day = m.day"""
+
+SQL_REPORT_RUN_SQL = f"""WITH {STORED},
+chosen AS (SELECT * FROM readings WHERE row_key IN (SELECT row_key FROM key_list)),
+after AS (SELECT * FROM chosen WHERE "timestamp" > TIMESTAMP '2015-01-01 00:00:01')
+(SELECT 'top_polluted' AS report,
+        CAST(row_number() OVER (ORDER BY value DESC, {_TIES}) AS INTEGER) AS position,
+        {_SEVEN}, CAST(NULL AS DOUBLE) AS avg_value
+ FROM chosen ORDER BY value DESC, {_TIES} LIMIT 5)
+UNION ALL
+(SELECT 'cleanest_in_country',
+        CAST(row_number() OVER (ORDER BY value ASC, {_TIES}) AS INTEGER), {_SEVEN}, NULL
+ FROM chosen WHERE country = 'US' ORDER BY value ASC, {_TIES} LIMIT 5)
+UNION ALL
+SELECT 'average_since', NULL, country, city, NULL, NULL, NULL, NULL, "timestamp", avg(value)
+FROM after GROUP BY country, city, "timestamp"
+UNION ALL
+SELECT 'city_values', NULL, NULL, NULL, NULL, NULL, NULL, value, NULL, NULL
+FROM after WHERE city = 'Lunmere'
+UNION ALL
+SELECT 'location_readings',
+       CAST(row_number() OVER (ORDER BY value DESC, {_TIES}) AS INTEGER), {_SEVEN}, NULL
+FROM after WHERE location = 'LNM HARBOR 4TH'"""
+
+UPSERT_BATCH_STATS_SQL = f"""WITH {STORED}, {JUDGED.strip()},
+kb AS (SELECT *, CAST(timezone('UTC', arrival) AS DATE) AS batch_day FROM keyed),
+firsts AS (SELECT row_key, min(batch_day) AS first_day FROM kb GROUP BY row_key),
+flagged AS (
+  SELECT kb.*, (kb.batch_day = f.first_day AND kb.row_key NOT IN (SELECT row_key FROM stored))
+         AS is_new
+  FROM kb JOIN firsts f USING (row_key)),
+per AS (
+  SELECT batch_day, count(*) AS records, count(DISTINCT row_key) AS keys,
+         count(DISTINCT row_key) FILTER (WHERE is_new) AS inserted,
+         count(DISTINCT day) AS days_touched
+  FROM flagged GROUP BY batch_day)
+SELECT batch_day, records, keys, inserted, keys - inserted AS replaced, days_touched,
+       (SELECT count(*) FROM stored) + sum(inserted) OVER (ORDER BY batch_day) AS table_rows
+FROM per"""
+
+
+
 def oracle_statements() -> dict[str, str]:
     """Statement per job name, for the tests."""
     return {
@@ -262,4 +448,27 @@ def oracle_statements() -> dict[str, str]:
         "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT_SQL,
         "backfill_refetch_plan": BACKFILL_REFETCH_PLAN_SQL,
         "store_migration": STORE_MIGRATION_SQL,
+        "file_stream_ingest": FILE_STREAM_INGEST_SQL,
+        "stream_ingest": STREAM_INGEST_SQL,
+        "store_compaction": STORE_COMPACTION_SQL,
+        "station_keyed_upsert": STATION_KEYED_UPSERT_SQL,
+        "reject_summary": REJECT_SUMMARY_SQL,
+        "city_name_collisions": CITY_NAME_COLLISIONS_SQL,
+        "flatten_notifications": FLATTEN_NOTIFICATIONS_SQL,
+        "filter_countries_us": FILTER_COUNTRIES_US_SQL,
+        "filter_countries_list": FILTER_COUNTRIES_LIST_SQL,
+        "land_lines": LAND_LINES_SQL,
+        "push_feed_landing": PUSH_FEED_LANDING_SQL,
+        "push_feed_stream": PUSH_FEED_STREAM_SQL,
+        "kafka_stream": KAFKA_STREAM_SQL,
+        "file_stream": FILE_STREAM_SQL,
+        "streaming_reject_quarantine": STREAMING_REJECT_QUARANTINE_SQL,
+        "streaming_daily_max": STREAMING_DAILY_MAX_SQL,
+        "streaming_band_counts": STREAMING_BAND_COUNTS_SQL,
+        "streaming_hourly_city_average": STREAMING_HOURLY_CITY_AVERAGE_SQL,
+        "streaming_top_polluted": STREAMING_TOP_POLLUTED_SQL,
+        "live_series": LIVE_SERIES_SQL,
+        "dashboard_refresh": DASHBOARD_REFRESH_SQL,
+        "sql_report_run": SQL_REPORT_RUN_SQL,
+        "upsert_batch_stats": UPSERT_BATCH_STATS_SQL,
     }
