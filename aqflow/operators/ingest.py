@@ -29,17 +29,21 @@ def judge_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     reason = (F.when(F.size(fields) < 4, F.lit(REASON_TOO_FEW_FIELDS))
               .when(F.col("timestamp").isNull(), F.lit(REASON_BAD_TIMESTAMP))
               .when(F.col("value").isNull(), F.lit(REASON_BAD_VALUE)))
-    return (lines
-            .withColumn("_fields", split_fields(F.col(line)))
-            .withColumn("country", field(fields, 0))
-            .withColumn("city", field(fields, 1))
-            .withColumn("location", F.coalesce(field(fields, 4), F.lit("")))
-            .withColumn("latitude", finite_number(field(fields, 5)))
-            .withColumn("longitude", finite_number(field(fields, 6)))
-            .withColumn("value", finite_number(field(fields, 3)))
-            .withColumn("timestamp", wire_timestamp(field(fields, 2)))
-            .withColumn("reason", reason)
-            .drop("_fields"))
+    judged = (lines
+              .withColumn("_fields", split_fields(F.col(line)))
+              .withColumn("country", field(fields, 0))
+              .withColumn("city", field(fields, 1))
+              .withColumn("location", F.coalesce(field(fields, 4), F.lit("")))
+              .withColumn("latitude", finite_number(field(fields, 5)))
+              .withColumn("longitude", finite_number(field(fields, 6)))
+              .withColumn("value", finite_number(field(fields, 3)))
+              .withColumn("timestamp", wire_timestamp(field(fields, 2)))
+              .withColumn("reason", reason)
+              .drop("_fields"))
+    # Emit each judged row through a one-element generator.  A later filter on
+    # the reason then stays above it instead of being rewritten into a copy of
+    # the whole parse, so every line is parsed once.
+    return judged.select(F.inline(F.array(F.struct(*judged.columns))))
 
 
 def accepted(judged: DataFrame) -> DataFrame:
