@@ -73,11 +73,12 @@ def lookup_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Stored rows named by at least one key line, each once.
 
     A line matches only when it equals the key exactly; unknown keys are
-    skipped.  The semi join emits each stored row at most once however often
-    it is named, and adaptive execution broadcasts the key side only when its
-    measured size is small.
+    skipped.  Keys are deduplicated first (combined map-side, so a key named
+    millions of times costs one row per task), and the semi join emits each
+    stored row at most once.  Adaptive execution broadcasts the key side only
+    when its measured size is small.
     """
-    return stored.join(keys.select("row_key"), "row_key", "left_semi")
+    return stored.join(keys.select("row_key").distinct(), "row_key", "left_semi")
 
 
 def single_key(stored: DataFrame, key: str) -> DataFrame:

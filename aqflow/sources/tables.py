@@ -27,10 +27,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One feed table as a batch DataFrame with its fixed schema."""
+    """One feed table as a batch DataFrame with its fixed schema.
+
+    A table stored as a few large row groups scans in fewer tasks than the
+    cluster has cores; such a scan is spread round-robin so that parsing and
+    the map side of aggregations run on every core.  Scans that already have
+    enough splits are left as they are.
+    """
     schema = FEED_SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    table = reader.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() < cores:
+        table = table.repartition(cores)
+    return table
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
