@@ -73,6 +73,7 @@ def apply_daily_batches(spark: SparkSession, keyed: DataFrame, table: str,
     ensure_table(spark, table)
     batch_day = F.to_date(F.col("arrival").cast("timestamp_ntz"))
     (conform_store(keyed.withColumn("batch_day", batch_day), extra=("batch_day",))
+     .repartitionByRange("batch_day", "row_key")
      .write.mode("overwrite").partitionBy("batch_day").parquet(staging))
     staged = spark.read.schema(
         T.StructType(STORE.fields + [T.StructField("batch_day", T.DateType())])).parquet(staging)
@@ -109,10 +110,13 @@ def write_batch_folders(keyed: DataFrame, root: str) -> None:
     """Write keyed readings into one folder per UTC arrival hour.
 
     One job writes every folder (``batch_hour=yyyyMMddHH``); a folder's name
-    orders it against the others.
+    orders it against the others.  Rows are range-partitioned by folder first,
+    so each folder is written by one task (or a few, for a busy hour) instead
+    of every task writing a small file into every folder.
     """
     hour = F.date_format(F.col("arrival").cast("timestamp_ntz"), "yyyyMMddHH")
     (conform_store(keyed.withColumn("batch_hour", hour), extra=("batch_hour",))
+     .repartitionByRange("batch_hour", "row_key")
      .write.mode("append").partitionBy("batch_hour").parquet(f"{root}/batches"))
 
 
