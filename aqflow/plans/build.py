@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from aqflow.operators.ingest import judge_lines, latest_per_key, with_row_key
 from aqflow.schemas import STORE
@@ -109,19 +110,28 @@ def apply_daily_batches(spark: SparkSession, keyed: DataFrame, table: str,
 def write_batch_folders(keyed: DataFrame, root: str) -> None:
     """Write keyed readings into one folder per UTC arrival hour.
 
-    One job writes every folder (``batch_hour=yyyyMMddHH``); a folder's name
-    orders it against the others.  Rows are range-partitioned by folder first,
+    One job writes every folder (``folder=yyyyMMddHH``); folder names sort in
+    the order they were written.  Rows are range-partitioned by folder first,
     so each folder is written by one task (or a few, for a busy hour) instead
     of every task writing a small file into every folder.
     """
     hour = F.date_format(F.col("arrival").cast("timestamp_ntz"), "yyyyMMddHH")
-    (conform_store(keyed.withColumn("batch_hour", hour), extra=("batch_hour",))
-     .repartitionByRange("batch_hour", "row_key")
-     .write.mode("append").partitionBy("batch_hour").parquet(f"{root}/batches"))
+    (conform_store(keyed.withColumn("folder", hour), extra=("folder",))
+     .repartitionByRange("folder", "row_key")
+     .write.mode("append").partitionBy("folder").parquet(f"{root}/batches"))
+
+
+def write_folder(latest: DataFrame, root: str, label: str) -> None:
+    """Write one batch's rows into folder ``label``, replacing an earlier
+    attempt of the same batch."""
+    (conform_store(latest.withColumn("folder", F.lit(label)), extra=("folder",))
+     .repartitionByRange("row_key")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("folder").parquet(f"{root}/batches"))
 
 
 def _folders(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType(STORE.fields + [T.StructField("batch_hour", T.StringType())])
+    schema = T.StructType(STORE.fields + [T.StructField("folder", T.StringType())])
     return spark.read.schema(schema).parquet(f"{root}/batches")
 
 
@@ -137,23 +147,23 @@ def _covered_through(spark: SparkSession, root: str) -> tuple[int, str]:
 
 
 def read_with_folders(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """The table as readers see it: last write per key over the base table,
-    the latest compacted generation and every folder it does not cover.
+    """The table as readers see it: last write per key over the base table
+    (or the latest compacted generation) and every folder it does not cover.
 
-    A newer folder beats an older one, and any folder beats the base.
+    Rows carry their write order, and every folder's writes are newer than
+    the base's, so the greatest order per key is the last write whatever the
+    folder layout.
     """
     generation, covered = _covered_through(spark, root)
     if generation:
         older = read_store(spark, f"{root}/compacted/generation={generation}")
     else:
         older = read_store(spark, base)
-    older = older.withColumn("_folder", F.lit(covered))
-    newer = (_folders(spark, root).where(F.col("batch_hour") > F.lit(covered))
-             .withColumnRenamed("batch_hour", "_folder"))
-    both = older.unionByName(newer)
-    both = both.withColumn("_order", F.struct("_folder", "write_order"))
-    latest = latest_per_key(both.drop("_folder"), order="_order")
-    return latest.select(*STORE_FIELDS)
+    try:
+        newer = _folders(spark, root).where(F.col("folder") > F.lit(covered)).drop("folder")
+    except AnalysisException:
+        newer = older.limit(0)
+    return latest_per_key(older.unionByName(newer)).select(*STORE_FIELDS)
 
 
 def compact(spark: SparkSession, base: str, root: str) -> int:
@@ -163,7 +173,7 @@ def compact(spark: SparkSession, base: str, root: str) -> int:
     reader sees either the old or the new state.  Returns the generation.
     """
     generation, _ = _covered_through(spark, root)
-    newest = _folders(spark, root).agg(F.max("batch_hour")).first()[0] or ""
+    newest = _folders(spark, root).agg(F.max("folder")).first()[0] or ""
     merged = read_with_folders(spark, base, root)
     target = f"{root}/compacted/generation={generation + 1}"
     merged.sortWithinPartitions("day", "row_key").write.partitionBy("day").parquet(target)

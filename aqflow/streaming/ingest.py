@@ -64,6 +64,40 @@ def start_ingest(lines: DataFrame, table: str, checkpoint: str, quarantine: str
     return _trigger(writer, trigger).start()
 
 
+def start_folder_ingest(lines: DataFrame, root: str, checkpoint: str,
+                        quarantine: str | None = None, trigger: dict | None = None,
+                        by_station: bool = False) -> StreamingQuery:
+    """Ingest for high rates: each micro-batch appends its own folder.
+
+    A day-partition upsert rewrites every day a batch touches, which at a
+    high rate means rewriting today's partition every few seconds.  Here a
+    batch writes only its own latest write per key, into the folder named by
+    its batch id (a replayed batch replaces its folder).  Readers merge the
+    folders with the base table by write order (``read_with_folders``), and
+    ``compact`` periodically folds them into one generation.
+    """
+    from aqflow.operators.ingest import latest_per_key
+    from aqflow.plans.build import STORE_FIELDS, keyed_lines, write_folder
+    from aqflow.sinks.quarantine import write_quarantine
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        judged = keyed_lines(batch, by_station).persist()
+        try:
+            if quarantine is not None:
+                write_quarantine(judged.where(F.col("reason").isNotNull()), quarantine,
+                                 batch_id)
+            good = judged.where(F.col("reason").isNull()).select(*STORE_FIELDS)
+            write_folder(latest_per_key(good), root, f"b{batch_id:012d}")
+        finally:
+            judged.unpersist()
+
+    writer = (lines.writeStream.foreachBatch(apply)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger).start()
+
+
 # --- views refreshed per touched day ----------------------------------------
 
 def _day_views(store: DataFrame) -> dict[str, DataFrame]:

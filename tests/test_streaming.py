@@ -133,3 +133,33 @@ def test_file_stream_reads_nested_files(spark, workdir):
                     ("part-0.txt", 2, "last line without end")]
     modified = spark.read.parquet(out).select(F.min("modified")).first()[0]
     assert modified is not None
+
+
+def test_folder_ingest_equals_day_upsert(spark, workdir):
+    from aqflow.plans.build import compact, read_with_folders
+    from aqflow.sinks.store import ensure_table
+    topic, root = f"{workdir}/topic", f"{workdir}/folders"
+    base = f"{workdir}/base"
+    ensure_table(spark, base)
+    _write_topic_file(spark, topic, "one", FIRST)
+
+    def run():
+        query = live.start_folder_ingest(broker_lines(_topic_stream(spark, topic)), root,
+                                         f"{workdir}/checkpoint", trigger=DRAIN)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    def view():
+        return sorted((r["row_key"], r["city"], r["location"], r["value"])
+                      for r in read_with_folders(spark, base, root).collect())
+
+    run()
+    compact(spark, base, root)
+    _write_topic_file(spark, topic, "two", SECOND)
+    run()
+    batch_table = f"{workdir}/batch"
+    ingest_lines(spark, broker_lines(spark.createDataFrame(_records(FIRST + SECOND),
+                                                           schemas.KAFKA)), batch_table)
+    assert view() == _table(spark, batch_table)
+    compact(spark, base, root)
+    assert view() == _table(spark, batch_table)
