@@ -15,8 +15,14 @@ def _floored_max() -> F.Column:
     return F.greatest(F.max("value"), F.lit(0.0)).alias("max_value")
 
 
-def daily_max(readings: DataFrame) -> DataFrame:
-    """Highest value of each day across all places, never below zero."""
+def daily_max(readings: DataFrame, day: str | None = None) -> DataFrame:
+    """Highest value of each day across all places, never below zero.
+
+    Every day is computed in one pass; ``day`` restricts the result to one
+    calendar day (and a day-partitioned table to one partition).
+    """
+    if day is not None:
+        readings = readings.where(F.col("day") == F.lit(day).cast("date"))
     return readings.groupBy("day").agg(_floored_max())
 
 

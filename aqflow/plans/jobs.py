@@ -178,10 +178,6 @@ def lookup_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_keys(stored(spark, folder), read_table(spark, folder, "key_list"))
 
 
-def stored_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STORED_COLUMNS)
-
-
 def stored_junk_values_job(spark: SparkSession, folder: str) -> DataFrame:
     from aqflow.functions.wire import finite_number
     text = read_table(_start(spark), folder, "keyed_store")

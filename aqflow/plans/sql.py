@@ -409,7 +409,7 @@ FROM per"""
 
 
 
-def oracle_statements() -> dict[str, str]:
+def sql_restatements() -> dict[str, str]:
     """Statement per job name, for the tests."""
     return {
         "table_scan": TABLE_SCAN_SQL,

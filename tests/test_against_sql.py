@@ -14,9 +14,9 @@ import duckdb
 import pytest
 
 from aqflow.plans import jobs, stream_jobs
-from aqflow.plans.sql import oracle_statements
+from aqflow.plans.sql import sql_restatements
 
-STATEMENTS = oracle_statements()
+STATEMENTS = sql_restatements()
 FOLDERS = ["sf0.001", "odd"]
 # Sequential many-batch jobs run on the smallest folder only.
 SEQUENTIAL = {"upsert_batch_stats", "store_compaction"}
