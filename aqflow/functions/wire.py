@@ -24,8 +24,8 @@ _INF = float("inf")
 
 
 def split_fields(line: Column) -> Column:
-    """Split on tabs after dropping trailing empty fields."""
-    return F.split(F.rtrim(line, F.lit("\t")), "\t")
+    """Split on tabs after dropping trailing empty fields; a null line has none."""
+    return F.split(F.rtrim(F.coalesce(line, F.lit("")), F.lit("\t")), "\t")
 
 
 def field(fields: Column, index: int) -> Column:

@@ -60,6 +60,11 @@ def test_golden_lines(spark):
             assert row["value"] == value
 
 
+def test_null_line_has_too_few_fields(spark):
+    df = spark.createDataFrame([(0, None)], "i int, line string")
+    assert judge_lines(df).first()["reason"] == "too_few_fields"
+
+
 def test_fields_and_defaults(spark):
     got = _judge(spark, [GOLDEN[0][0], GOLDEN[2][0], GOLDEN[4][0]])
     first = got[0]
