@@ -1,0 +1,24 @@
+"""Aggregates whose result does not depend on how rows are partitioned."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Readings carry a handful of decimals; ten places hold them exactly.
+EXACT_DECIMAL = "decimal(38,10)"
+
+
+def exact_mean(value: Column) -> Column:
+    """Arithmetic mean from an exact decimal sum.
+
+    A double sum depends on the order partial sums are combined in, so two
+    runs over differently partitioned data can disagree in the last digits.
+    Summing the values as decimals is exact and order-free; the one division
+    at the end is the only rounding.  Values beyond the decimal's range, or a
+    sum that would overflow it, fall back to the ordinary double mean.
+    """
+    exact = value.try_cast(EXACT_DECIMAL)
+    total = F.try_sum(exact)
+    fits = (F.count(exact) == F.count(value)) & total.isNotNull()
+    return F.when(fits, total.cast("double") / F.count(value)).otherwise(F.avg(value))

@@ -14,6 +14,13 @@ _NUM = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 _ISO = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?:(:\d{2})(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})(?:\[[^\]]+\])?$"
 
 
+def _mean(expr: str) -> str:
+    """Mean from an exact decimal sum, as the jobs compute it."""
+    dec = f"TRY_CAST({expr} AS DECIMAL(38,10))"
+    return (f"(CASE WHEN count({dec}) = count({expr}) THEN "
+            f"CAST(sum({dec}) AS DOUBLE) / count({expr}) ELSE avg({expr}) END)")
+
+
 def _num(expr: str) -> str:
     return (f"(CASE WHEN regexp_matches({expr}, '{_NUM}') AND "
             f"isfinite(TRY_CAST(regexp_extract({expr}, '{_NUM}', 1) AS DOUBLE)) "
@@ -91,11 +98,11 @@ SELECT * FROM (
          AS position, {_SEVEN} FROM readings) WHERE position <= 5"""
 
 AVERAGE_SINCE_SQL = f"""WITH {STORED}
-SELECT country, city, "timestamp", avg(value) AS avg_value FROM readings
+SELECT country, city, "timestamp", {_mean('value')} AS avg_value FROM readings
 WHERE "timestamp" > TIMESTAMP '2025-04-15 12:00:00' GROUP BY country, city, "timestamp" """
 
 CITY_DAILY_AVERAGE_SQL = f"""WITH {STORED}
-SELECT country, city, day, avg(value) AS avg_value, count(*) AS readings FROM readings
+SELECT country, city, day, {_mean('value')} AS avg_value, count(*) AS readings FROM readings
 WHERE "timestamp" > TIMESTAMP '2025-04-15 12:00:00' GROUP BY country, city, day"""
 
 CITY_VALUES_SQL = f"""WITH {STORED}
@@ -173,7 +180,7 @@ SELECT row_key, "partition", "offset", country, city, location, latitude, longit
        "timestamp" FROM latest"""
 
 HOURLY_CITY_AVERAGE_SQL = f"""WITH {JUDGED}
-SELECT country, city, date_trunc('hour', "timestamp") AS hour, avg(value) AS avg_value,
+SELECT country, city, date_trunc('hour', "timestamp") AS hour, {_mean('value')} AS avg_value,
        max(value) AS max_value, count(*) AS readings
 FROM latest GROUP BY ALL"""
 
@@ -381,7 +388,7 @@ UNION ALL
         CAST(row_number() OVER (ORDER BY value ASC, {_TIES}) AS INTEGER), {_SEVEN}, NULL
  FROM chosen WHERE country = 'US' ORDER BY value ASC, {_TIES} LIMIT 5)
 UNION ALL
-SELECT 'average_since', NULL, country, city, NULL, NULL, NULL, NULL, "timestamp", avg(value)
+SELECT 'average_since', NULL, country, city, NULL, NULL, NULL, NULL, "timestamp", {_mean('value')}
 FROM after GROUP BY country, city, "timestamp"
 UNION ALL
 SELECT 'city_values', NULL, NULL, NULL, NULL, NULL, NULL, value, NULL, NULL

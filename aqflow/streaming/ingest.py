@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aqflow.functions.bands import aqi_band, highest_first
+from aqflow.functions.stats import exact_mean
 from aqflow.plans.build import ingest_lines
 from aqflow.schemas import READING_FIELDS
 from aqflow.sources.store import read_store
@@ -110,7 +111,7 @@ def _day_views(store: DataFrame) -> dict[str, DataFrame]:
         .groupBy("day", "band").agg(F.count("*").alias("readings")),
         "hourly_city_average": readings.withColumn("hour", hour)
         .groupBy("day", "country", "city", "hour")
-        .agg(F.avg("value").alias("avg_value"), F.max("value").alias("max_value"),
+        .agg(exact_mean(F.col("value")).alias("avg_value"), F.max("value").alias("max_value"),
              F.count("*").alias("readings")),
         "day_top": _day_top(readings),
     }
