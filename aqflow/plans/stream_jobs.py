@@ -106,33 +106,33 @@ def push_feed_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, f"{work}/landing")
 
 
-def _views_after_topic(spark: SparkSession, folder: str, name: str) -> str:
-    """Stream the topic into a fresh table and keep the day views current."""
+def _views_after_topic(spark: SparkSession, folder: str, name: str, view: str) -> str:
+    """Stream the topic into a fresh table and keep one day view current."""
     work = scratch_dir(spark, name)
     table, views = f"{work}/table", f"{work}/views"
     _ingest(spark, broker_lines(_broker_stream(spark, folder)), table, name,
-            on_batch=live.view_refresher(table, views))
+            on_batch=live.view_refresher(table, views, (view,)))
     return views
 
 
 def streaming_daily_max_job(spark: SparkSession, folder: str) -> DataFrame:
-    views = _views_after_topic(spark, folder, "daily-max-views")
+    views = _views_after_topic(spark, folder, "daily-max-views", "daily_max")
     return live.read_view(spark, views, "daily_max").select("day", "max_value")
 
 
 def streaming_band_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    views = _views_after_topic(spark, folder, "band-views")
+    views = _views_after_topic(spark, folder, "band-views", "band_counts")
     return live.read_view(spark, views, "band_counts").select("day", "band", "readings")
 
 
 def streaming_hourly_city_average_job(spark: SparkSession, folder: str) -> DataFrame:
-    views = _views_after_topic(spark, folder, "hourly-views")
+    views = _views_after_topic(spark, folder, "hourly-views", "hourly_city_average")
     return live.read_view(spark, views, "hourly_city_average").select(
         "country", "city", "hour", "avg_value", "max_value", "readings")
 
 
 def streaming_top_polluted_job(spark: SparkSession, folder: str) -> DataFrame:
-    views = _views_after_topic(spark, folder, "top-views")
+    views = _views_after_topic(spark, folder, "top-views", "day_top")
     return top_polluted(live.read_view(spark, views, "day_top"))
 
 

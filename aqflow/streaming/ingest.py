@@ -126,8 +126,11 @@ def _day_top(readings: DataFrame, k: int = 5) -> DataFrame:
             .where(F.col("_rank") <= k).drop("_rank"))
 
 
-def view_refresher(table: str, views: str) -> BatchHook:
-    """A batch hook that rewrites every view's partitions for the touched days."""
+VIEW_NAMES = ("daily_max", "band_counts", "hourly_city_average", "day_top")
+
+
+def view_refresher(table: str, views: str, names: tuple[str, ...] = VIEW_NAMES) -> BatchHook:
+    """A batch hook that rewrites the named views' partitions for the touched days."""
 
     def refresh(spark: SparkSession, days: list, batch_id: int) -> None:
         if not days:
@@ -136,6 +139,8 @@ def view_refresher(table: str, views: str) -> BatchHook:
         store = read_store(spark, table).where(F.col("day").isin(touched)).persist()
         try:
             for name, frame in _day_views(store).items():
+                if name not in names:
+                    continue
                 # A day's view rows are few, so one file per day suffices.
                 (frame.repartition("day")
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
