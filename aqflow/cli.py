@@ -94,7 +94,8 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
         from aqflow.plans.reporting import run_reports
         from aqflow.sources.store import read_store, stored_view
         result = run_reports(spark, stored_view(read_store(spark, args.table)), args.keys,
-                             args.since, args.country, args.city, args.location)
+                             args.since, args.country, args.city, args.location,
+                             prune_days=True)
         if args.output:
             result.write.mode("overwrite").parquet(args.output)
         else:

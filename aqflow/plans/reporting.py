@@ -30,15 +30,16 @@ def _tagged(df: DataFrame, name: str) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, stored: DataFrame, keys: DataFrame | str, since: str,
-                country: str, city: str, location: str) -> DataFrame:
+                country: str, city: str, location: str, prune_days: bool = False) -> DataFrame:
     """The five reports over the rows named by ``keys`` (a key file path or frame).
 
     A missing key file fails the job.  Arguments become typed literals or
-    bound SQL parameters; nothing is spliced into query text.
+    bound SQL parameters; nothing is spliced into query text.  ``prune_days``
+    applies to the day-partitioned table (see ``lookup_keys``).
     """
     if isinstance(keys, str):
         keys = read_key_file(spark, keys)
-    chosen = valued(lookup_keys(stored, keys)).persist()
+    chosen = valued(lookup_keys(stored, keys, prune_days)).persist()
     located = reports.with_position(
         reports.location_readings(chosen, location, since), highest_first())
     parts = [

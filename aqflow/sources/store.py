@@ -69,7 +69,12 @@ def read_key_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("row_key"))
 
 
-def lookup_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+def key_day(row_key: Column) -> Column:
+    """The reading day a key names: the ``yyyyMMdd`` of its time part."""
+    return F.try_to_date(F.regexp_extract(row_key, r"\|(\d{8})-\d{6}-\d{3}$", 1), "yyyyMMdd")
+
+
+def lookup_keys(stored: DataFrame, keys: DataFrame, prune_days: bool = False) -> DataFrame:
     """Stored rows named by at least one key line, each once.
 
     A line matches only when it equals the key exactly; unknown keys are
@@ -77,8 +82,17 @@ def lookup_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     millions of times costs one row per task), and the semi join emits each
     stored row at most once.  Adaptive execution broadcasts the key side only
     when its measured size is small.
+
+    ``prune_days`` is for the day-partitioned table, where a key's day is the
+    day of its reading by construction: the distinct days the keys name
+    (bounded by the calendar) restrict the scan to those partitions.
     """
-    return stored.join(keys.select("row_key").distinct(), "row_key", "left_semi")
+    wanted = keys.select("row_key").distinct()
+    if prune_days:
+        days = [r["day"] for r in wanted.select(key_day(F.col("row_key")).alias("day"))
+                .where(F.col("day").isNotNull()).distinct().collect()]
+        stored = stored.where(F.col("day").isin(days))
+    return stored.join(wanted, "row_key", "left_semi")
 
 
 def single_key(stored: DataFrame, key: str) -> DataFrame:

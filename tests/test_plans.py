@@ -79,3 +79,13 @@ def test_lookup_is_a_semi_join(spark, store, data_root, capsys):
     keys = read_table(spark, f"{data_root}/sf0.001", "key_list")
     plan = _plan(lookup_keys(read_store(spark, store), keys), capsys)
     assert "LeftSemi" in plan
+
+
+def test_key_lookup_prunes_days_on_the_partitioned_table(spark, store, data_root, capsys):
+    from aqflow.sources.store import lookup_keys
+    keys = read_table(spark, f"{data_root}/sf0.001", "key_list")
+    pruned = lookup_keys(read_store(spark, store), keys, prune_days=True)
+    plain = lookup_keys(read_store(spark, store), keys)
+    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, plain.collect()))
+    plan = _plan(pruned, capsys)
+    assert "PartitionFilters: [day#" in plan and "INSET" in plan
