@@ -14,10 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqflow.functions.wire import finite_number
 from aqflow.operators import ingest, reports, series
+from aqflow.operators.approx import (
+    approx_city_percentiles, approx_distinct_stations, approx_heavy_cities,
+)
+from aqflow.operators.backfill import api_reading_dedup, parameter_daily_summary
+from aqflow.operators.forecast import next_day_peak_forecast
+from aqflow.operators.lines import broker_lines, file_lines, notification_lines, page_lines
+from aqflow.operators.quality import (
+    backfill_refetch_plan, city_name_collisions, duplicate_delivery_report,
+    key_collision_report, late_arrival_profile, producer_retry_duplicates, reject_summary,
+)
+from aqflow.plans.build import (
+    apply_daily_batches, compact, ingest_lines, migrate_store, read_with_folders,
+    write_batch_folders,
+)
+from aqflow.plans.reporting import dashboard_data, run_reports
 from aqflow.schemas import READING_FIELDS, STORED_COLUMNS
-from aqflow.session import use_utc
-from aqflow.sources.store import table_scan, valued
+from aqflow.session import scratch_dir, use_utc
+from aqflow.sinks.kafka import encode_messages
+from aqflow.sinks.text import export_keys, land_lines, read_landed, wire_lines
+from aqflow.sources.api import api_backfill, csv_records, csv_scan
+from aqflow.sources.notifications import FEED_COUNTRIES, filter_countries, flatten_notifications
+from aqflow.sources.store import lookup_keys, prefix_scan, read_store, table_scan, valued
 from aqflow.sources.tables import read_table
 
 # Fixed arguments of the standard reports and series.
@@ -169,17 +189,14 @@ def hourly_city_average_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- keyed-table access -----------------------------------------------------
 
 def prefix_scan_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.sources.store import prefix_scan
     return prefix_scan(stored(spark, folder), KEY_PREFIX)
 
 
 def lookup_keys_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.sources.store import lookup_keys
     return lookup_keys(stored(spark, folder), read_table(spark, folder, "key_list"))
 
 
 def stored_junk_values_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.functions.wire import finite_number
     text = read_table(_start(spark), folder, "keyed_store")
     return text.where(finite_number(F.col("value")).isNull()).select("row_key", "value")
 
@@ -187,12 +204,10 @@ def stored_junk_values_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- data quality -----------------------------------------------------------
 
 def key_collision_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.quality import key_collision_report
     return key_collision_report(topic_readings(spark, folder))
 
 
 def _accepted_cities(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.lines import broker_lines, file_lines
     lines = (broker_lines(read_table(_start(spark), folder, "broker_records"))
              .unionByName(file_lines(read_table(spark, folder, "landed_lines"))))
     parsed = ingest.accepted(ingest.judge_lines(lines)).select("country", "city")
@@ -200,13 +215,10 @@ def _accepted_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_name_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.quality import city_name_collisions
     return city_name_collisions(_accepted_cities(spark, folder))
 
 
 def reject_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.lines import broker_lines, file_lines
-    from aqflow.operators.quality import reject_summary
     lines = (broker_lines(read_table(_start(spark), folder, "broker_records"))
              .unionByName(file_lines(read_table(spark, folder, "landed_lines"))))
     rejects = ingest.rejected(ingest.judge_lines(lines)).select(
@@ -215,23 +227,19 @@ def reject_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrival_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.quality import late_arrival_profile
     readings = ingest.parse_readings(topic_lines(spark, folder), keep=["arrival"])
     return late_arrival_profile(readings)
 
 
 def duplicate_delivery_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.quality import duplicate_delivery_report
     return duplicate_delivery_report(read_table(_start(spark), folder, "notifications"))
 
 
 def producer_retry_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.quality import producer_retry_duplicates
     return producer_retry_duplicates(read_table(_start(spark), folder, "broker_records"))
 
 
 def backfill_refetch_plan_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.quality import backfill_refetch_plan
     return backfill_refetch_plan(read_table(_start(spark), folder, "api_responses"))
 
 
@@ -250,38 +258,29 @@ def _responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_scan_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.sources.api import csv_scan
     return csv_scan(_responses(spark, folder))
 
 
 def api_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.sources.api import api_backfill
     return api_backfill(_responses(spark, folder), BACKFILL_COUNTRY, BACKFILL_PARAMETER,
                         BACKFILL_FROM, BACKFILL_TO)
 
 
 def api_reading_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.backfill import api_reading_dedup
-    from aqflow.sources.api import csv_records
     return api_reading_dedup(csv_records(_responses(spark, folder)))
 
 
 def parameter_daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.backfill import parameter_daily_summary
     return parameter_daily_summary(api_reading_dedup_job(spark, folder))
 
 
 def kafka_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     """Messages for the topic, one per CSV record; sending needs a broker."""
-    from aqflow.sinks.kafka import encode_messages
-    from aqflow.sources.api import csv_scan
     return encode_messages(csv_scan(_responses(spark, folder)), keep=["request_id", "row_no"])
 
 
 def api_backfill_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     """The backfill selection as topic messages: value text and topic."""
-    from aqflow.sinks.kafka import encode_messages
-    from aqflow.sources.api import api_backfill
     wire = api_backfill(_responses(spark, folder), BACKFILL_COUNTRY, BACKFILL_PARAMETER,
                         PUBLISH_FROM, PUBLISH_TO)
     return encode_messages(wire).select(F.col("value").cast("string").alias("value"), "topic")
@@ -294,24 +293,19 @@ def _notifications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_notifications_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.sources.notifications import flatten_notifications
     return flatten_notifications(_notifications(spark, folder))
 
 
 def filter_countries_us_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.sources.notifications import filter_countries
     return filter_countries(flatten_notifications_job(spark, folder), ["US"])
 
 
 def filter_countries_list_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.sources.notifications import FEED_COUNTRIES, filter_countries
     return filter_countries(flatten_notifications_job(spark, folder), FEED_COUNTRIES)
 
 
 def land_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land every flattened record as a text line; return what was landed."""
-    from aqflow.session import scratch_dir
-    from aqflow.sinks.text import land_lines, read_landed, wire_lines
     target = scratch_dir(spark, "landing")
     land_lines(wire_lines(flatten_notifications_job(spark, folder)), target)
     return read_landed(spark, target)
@@ -319,8 +313,6 @@ def land_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def push_feed_landing_job(spark: SparkSession, folder: str) -> DataFrame:
     """The push feed in batch: flatten, keep US, land lines by country and city."""
-    from aqflow.session import scratch_dir
-    from aqflow.sinks.text import land_lines, read_landed, wire_lines
     target = scratch_dir(spark, "push-landing")
     land_lines(wire_lines(filter_countries_us_job(spark, folder)), target)
     return read_landed(spark, target)
@@ -329,15 +321,12 @@ def push_feed_landing_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- the keyed table --------------------------------------------------------
 
 def _migrated(spark: SparkSession, folder: str, name: str) -> str:
-    from aqflow.plans.build import migrate_store
-    from aqflow.session import scratch_dir
     path = scratch_dir(spark, name)
     migrate_store(spark, read_table(_start(spark), folder, "keyed_store"), path)
     return path
 
 
 def _final_table(spark: SparkSession, path: str) -> DataFrame:
-    from aqflow.sources.store import read_store
     return read_store(spark, path).select(*STORED_COLUMNS)
 
 
@@ -346,8 +335,6 @@ def store_migration_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_keys_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.session import scratch_dir
-    from aqflow.sinks.text import export_keys
     target = scratch_dir(spark, "keys")
     export_keys(read_table(_start(spark), folder, "keyed_store"), target)
     return spark.read.text(target).select(F.col("value").alias("row_key")).orderBy("row_key")
@@ -355,8 +342,6 @@ def export_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """One batch, the topic's records from a cut-off on, merged into the table."""
-    from aqflow.operators.lines import broker_lines
-    from aqflow.plans.build import ingest_lines
     table = _migrated(spark, folder, "upsert-store")
     records = read_table(spark, folder, "broker_records").where(
         F.col("timestamp") >= F.lit(UPSERT_BATCH_FROM).cast("timestamp"))
@@ -366,9 +351,6 @@ def upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_keyed_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """The topic upserted into a fresh table keyed by station as well."""
-    from aqflow.operators.lines import broker_lines
-    from aqflow.plans.build import ingest_lines
-    from aqflow.session import scratch_dir
     table = scratch_dir(spark, "station-store")
     ingest_lines(spark, broker_lines(read_table(_start(spark), folder, "broker_records")),
                  table, by_station=True)
@@ -376,9 +358,6 @@ def station_keyed_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def api_backfill_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.lines import page_lines
-    from aqflow.plans.build import ingest_lines
-    from aqflow.session import scratch_dir
     table = _migrated(spark, folder, "backfill-store")
     ingest_lines(spark, page_lines(_responses(spark, folder)), table,
                  quarantine=scratch_dir(spark, "backfill-quarantine"))
@@ -392,10 +371,6 @@ def end_to_end_build_job(spark: SparkSession, folder: str) -> DataFrame:
     landed copy is what the file watcher would pick up later, while this
     build ingests the records with their delivery order directly.
     """
-    from aqflow.operators.lines import broker_lines, file_lines, notification_lines, page_lines
-    from aqflow.plans.build import ingest_lines
-    from aqflow.session import scratch_dir
-    from aqflow.sinks.text import land_lines, wire_lines
     table = _migrated(spark, folder, "full-store")
     land_lines(wire_lines(filter_countries_us_job(spark, folder)),
                scratch_dir(spark, "full-landing"))
@@ -408,8 +383,6 @@ def end_to_end_build_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_batch_stats_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.plans.build import apply_daily_batches
-    from aqflow.session import scratch_dir
     table = _migrated(spark, folder, "batched-store")
     return apply_daily_batches(spark, topic_readings(spark, folder), table,
                                scratch_dir(spark, "daily-batches"))
@@ -417,8 +390,6 @@ def upsert_batch_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly write folders over the migrated table, compacted into one table."""
-    from aqflow.plans.build import compact, read_with_folders, write_batch_folders
-    from aqflow.session import scratch_dir
     base = _migrated(spark, folder, "compaction-base")
     root = scratch_dir(spark, "compaction")
     write_batch_folders(topic_readings(spark, folder), root)
@@ -429,22 +400,18 @@ def store_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- approximate summaries and forecast ------------------------------------
 
 def approx_city_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.approx import approx_city_percentiles
     return approx_city_percentiles(stored_readings(spark, folder))
 
 
 def approx_distinct_stations_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.approx import approx_distinct_stations
     return approx_distinct_stations(stored_readings(spark, folder))
 
 
 def approx_heavy_cities_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.approx import approx_heavy_cities
     return approx_heavy_cities(parse_readings_job(spark, folder))
 
 
 def next_day_peak_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.operators.forecast import next_day_peak_forecast
     return next_day_peak_forecast(stored_readings(spark, folder))
 
 
@@ -452,11 +419,9 @@ def next_day_peak_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_report_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """The five reports over the stored rows the key list names."""
-    from aqflow.plans.reporting import run_reports
     return run_reports(spark, stored(spark, folder), read_table(spark, folder, "key_list"),
                        REPORT_MODE_SINCE, COUNTRY, CITY, LOCATION)
 
 
 def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    from aqflow.plans.reporting import dashboard_data
     return dashboard_data(stored_readings(spark, folder), SERIES_DAY, HISTORY_DAYS)

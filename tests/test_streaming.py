@@ -163,3 +163,69 @@ def test_folder_ingest_equals_day_upsert(spark, workdir):
     assert view() == _table(spark, batch_table)
     compact(spark, base, root)
     assert view() == _table(spark, batch_table)
+
+
+def _notification_rows(ids, country="US"):
+    import json
+    out = []
+    for i in ids:
+        payload = json.dumps({"Records": [{"Sns": {"MessageAttributes": {
+            "country": {"Value": country}, "city": {"Value": "Detroit"},
+            "date_utc": {"Value": f"2020-01-15T10:00:{i:02d}Z"}, "value": {"Value": str(i)},
+            "location": {"Value": "A"}}}}]})
+        out.append((f"m{i}", A(2020, 1, 15, 10, 1, i), payload))
+    return out
+
+
+def test_push_feed_restart_neither_loses_nor_repeats(spark, workdir):
+    from aqflow.sinks.text import read_landed, wire_lines
+    from aqflow.sources.notifications import filter_countries, flatten_notifications
+    feed, landing, checkpoint = f"{workdir}/feed", f"{workdir}/landing", f"{workdir}/ckpt"
+    schema = "message_id string, received_at timestamp, payload string"
+
+    def deliver(name, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{feed}/{name}")
+
+    def run():
+        notes = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(feed)
+        lines = wire_lines(filter_countries(flatten_notifications(notes), ["US"]))
+        query = live.start_file_sink(lines.select("line", "country", "city"), landing,
+                                     checkpoint, fmt="text", partition_by=["country", "city"],
+                                     trigger=DRAIN)
+        query.awaitTermination()
+
+    first = _notification_rows([1, 2]) + _notification_rows([3], country="GB")
+    second = _notification_rows([4]) + _notification_rows([1])  # a redelivery of m1
+    deliver("one", first)
+    run()
+    deliver("two", second)
+    run()
+    run()
+    landed = sorted(r["line"] for r in read_landed(spark, landing).collect())
+    assert len(landed) == 4
+    assert landed.count(landed[0]) == 2  # m1 delivered twice, landed twice
+    assert all(line.startswith("US\tDetroit\t") for line in landed)
+
+
+def test_reject_quarantine_once_across_restarts(spark, workdir):
+    from aqflow.operators.ingest import judge_lines
+    topic, out, checkpoint = f"{workdir}/topic", f"{workdir}/quarantine", f"{workdir}/ckpt"
+
+    def run():
+        records = _topic_stream(spark, topic)
+        judged = judge_lines(records.select(
+            "partition", "offset", F.col("timestamp").alias("arrival"),
+            F.col("value").cast("string").alias("line")))
+        rejects = judged.where(F.col("reason").isNotNull()).select(
+            "partition", "offset", "arrival", "line", "reason")
+        query = live.start_file_sink(rejects, out, checkpoint, trigger=DRAIN)
+        query.awaitTermination()
+
+    _write_topic_file(spark, topic, "one", FIRST)
+    run()
+    _write_topic_file(spark, topic, "two", SECOND)
+    run()
+    run()
+    got = sorted((r["partition"], r["offset"], r["reason"])
+                 for r in spark.read.parquet(out).collect())
+    assert got == [(1, 1, "bad_value"), (1, 3, "too_few_fields")]
