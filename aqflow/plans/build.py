@@ -74,7 +74,7 @@ def apply_daily_batches(spark: SparkSession, keyed: DataFrame, table: str,
     ensure_table(spark, table)
     batch_day = F.to_date(F.col("arrival").cast("timestamp_ntz"))
     (conform_store(keyed.withColumn("batch_day", batch_day), extra=("batch_day",))
-     .repartitionByRange("batch_day", "row_key")
+     .hint("rebalance", "batch_day")
      .write.mode("overwrite").partitionBy("batch_day").parquet(staging))
     staged = spark.read.schema(
         T.StructType(STORE.fields + [T.StructField("batch_day", T.DateType())])).parquet(staging)
@@ -111,13 +111,13 @@ def write_batch_folders(keyed: DataFrame, root: str) -> None:
     """Write keyed readings into one folder per UTC arrival hour.
 
     One job writes every folder (``folder=yyyyMMddHH``); folder names sort in
-    the order they were written.  Rows are range-partitioned by folder first,
-    so each folder is written by one task (or a few, for a busy hour) instead
-    of every task writing a small file into every folder.
+    the order they were written.  Rows are rebalanced by folder first, so
+    each folder is written by one task (or a few, for a busy hour) instead of
+    every task writing a small file into every folder.
     """
     hour = F.date_format(F.col("arrival").cast("timestamp_ntz"), "yyyyMMddHH")
     (conform_store(keyed.withColumn("folder", hour), extra=("folder",))
-     .repartitionByRange("folder", "row_key")
+     .hint("rebalance", "folder")
      .write.mode("append").partitionBy("folder").parquet(f"{root}/batches"))
 
 
@@ -125,7 +125,7 @@ def write_folder(latest: DataFrame, root: str, label: str) -> None:
     """Write one batch's rows into folder ``label``, replacing an earlier
     attempt of the same batch."""
     (conform_store(latest.withColumn("folder", F.lit(label)), extra=("folder",))
-     .repartitionByRange("row_key")
+     .hint("rebalance")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("folder").parquet(f"{root}/batches"))
 

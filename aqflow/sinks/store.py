@@ -51,12 +51,13 @@ def conform_store(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 def _write_days(rows: DataFrame, path: str) -> None:
     """Replace exactly the day partitions present in ``rows``.
 
-    Rows are range-partitioned on (day, row_key) before writing: each day
-    gets a few files holding contiguous, sorted key ranges, a busy day is
-    spread over many tasks instead of one, and key lookups and prefix scans
-    skip files and row groups by their min/max statistics.
+    The rebalance hint spreads the days over tasks by hash and lets adaptive
+    execution split a day too large for one task and merge tiny ones, so a
+    busy day never lands on a single task and hundreds of sparse late-data
+    days are not written one after another.  Files are sorted by key, so key
+    lookups and prefix scans skip row groups by their min/max statistics.
     """
-    (rows.repartitionByRange("day", "row_key")
+    (rows.hint("rebalance", "day")
      .sortWithinPartitions("day", "row_key")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

@@ -141,8 +141,9 @@ def view_refresher(table: str, views: str, names: tuple[str, ...] = VIEW_NAMES)
             for name, frame in _day_views(store).items():
                 if name not in names:
                     continue
-                # A day's view rows are few, so one file per day suffices.
-                (frame.repartition("day")
+                # A day's view rows are few; rebalancing gives about one file
+                # per day.
+                (frame.hint("rebalance", "day")
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("day").parquet(f"{views}/{name}"))
         finally:
