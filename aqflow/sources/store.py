@@ -55,13 +55,34 @@ def valued(stored: DataFrame) -> DataFrame:
     return stored.where(F.col("value").isNotNull())
 
 
-def prefix_scan(stored: DataFrame, prefix: str) -> DataFrame:
+def prefix_day_bounds(prefix: str) -> tuple[str, str] | None:
+    """``yyyyMMdd`` bounds implied by a prefix that reaches into the key's time.
+
+    ``US|Lunmere|202504`` can only match keys of April 2025; a prefix that
+    stops inside a name (``US|Lun``) implies nothing.
+    """
+    parts = prefix.split("|")
+    if len(parts) < 3:
+        return None
+    digits = parts[2]
+    if not digits or not digits.isdigit() or len(digits) > 8:
+        return None
+    return (digits + "00000000")[:8], (digits + "99999999")[:8]
+
+
+def prefix_scan(stored: DataFrame, prefix: str, prune_days: bool = False) -> DataFrame:
     """Rows whose key starts with ``prefix``, compared literally, in key order.
 
     ``startswith`` is pushed to the Parquet scan, and files sorted by key
-    skip row groups outside the prefix.
+    skip row groups outside the prefix.  On the day-partitioned table
+    (``prune_days``) a prefix that reaches into the date also restricts the
+    scan to the days it can match.
     """
-    return stored.where(F.col("row_key").startswith(prefix)).orderBy("row_key")
+    rows = stored.where(F.col("row_key").startswith(prefix))
+    bounds = prefix_day_bounds(prefix) if prune_days else None
+    if bounds is not None:
+        rows = rows.where(F.date_format("day", "yyyyMMdd").between(*bounds))
+    return rows.orderBy("row_key")
 
 
 def read_key_file(spark: SparkSession, path: str) -> DataFrame:

@@ -89,3 +89,15 @@ def test_key_lookup_prunes_days_on_the_partitioned_table(spark, store, data_root
     assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, plain.collect()))
     plan = _plan(pruned, capsys)
     assert "PartitionFilters: [day#" in plan and "INSET" in plan
+
+
+def test_prefix_into_the_date_prunes_days(spark, store, capsys):
+    from aqflow.sources.store import prefix_day_bounds
+    assert prefix_day_bounds("US|Lunmere|202504") == ("20250400", "20250499")
+    assert prefix_day_bounds("US|Lun") is None
+    assert prefix_day_bounds("US|Lunmere|") is None
+    table = read_store(spark, store)
+    pruned = prefix_scan(table, "US|Lunmere|202504", prune_days=True)
+    assert pruned.collect() == prefix_scan(table, "US|Lunmere|202504").collect()
+    plan = _plan(pruned, capsys)
+    assert "PartitionFilters: [isnotnull(day" in plan and "date_format(cast(day" in plan
