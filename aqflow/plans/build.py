@@ -146,7 +146,8 @@ def _covered_through(spark: SparkSession, root: str) -> tuple[int, str]:
     return row["generation"], row["covered_through"]
 
 
-def read_with_folders(spark: SparkSession, base: str, root: str) -> DataFrame:
+def read_with_folders(spark: SparkSession, base: str, root: str,
+                      folders: DataFrame | None = None) -> DataFrame:
     """The table as readers see it: last write per key over the base table
     (or the latest compacted generation) and every folder it does not cover.
 
@@ -160,7 +161,9 @@ def read_with_folders(spark: SparkSession, base: str, root: str) -> DataFrame:
     else:
         older = read_store(spark, base)
     try:
-        newer = _folders(spark, root).where(F.col("folder") > F.lit(covered)).drop("folder")
+        if folders is None:
+            folders = _folders(spark, root)
+        newer = folders.where(F.col("folder") > F.lit(covered)).drop("folder")
     except AnalysisException:
         newer = older.limit(0)
     return latest_per_key(older.unionByName(newer)).select(*STORE_FIELDS)
@@ -173,8 +176,10 @@ def compact(spark: SparkSession, base: str, root: str) -> int:
     reader sees either the old or the new state.  Returns the generation.
     """
     generation, _ = _covered_through(spark, root)
-    newest = _folders(spark, root).agg(F.max("folder")).first()[0] or ""
-    merged = read_with_folders(spark, base, root)
+    # One listing of the folders serves both the newest name and the merge.
+    folders = _folders(spark, root)
+    newest = folders.agg(F.max("folder")).first()[0] or ""
+    merged = read_with_folders(spark, base, root, folders.where(F.col("folder") <= newest))
     target = f"{root}/compacted/generation={generation + 1}"
     merged.sortWithinPartitions("day", "row_key").write.partitionBy("day").parquet(target)
     (spark.createDataFrame([(generation + 1, newest)], "generation int, covered_through string")
