@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from aqflow.operators.ingest import judge_lines, latest_per_key, with_row_key
 from aqflow.schemas import STORE
 from aqflow.sinks.quarantine import write_quarantine
-from aqflow.sinks.store import conform_store, ensure_table, touched_days, upsert, write_table
+from aqflow.sinks.store import conform_store, ensure_table, upsert, write_table
 from aqflow.sources.store import read_store, table_scan, with_stored_order
 
 STORE_FIELDS = [f.name for f in STORE.fields]
