@@ -53,13 +53,14 @@ KEY_PREFIX = "US|Lunmere|202504"
 UPSERT_BATCH_FROM = "2025-04-20 00:00:00"
 
 
-def _start(spark: SparkSession) -> SparkSession:
+def with_utc(spark: SparkSession) -> SparkSession:
+    """The session with its time zone pinned to UTC, as every job needs."""
     return use_utc(spark)
 
 
 def stored(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed table, typed."""
-    return table_scan(read_table(_start(spark), folder, "keyed_store"))
+    return table_scan(read_table(with_utc(spark), folder, "keyed_store"))
 
 
 def stored_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,12 +69,12 @@ def stored_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.topic_lines(read_table(_start(spark), folder, "broker_records"))
+    return ingest.topic_lines(read_table(with_utc(spark), folder, "broker_records"))
 
 
 def topic_readings(spark: SparkSession, folder: str, by_station: bool = False) -> DataFrame:
     """Accepted topic readings with key, day and write order."""
-    return ingest.keyed_topic_readings(read_table(_start(spark), folder, "broker_records"),
+    return ingest.keyed_topic_readings(read_table(with_utc(spark), folder, "broker_records"),
                                        by_station=by_station)
 
 
@@ -197,7 +198,7 @@ def lookup_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_junk_values_job(spark: SparkSession, folder: str) -> DataFrame:
-    text = read_table(_start(spark), folder, "keyed_store")
+    text = read_table(with_utc(spark), folder, "keyed_store")
     return text.where(finite_number(F.col("value")).isNull()).select("row_key", "value")
 
 
@@ -208,7 +209,7 @@ def key_collision_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _accepted_cities(spark: SparkSession, folder: str) -> DataFrame:
-    lines = (broker_lines(read_table(_start(spark), folder, "broker_records"))
+    lines = (broker_lines(read_table(with_utc(spark), folder, "broker_records"))
              .unionByName(file_lines(read_table(spark, folder, "landed_lines"))))
     parsed = ingest.accepted(ingest.judge_lines(lines)).select("country", "city")
     return parsed.unionByName(read_table(spark, folder, "keyed_store").select("country", "city"))
@@ -219,7 +220,7 @@ def city_name_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    lines = (broker_lines(read_table(_start(spark), folder, "broker_records"))
+    lines = (broker_lines(read_table(with_utc(spark), folder, "broker_records"))
              .unionByName(file_lines(read_table(spark, folder, "landed_lines"))))
     rejects = ingest.rejected(ingest.judge_lines(lines)).select(
         "source", F.col("write_order.arrival").cast("timestamp_ntz").alias("arrival"), "reason")
@@ -232,15 +233,15 @@ def late_arrival_profile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_delivery_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return duplicate_delivery_report(read_table(_start(spark), folder, "notifications"))
+    return duplicate_delivery_report(read_table(with_utc(spark), folder, "notifications"))
 
 
 def producer_retry_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
-    return producer_retry_duplicates(read_table(_start(spark), folder, "broker_records"))
+    return producer_retry_duplicates(read_table(with_utc(spark), folder, "broker_records"))
 
 
 def backfill_refetch_plan_job(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill_refetch_plan(read_table(_start(spark), folder, "api_responses"))
+    return backfill_refetch_plan(read_table(with_utc(spark), folder, "api_responses"))
 
 
 # --- backfill pages ---------------------------------------------------------
@@ -254,7 +255,7 @@ PUBLISH_TO = "2025-04-01T00:00:00"
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(_start(spark), folder, "api_responses")
+    return read_table(with_utc(spark), folder, "api_responses")
 
 
 def csv_scan_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,7 +290,7 @@ def api_backfill_publish_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- notifications ----------------------------------------------------------
 
 def _notifications(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(_start(spark), folder, "notifications")
+    return read_table(with_utc(spark), folder, "notifications")
 
 
 def flatten_notifications_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,9 +321,10 @@ def push_feed_landing_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the keyed table --------------------------------------------------------
 
-def _migrated(spark: SparkSession, folder: str, name: str) -> str:
+def migrated_table(spark: SparkSession, folder: str, name: str) -> str:
+    """Migrate the folder's text store into a new typed table; return its path."""
     path = scratch_dir(spark, name)
-    migrate_store(spark, read_table(_start(spark), folder, "keyed_store"), path)
+    migrate_store(spark, read_table(with_utc(spark), folder, "keyed_store"), path)
     return path
 
 
@@ -331,18 +333,18 @@ def _final_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_migration_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _final_table(spark, _migrated(spark, folder, "migrated-store"))
+    return _final_table(spark, migrated_table(spark, folder, "migrated-store"))
 
 
 def export_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_dir(spark, "keys")
-    export_keys(read_table(_start(spark), folder, "keyed_store"), target)
+    export_keys(read_table(with_utc(spark), folder, "keyed_store"), target)
     return spark.read.text(target).select(F.col("value").alias("row_key")).orderBy("row_key")
 
 
 def upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """One batch, the topic's records from a cut-off on, merged into the table."""
-    table = _migrated(spark, folder, "upsert-store")
+    table = migrated_table(spark, folder, "upsert-store")
     records = read_table(spark, folder, "broker_records").where(
         F.col("timestamp") >= F.lit(UPSERT_BATCH_FROM).cast("timestamp"))
     ingest_lines(spark, broker_lines(records), table)
@@ -352,13 +354,13 @@ def upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 def station_keyed_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """The topic upserted into a fresh table keyed by station as well."""
     table = scratch_dir(spark, "station-store")
-    ingest_lines(spark, broker_lines(read_table(_start(spark), folder, "broker_records")),
+    ingest_lines(spark, broker_lines(read_table(with_utc(spark), folder, "broker_records")),
                  table, by_station=True)
     return _final_table(spark, table)
 
 
 def api_backfill_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    table = _migrated(spark, folder, "backfill-store")
+    table = migrated_table(spark, folder, "backfill-store")
     ingest_lines(spark, page_lines(_responses(spark, folder)), table,
                  quarantine=scratch_dir(spark, "backfill-quarantine"))
     return _final_table(spark, table)
@@ -371,7 +373,7 @@ def end_to_end_build_job(spark: SparkSession, folder: str) -> DataFrame:
     landed copy is what the file watcher would pick up later, while this
     build ingests the records with their delivery order directly.
     """
-    table = _migrated(spark, folder, "full-store")
+    table = migrated_table(spark, folder, "full-store")
     land_lines(wire_lines(filter_countries_us_job(spark, folder)),
                scratch_dir(spark, "full-landing"))
     lines = (broker_lines(read_table(spark, folder, "broker_records"))
@@ -383,14 +385,14 @@ def end_to_end_build_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_batch_stats_job(spark: SparkSession, folder: str) -> DataFrame:
-    table = _migrated(spark, folder, "batched-store")
+    table = migrated_table(spark, folder, "batched-store")
     return apply_daily_batches(spark, topic_readings(spark, folder), table,
                                scratch_dir(spark, "daily-batches"))
 
 
 def store_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly write folders over the migrated table, compacted into one table."""
-    base = _migrated(spark, folder, "compaction-base")
+    base = migrated_table(spark, folder, "compaction-base")
     root = scratch_dir(spark, "compaction")
     write_batch_folders(topic_readings(spark, folder), root)
     compact(spark, base, root)

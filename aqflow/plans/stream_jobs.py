@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aqflow.operators.lines import broker_lines, file_lines
 from aqflow.operators.reports import top_polluted
-from aqflow.plans.jobs import SERIES_DAY, _migrated, _start
+from aqflow.plans.jobs import SERIES_DAY, migrated_table, with_utc
 from aqflow.schemas import STORED_COLUMNS
 from aqflow.session import scratch_dir
 from aqflow.sources.store import read_store
@@ -33,11 +33,11 @@ def _run(query) -> None:
 
 
 def _broker_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(_start(spark), folder, "broker_records")
+    return stream_table(with_utc(spark), folder, "broker_records")
 
 
 def _landed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(_start(spark), folder, "landed_lines")
+    return stream_table(with_utc(spark), folder, "landed_lines")
 
 
 def _ingest(spark: SparkSession, lines: DataFrame, table: str, name: str,
@@ -62,19 +62,19 @@ def file_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kafka_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    table = _migrated(spark, folder, "topic-store")
+    table = migrated_table(spark, folder, "topic-store")
     _ingest(spark, broker_lines(_broker_stream(spark, folder)), table, "topic-ingest")
     return read_store(spark, table).select(*STORED_COLUMNS)
 
 
 def file_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    table = _migrated(spark, folder, "file-store")
+    table = migrated_table(spark, folder, "file-store")
     _ingest(spark, file_lines(_landed_stream(spark, folder)), table, "file-ingest")
     return read_store(spark, table).select(*STORED_COLUMNS)
 
 
 def stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    table = _migrated(spark, folder, "merged-store")
+    table = migrated_table(spark, folder, "merged-store")
     lines = (broker_lines(_broker_stream(spark, folder))
              .unionByName(file_lines(_landed_stream(spark, folder))))
     _ingest(spark, lines, table, "merged-ingest")
@@ -98,7 +98,7 @@ def push_feed_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     from aqflow.sinks.text import read_landed, wire_lines
     from aqflow.sources.notifications import filter_countries, flatten_notifications
     work = scratch_dir(spark, "push-feed")
-    notes = stream_table(_start(spark), folder, "notifications")
+    notes = stream_table(with_utc(spark), folder, "notifications")
     lines = wire_lines(filter_countries(flatten_notifications(notes), ["US"]))
     _run(live.start_file_sink(lines.select("line", "country", "city"), f"{work}/landing",
                               f"{work}/checkpoint", fmt="text",
