@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqflow.llm import html_text, jaccard_join, language, mixing, pii, quality, sharding, url_reputation
+from aqflow.llm import (decontaminate, html_text, jaccard_join, language, line_dedup, mixing, pii,
+                        quality, sharding, url_reputation)
 
 # How much likelier a labelled document is drawn into the mix.
 GOOD_WEIGHT, BAD_WEIGHT = 2.0, 0.5
@@ -20,9 +21,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rate_quality(read(spark, folder, "documents"))
 
 
+def document_weights(spark: SparkSession, docs: DataFrame, folder: str) -> tuple[DataFrame, Column]:
+    """Documents with their quality label, and the sampling weight that follows from it."""
+    labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("__quality"))
+    weight = F.when(F.col("__quality") == 1, GOOD_WEIGHT).when(F.col("__quality") == 0, BAD_WEIGHT)
+    return docs.select("doc_id", "text", "source").join(labels, "doc_id", "left"), weight
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes."""
-    return mixing.mix_sources(read(spark, folder, "documents")).select(
+    docs, weight = document_weights(spark, read(spark, folder, "documents"), folder)
+    return mixing.mix_sources(docs, weight).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
 
 
@@ -57,3 +66,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their four-word shingles."""
     return jaccard_join.join_documents(read(spark, folder, "documents"))
+
+
+def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of the documents repeat an earlier one, word for word or nearly."""
+    return line_dedup.deduplicate_lines(read(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return decontaminate.find_leaks(read(spark, folder, "documents"),
+                                    read(spark, folder, "benchmark"))
