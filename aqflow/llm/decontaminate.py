@@ -10,14 +10,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqflow.llm.text import unit_hash
-
 # Words in a passage; passages start every half of it.
 PASSAGE = 64
-# Dimensions of the latent space, and passages' documents it is fitted to.
-DIMENSIONS, FITTED_DOCUMENTS = 48, 4000
+# Dimensions of the latent space.
+DIMENSIONS = 192
 # Passages at least this similar to an item are compared with it word by word.
-CANDIDATE_COSINE = 0.45
+CANDIDATE_COSINE = 0.4
+# Words in more than this share of all documents have no weight.
+STOP_WORD_SHARE = 0.25
 # Share of an item's words found in order that is a leak by itself, and that
 # is one if the passage also holds the item's answer.
 LEAK, LEAK_WITH_ANSWER = 0.75, 0.5
@@ -60,21 +60,30 @@ class Items:
         self.words = [item_words(text) for _, text in texts]
         self.answers = [answer_words(text) for _, text in texts]
         self.vocabulary = sorted({word for words in self.words for word in words if word})
-        self.places = {word + ending: at for at, word in enumerate(self.vocabulary)
-                       for ending in ENDINGS}
+        self.forget(np.zeros(len(self.vocabulary), bool))
 
     def encode(self, words: list[str]) -> np.ndarray:
         """Vocabulary places of words; the place after the last for all others."""
         return np.fromiter(map(self.places.get, words, [len(self.vocabulary)] * len(words)),
                            np.int32, len(words))
 
+    def forget(self, dropped: np.ndarray) -> None:
+        """Take words out of the vocabulary."""
+        self.vocabulary = [w for w, drop in zip(self.vocabulary, dropped) if not drop]
+        self.places = {word + ending: at for at, word in enumerate(self.vocabulary)
+                       for ending in ENDINGS}
+
 
 def passages(encoded: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts of a text's passages and the sums of their words' vectors."""
-    starts = np.arange(0, len(encoded), PASSAGE // 2)
-    halves = np.add.reduceat(vectors[encoded], starts, axis=0)
-    halves[:-1] += halves[1:].copy()
-    return starts, halves
+    half = PASSAGE // 2
+    weighing = np.flatnonzero(encoded < len(vectors))
+    sums = np.zeros((-(-len(encoded) // half), vectors.shape[1]), np.float32)
+    if len(weighing):
+        segments, first = np.unique(weighing // half, return_index=True)
+        sums[segments] = np.add.reduceat(vectors[encoded[weighing]], first, axis=0)
+        sums[:-1] += sums[1:].copy()
+    return np.arange(len(sums)) * half, sums
 
 
 def word_weights(docs: DataFrame, items: Items) -> np.ndarray:
@@ -95,54 +104,48 @@ def word_weights(docs: DataFrame, items: Items) -> np.ndarray:
         F.sum("n").alias("n")).toPandas()
     counts = np.zeros(size + 1)
     counts[rows["word"].to_numpy(int)] = rows["n"].to_numpy(float)
-    return np.append(np.log((counts[size] + 1) / (counts[:size] + 1)) + 0.1, 0.0)
+    weights = np.log((counts[size] + 1) / (counts[:size] + 1))
+    return np.where(counts[:size] > STOP_WORD_SHARE * counts[size], 0.0, weights)
 
 
-def latent_space(docs: DataFrame, items: Items, weights: np.ndarray) -> np.ndarray:
+def latent_space(benchmark: DataFrame, items: Items, weights: np.ndarray) -> np.ndarray:
     """Directions of the words in the latent space, by randomised SVD.
 
-    For the matrix A of weighted passages, Spark sums A'(A G) over passages for
-    a random block G, then once more for the orthonormal basis of the result;
-    what reaches the driver has a row per vocabulary word.  The passages are
-    those of a hash sample of documents, and the items themselves.
+    For the matrix A of the items' weighted word counts, Spark sums A'(A G)
+    over items for a random block G, and once more for an orthonormal basis of
+    the result; what reaches the driver has a row per vocabulary word.  The
+    space is spanned by the items, since only nearness to them matters; words
+    that occur together in items come to lie together in it.
     """
-    size, width = len(items.vocabulary), DIMENSIONS + 8
-    share = FITTED_DOCUMENTS / max(1, docs.count())
-    sample = docs.where((unit_hash(F.col("doc_id"), seed=3) < share) & F.col("text").isNotNull()
-                        ).select("text")
-    block = np.random.default_rng(11).standard_normal((size + 1, width))
-
-    def gather(texts: list[list[str]], basis: np.ndarray) -> np.ndarray:
-        total = np.zeros((size + 1, width))
-        weighted = basis * weights[:, None]
-        for words in texts:
-            encoded = items.encode(words)
-            for start in range(0, max(1, len(words)), PASSAGE):
-                own = encoded[start:start + PASSAGE]
-                np.add.at(total, own, weights[own, None] * weighted[own].sum(axis=0))
-        return total
-
-    for last in (False, True):
-        basis = block
+    size = len(items.vocabulary)
+    width = min(DIMENSIONS + 8, size)
 
+    def multiply(block: np.ndarray) -> np.ndarray:
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros((size + 1, width))
+            total = np.zeros((size, width))
             for batch in batches:
-                total += gather([text.lower().split() for text in batch["text"]], basis)
+                for text in batch["text"]:
+                    encoded = items.encode(item_words(text))
+                    words, counts = np.unique(encoded[encoded < size], return_counts=True)
+                    row = counts * weights[words]
+                    total[words] += np.outer(row, row @ block[words])
             seen = np.abs(total).sum(axis=1).nonzero()[0]
             if len(seen):
                 yield pd.DataFrame({"word": seen, "row": list(total[seen])})
 
-        summed = sample.mapInPandas(partial, "word int, row array<double>").groupBy("word").agg(
-            F.array(*[F.sum(F.get("row", F.lit(i))) for i in range(width)]).alias("row")).collect()
-        product = gather(items.words, basis)
-        for word, row in summed:
-            product[word] += row
-        product[size] = 0
-        if not last:
-            block = np.linalg.qr(product)[0]
-    values, turns = np.linalg.eigh((block.T @ product + product.T @ block) / 2)
-    return (block @ turns[:, np.argsort(values)[::-1][:DIMENSIONS]]).astype(np.float32)
+        rows = benchmark.where("text is not null").mapInPandas(
+            partial, "word int, row array<double>").groupBy("word").agg(F.array(*[
+                F.sum(F.get("row", F.lit(i))) for i in range(width)]).alias("row")).collect()
+        product = np.zeros((size, width))
+        for word, row in rows:
+            product[word] = row
+        return product
+
+    basis = np.linalg.qr(multiply(np.random.default_rng(11).standard_normal((size, width))))[0]
+    projected = basis.T @ multiply(basis)
+    values, turns = np.linalg.eigh((projected + projected.T) / 2)
+    top = np.argsort(values)[::-1][:DIMENSIONS]
+    return basis @ turns[:, top]
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -163,13 +166,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                          F.col(text_column).alias("text"))
-    items = Items([tuple(row) for row in benchmark.select(item_column, item_text_column).collect()])
+    benchmark = benchmark.select(F.col(item_column).cast("long").alias("item_id"),
+                                 F.col(item_text_column).alias("text"))
+    items = Items([tuple(row) for row in benchmark.collect()])
     schema = "doc_id bigint, item_id bigint, cosine double, in_order double, word_no bigint"
     if not items.ids:
         return docs.sparkSession.createDataFrame([], schema)
     weights = word_weights(source, items)
-    vectors = latent_space(source, items, weights) * weights[:, None].astype(np.float32)
-    targets = unit_rows(np.stack([vectors[items.encode(words)].sum(axis=0) for words in items.words]))
+    items.forget(weights == 0)
+    weights = weights[weights > 0]
+    vectors = latent_space(benchmark.select("text"), items, weights) * weights[:, None]
+    vectors = vectors.astype(np.float32)
+    targets = unit_rows(np.stack([passages(items.encode(words), vectors)[1].sum(axis=0)
+                                  for words in items.words]))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -184,6 +193,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                     own = items.words[item]
                     first = max(0, starts[at] - len(own))
                     near = item_words(" ".join(words[first:starts[at] + PASSAGE + len(own)]))
+                    if 2 * len(set(own).intersection(near)) < len(set(own)):
+                        continue
                     share = in_order(own, near) / len(own)
                     answer = items.answers[item]
                     answered = 2 * len(answer.intersection(near)) > len(answer)
