@@ -15,9 +15,9 @@ PASSAGE = 64
 # Dimensions of the latent space.
 DIMENSIONS = 192
 # Passages at least this similar to an item are compared with it word by word.
-CANDIDATE_COSINE = 0.4
+CANDIDATE_COSINE = 0.5
 # Words in more than this share of all documents have no weight.
-STOP_WORD_SHARE = 0.25
+STOP_WORD_SHARE = 0.1
 # Share of an item's words found in order that is a leak by itself, and that
 # is one if the passage also holds the item's answer.
 LEAK, LEAK_WITH_ANSWER = 0.75, 0.5
@@ -58,14 +58,17 @@ class Items:
         texts = [(key, text) for key, text in rows if text and item_words(text)]
         self.ids = [key for key, _ in texts]
         self.words = [item_words(text) for _, text in texts]
+        self.different = [set(words) for words in self.words]
         self.answers = [answer_words(text) for _, text in texts]
         self.vocabulary = sorted({word for words in self.words for word in words if word})
         self.forget(np.zeros(len(self.vocabulary), bool))
 
-    def encode(self, words: list[str]) -> np.ndarray:
-        """Vocabulary places of words; the place after the last for all others."""
-        return np.fromiter(map(self.places.get, words, [len(self.vocabulary)] * len(words)),
-                           np.int32, len(words))
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the vocabulary's words in a text, and which words they are."""
+        places = self.places
+        found = [(at, places[word]) for at, word in enumerate(words) if word in places]
+        positions, encoded = np.array(found, np.int64).reshape(-1, 2).T
+        return positions, encoded
 
     def forget(self, dropped: np.ndarray) -> None:
         """Take words out of the vocabulary."""
@@ -74,16 +77,16 @@ class Items:
                        for ending in ENDINGS}
 
 
-def passages(encoded: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of a text's passages and the sums of their words' vectors."""
+def passages(length: int, positions: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Sums of the word vectors in every passage of a text with that many words."""
     half = PASSAGE // 2
-    weighing = np.flatnonzero(encoded < len(vectors))
-    sums = np.zeros((-(-len(encoded) // half), vectors.shape[1]), np.float32)
-    if len(weighing):
-        segments, first = np.unique(weighing // half, return_index=True)
-        sums[segments] = np.add.reduceat(vectors[encoded[weighing]], first, axis=0)
+    sums = np.zeros((-(-length // half), vectors.shape[1]), np.float32)
+    if len(positions):
+        segments = positions // half
+        first = np.flatnonzero(np.diff(segments, prepend=-1))
+        sums[segments[first]] = np.add.reduceat(vectors, first, axis=0)
         sums[:-1] += sums[1:].copy()
-    return np.arange(len(sums)) * half, sums
+    return sums
 
 
 def word_weights(docs: DataFrame, items: Items) -> np.ndarray:
@@ -94,7 +97,7 @@ def word_weights(docs: DataFrame, items: Items) -> np.ndarray:
         found, texts = np.zeros(size + 1, np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                found[np.unique(items.encode((text or "").lower().split()))] += 1
+                found[np.unique(items.encode((text or "").lower().split())[1])] += 1
             texts += len(batch)
         found[size] = texts
         seen = found.nonzero()[0]
@@ -125,8 +128,7 @@ def latent_space(benchmark: DataFrame, items: Items, weights: np.ndarray) -> np.
             total = np.zeros((size, width))
             for batch in batches:
                 for text in batch["text"]:
-                    encoded = items.encode(item_words(text))
-                    words, counts = np.unique(encoded[encoded < size], return_counts=True)
+                    words, counts = np.unique(items.encode(item_words(text))[1], return_counts=True)
                     row = counts * weights[words]
                     total[words] += np.outer(row, row @ block[words])
             seen = np.abs(total).sum(axis=1).nonzero()[0]
@@ -177,7 +179,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     weights = weights[weights > 0]
     vectors = latent_space(benchmark.select("text"), items, weights) * weights[:, None]
     vectors = vectors.astype(np.float32)
-    targets = unit_rows(np.stack([passages(items.encode(words), vectors)[1].sum(axis=0)
+    targets = unit_rows(np.stack([vectors[items.encode(words)[1]].sum(axis=0)
                                   for words in items.words]))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,19 +189,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                 words = (text or "").lower().split()
                 if not words:
                     continue
-                starts, sums = passages(items.encode(words), vectors)
-                cosines = unit_rows(sums) @ targets.T
-                for at, item in zip(*np.nonzero(cosines >= CANDIDATE_COSINE)):
-                    own = items.words[item]
-                    first = max(0, starts[at] - len(own))
-                    near = item_words(" ".join(words[first:starts[at] + PASSAGE + len(own)]))
-                    if 2 * len(set(own).intersection(near)) < len(set(own)):
+                positions, encoded = items.encode(words)
+                cosines = unit_rows(passages(len(words), positions, vectors[encoded])) @ targets.T
+                candidates = np.argwhere(cosines >= CANDIDATE_COSINE).tolist()
+                if candidates:
+                    words = [word.rstrip(".,;:!?") for word in words]
+                for at, item in candidates:
+                    own, different = items.words[item], items.different[item]
+                    first = max(0, at * PASSAGE // 2 - len(own))
+                    near = words[first:at * PASSAGE // 2 + PASSAGE + len(own)]
+                    if 2 * len(different.intersection(near)) < len(different):
                         continue
                     share = in_order(own, near) / len(own)
                     answer = items.answers[item]
                     answered = 2 * len(answer.intersection(near)) > len(answer)
                     if share >= LEAK or share >= LEAK_WITH_ANSWER and answered:
-                        found.append((key, items.ids[item], float(cosines[at, item]), share, starts[at]))
+                        found.append((key, items.ids[item], float(cosines[at, item]), share,
+                                      at * PASSAGE // 2))
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "in_order", "word_no"])
 
     best = F.max(F.struct("in_order", "cosine", "word_no")).alias("best")
