@@ -130,6 +130,7 @@ def latent_space(benchmark: DataFrame, items: Items, weights: np.ndarray) -> np.
                 for text in batch["text"]:
                     words, counts = np.unique(items.encode(item_words(text))[1], return_counts=True)
                     row = counts * weights[words]
+                    row /= max(np.linalg.norm(row), 1e-9)  # short items count as much as long ones
                     total[words] += np.outer(row, row @ block[words])
             seen = np.abs(total).sum(axis=1).nonzero()[0]
             if len(seen):
