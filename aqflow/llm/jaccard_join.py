@@ -34,20 +34,21 @@ DIRECT = 64
 SAMPLE, COMMON = 5000, 100_000
 
 
-def shingles(text: Column, size: int) -> Column:
-    """Hashes of a text's word n-grams; of the whole sequence if it is shorter."""
+def shingles(docs: DataFrame, size: int) -> DataFrame:
+    """Hashes of each text's word n-grams; of the whole sequence if it is shorter."""
     tokens = F.col("words")
+    split = with_computed(docs, words=words(ascii_lower(F.col("text"))))
     grams = F.transform(F.sequence(F.lit(1), F.size(tokens) - size + 1), lambda i: F.xxhash64(
         *[F.element_at(tokens, i + k) for k in range(size)]))
-    return F.when(F.size(tokens) >= size, grams).when(
+    return split.select("doc_id", F.when(F.size(tokens) >= size, grams).when(
         F.size(tokens) > 0, F.array(F.xxhash64(F.array_join(tokens, " ")))).otherwise(
-        F.array().cast("array<bigint>"))
+        F.array().cast("array<bigint>")).alias("grams"))
 
 
-def common_shingles(grams: DataFrame) -> np.ndarray:
+def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """The most frequent shingles of a sample, rarest first."""
-    share = SAMPLE / max(1, grams.count())
-    rows = grams.where(unit_hash(F.col("doc_id")) < share).select(
+    share = SAMPLE / max(1, docs.count())
+    rows = shingles(docs.where(unit_hash(F.col("doc_id")) < share), size).select(
         F.explode(F.array_distinct("grams")).alias("token")).groupBy("token").count().where(
         "count > 2").orderBy(F.desc("count"), "token").limit(COMMON).collect()
     return np.array([row["token"] for row in reversed(rows)], np.int64)
@@ -194,11 +195,9 @@ def join_documents(docs: DataFrame, size: int = WORDS, whole: int = WHOLE, part:
     one shingle; null texts and texts without words have none and link with
     nothing.  Rows that repeat a doc_id are repeated with one component.
     """
-    lowered = with_computed(docs.select(
-        F.col(id_column).cast("long").alias("doc_id"),
-        words(ascii_lower(F.col(text_column))).alias("split")), words=F.col("split"))
-    grams = lowered.select("doc_id", shingles(F.col("words"), size).alias("grams"))
-    sets = written(build_sets(grams, common_shingles(grams)), "shingle-sets")
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"),
+                        F.col(text_column).alias("text"))
+    sets = written(build_sets(shingles(texts, size), common_shingles(texts, size)), "shingle-sets")
 
     filled = sets.where("n > 0")
     first = written(filled.groupBy("digest").agg(F.min("doc_id").alias("first")), "different-sets")
