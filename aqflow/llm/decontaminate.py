@@ -97,11 +97,12 @@ def word_weights(docs: DataFrame, items: Items) -> np.ndarray:
         found, texts = np.zeros(size + 1, np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                found[np.unique(items.encode((text or "").lower().split())[1])] += 1
+                seen = set(map(items.places.get, (text or "").lower().split())) - {None}
+                found[list(seen)] += 1
             texts += len(batch)
         found[size] = texts
-        seen = found.nonzero()[0]
-        yield pd.DataFrame({"word": seen, "n": found[seen]})
+        counted = found.nonzero()[0]
+        yield pd.DataFrame({"word": counted, "n": found[counted]})
 
     rows = docs.select("text").mapInPandas(count, "word int, n bigint").groupBy("word").agg(
         F.sum("n").alias("n")).toPandas()
