@@ -32,6 +32,8 @@ DIRECT = 64
 # Documents sampled for common shingles, and how many of these are put last in
 # the index order.  Both change the running time only.
 SAMPLE, COMMON = 5000, 100_000
+# Up to this many ids (some 16 MB) are sent to the sets; more are joined by shuffling both.
+SENT_IDS = 2_000_000
 
 
 def shingles(docs: DataFrame, size: int) -> DataFrame:
@@ -76,10 +78,18 @@ def build_sets(grams: DataFrame, common: np.ndarray) -> DataFrame:
     return grams.mapInPandas(build, "doc_id bigint, n int, tokens array<bigint>, digest binary")
 
 
-def first_index(sets: DataFrame, whole: int, part: int) -> DataFrame:
+def only(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row for each of the given ids (a column doc_id) that has a set."""
+    if ids.count() <= SENT_IDS:
+        ids = F.broadcast(ids)
+    return sets.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
+def first_index(sets: DataFrame, ids: DataFrame, whole: int, part: int) -> DataFrame:
     """Index entries of whole sets: linked sets share one of their first tokens."""
     length = F.col("n") - F.ceil(F.col("n") * whole / part).cast("int") + 1
-    return sets.select("doc_id", "n", F.posexplode(F.slice("tokens", F.lit(1), length))).select(
+    starts = only(sets.select("doc_id", "n", F.slice("tokens", F.lit(1), length).alias("start")), ids)
+    return starts.select("doc_id", "n", F.posexplode("start")).select(
         F.lit(-1).cast("long").alias("owner"), F.col("col").alias("token"),
         F.col("doc_id").alias("id"), "n", F.col("n").alias("d"),
         (F.col("n") - F.col("pos")).alias("rest"), F.lit(False).alias("near"))
@@ -149,13 +159,15 @@ def differences(pairs: DataFrame, whole: int, part: int) -> DataFrame:
         compare, "id bigint, n int, owner bigint, near boolean, d int, tokens array<bigint>")
 
 
-def find_links(sets: DataFrame, whole: int, part: int) -> DataFrame:
-    """Edges (a, b) with the components of all links between different sets."""
-    slim = sets.select("doc_id", "n", "tokens")
-    index, edges = first_index(slim, whole, part), None
+def find_links(sets: DataFrame, ids: DataFrame, whole: int, part: int) -> DataFrame:
+    """Edges (a, b) with the components of all links between the sets of the given ids."""
+    index, edges, slim = first_index(sets, ids, whole, part), None, None
     while True:
         lists = index.groupBy("owner", "token").agg(F.count("*").alias("length")).where("length > 1")
         entries = written(index.join(lists, ["owner", "token"]), "index-lists")
+        if slim is None:  # most sets share no entry and are done
+            candidates = entries.select(F.col("id").alias("doc_id")).distinct()
+            slim = written(only(sets.select("doc_id", "n", "tokens"), candidates), "candidate-sets")
         short = entries.where(F.col("length") <= DIRECT)
         long = written(skip_blocks(entries.where(F.col("length") > DIRECT).drop("length"),
                                    whole, part), "long-lists")
@@ -201,8 +213,8 @@ def join_documents(docs: DataFrame, size: int = WORDS, whole: int = WHOLE, part:
 
     filled = sets.where("n > 0")
     first = written(filled.groupBy("digest").agg(F.min("doc_id").alias("first")), "different-sets")
-    different = filled.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    roots = connected_components(find_links(different.dropDuplicates(["doc_id"]), whole, part))
+    roots = connected_components(find_links(
+        filled, first.select(F.col("first").alias("doc_id")), whole, part))
     return sets.join(first, "digest", "left").join(
         roots, F.col("first") == F.col("id"), "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"),
