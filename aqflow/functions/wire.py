@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # with an optional fraction, then Z or an offset, then an optional zone name.
 # Group 1 is the date-time up to minutes, group 2 the seconds with their colon.
 ISO_TIMESTAMP = (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?:(:\d{2})(?:\.\d+)?)?"
-                 r"(?:Z|[+-]\d{2}:\d{2})(?:\[[^\]]+\])?$")
+                 r"(?:Z|[+-]\d{2}:\d{2})(?:\[[^\]]+\])?\z")
 
 # A finite decimal number with optional sign, fraction and exponent, and
 # optional white space around it.  Group 1 is the number itself.

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqflow.functions.stats import exact_mean
 from aqflow.functions.wire import finite_number, wire_timestamp
 from aqflow.schemas import API_CSV_FIELDS
 
@@ -28,5 +27,5 @@ def parameter_daily_summary(distinct_readings: DataFrame) -> DataFrame:
             .select("parameter", "unit", F.to_date(ts).alias("day"), value.alias("v"))
             .where(F.col("day").isNotNull() & F.col("v").isNotNull())
             .groupBy("parameter", "unit", "day")
-            .agg(F.count("*").alias("readings"), exact_mean(F.col("v")).alias("avg_value"),
+            .agg(F.count("*").alias("readings"), F.avg(F.col("v")).alias("avg_value"),
                  F.max("v").alias("max_value")))

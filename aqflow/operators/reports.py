@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aqflow.functions.bands import highest_first, lowest_first
-from aqflow.functions.stats import exact_mean
 from aqflow.schemas import READING_FIELDS
 
 
@@ -78,14 +77,14 @@ def average_since(readings: DataFrame, since: str) -> DataFrame:
     """Mean value per country, city and exact timestamp after ``since``."""
     return (readings.where(_after(since))
             .groupBy("country", "city", "timestamp")
-            .agg(exact_mean(F.col("value")).alias("avg_value")))
+            .agg(F.avg(F.col("value")).alias("avg_value")))
 
 
 def city_daily_average(readings: DataFrame, since: str) -> DataFrame:
     """Mean value and count per country, city and calendar day after ``since``."""
     return (readings.where(_after(since))
             .groupBy("country", "city", "day")
-            .agg(exact_mean(F.col("value")).alias("avg_value"),
+            .agg(F.avg(F.col("value")).alias("avg_value"),
                  F.count("*").alias("readings")))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqflow.functions.bands import aqi_band
-from aqflow.functions.stats import exact_mean
 from aqflow.operators.ingest import latest_by
 
 
@@ -105,7 +104,7 @@ def hourly_city_average(readings: DataFrame) -> DataFrame:
     hour = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
     return (readings.withColumn("hour", hour)
             .groupBy("country", "city", "hour")
-            .agg(exact_mean(F.col("value")).alias("avg_value"),
+            .agg(F.avg(F.col("value")).alias("avg_value"),
                  F.max("value").alias("max_value"),
                  F.count("*").alias("readings")))
 

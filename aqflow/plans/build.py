@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,9 @@ from aqflow.sinks.quarantine import write_quarantine
 from aqflow.sinks.store import conform_store, ensure_table, upsert, write_table
 from aqflow.sources.store import read_store, table_scan, with_stored_order
 
+# One row for each write folder that a compacted generation holds.
+MANIFEST = "generation int, folder string"
+
 STORE_FIELDS = [f.name for f in STORE.fields]
 
 
@@ -110,12 +115,13 @@ def apply_daily_batches(spark: SparkSession, keyed: DataFrame, table: str,
 def write_batch_folders(keyed: DataFrame, root: str) -> None:
     """Write keyed readings into one folder per UTC arrival hour.
 
-    One job writes every folder (``folder=yyyyMMddHH``); folder names sort in
-    the order they were written.  Rows are rebalanced by folder first, so
+    One job writes every folder (``folder=yyyyMMddHH-run``).  No call adds to
+    another's folders, so a late write is never taken for one already compacted.  Rows are rebalanced by folder first, so
     each folder is written by one task (or a few, for a busy hour) instead of
     every task writing a small file into every folder.
     """
-    hour = F.date_format(F.col("arrival").cast("timestamp_ntz"), "yyyyMMddHH")
+    hour = F.concat(F.date_format(F.col("arrival").cast("timestamp_ntz"), "yyyyMMddHH"),
+                    F.lit(f"-{uuid.uuid4().hex[:12]}"))
     (conform_store(keyed.withColumn("folder", hour), extra=("folder",))
      .hint("rebalance", "folder")
      .write.mode("append").partitionBy("folder").parquet(f"{root}/batches"))
@@ -135,53 +141,64 @@ def _folders(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root}/batches")
 
 
-def _covered_through(spark: SparkSession, root: str) -> tuple[int, str]:
+def _read_manifest(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
+    """The latest generation and the folders compacted so far; 0 and None before any."""
     try:
-        row = (spark.read.parquet(f"{root}/manifest")
-               .orderBy(F.desc("generation")).first())
-    except Exception:
-        row = None
-    if row is None:
-        return 0, ""
-    return row["generation"], row["covered_through"]
-
-
-def read_with_folders(spark: SparkSession, base: str, root: str,
-                      folders: DataFrame | None = None) -> DataFrame:
-    """The table as readers see it: last write per key over the base table
-    (or the latest compacted generation) and every folder it does not cover.
-
-    Rows carry their write order, and every folder's writes are newer than
-    the base's, so the greatest order per key is the last write whatever the
-    folder layout.
-    """
-    generation, covered = _covered_through(spark, root)
-    if generation:
-        older = read_store(spark, f"{root}/compacted/generation={generation}")
-    else:
-        older = read_store(spark, base)
+        manifest = spark.read.schema(MANIFEST).parquet(f"{root}/manifest")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None
+    return manifest.agg(F.max("generation")).first()[0] or 0, manifest.select("folder").distinct()
+
+
+def _merged(spark: SparkSession, base: str, root: str, generation: int,
+            newer: DataFrame | None) -> DataFrame:
+    """Last write per key over the latest generation (or the base table) and new folders."""
+    older = read_store(spark, f"{root}/compacted/generation={generation}" if generation else base)
+    if newer is not None:
+        older = older.unionByName(newer.drop("folder"))
+    return latest_per_key(older).select(*STORE_FIELDS)
+
+
+def _new_folders(spark: SparkSession, root: str, covered: DataFrame | None) -> DataFrame | None:
+    """Rows of the folders that no generation covers; None if there are no folders at all."""
     try:
-        if folders is None:
-            folders = _folders(spark, root)
-        newer = folders.where(F.col("folder") > F.lit(covered)).drop("folder")
-    except AnalysisException:
-        newer = older.limit(0)
-    return latest_per_key(older.unionByName(newer)).select(*STORE_FIELDS)
+        folders = _folders(spark, root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return folders if covered is None else folders.join(covered, "folder", "left_anti")
+
+
+def read_with_folders(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """The table as readers see it: last write per key over the latest compacted
+    generation (or the base table) and every folder that the manifest doesn't list.
+    """
+    generation, covered = _read_manifest(spark, root)
+    return _merged(spark, base, root, generation, _new_folders(spark, root, covered))
 
 
 def compact(spark: SparkSession, base: str, root: str) -> int:
-    """Fold every folder written so far into a new compacted generation.
+    """Fold every folder not yet covered into a new compacted generation.
 
-    The generation is written completely before the manifest names it, so a
-    reader sees either the old or the new state.  Returns the generation.
+    The generation is written completely before one manifest file names it and
+    its folders, so a reader, or a crash in between, sees either the old or the
+    new state.  Folders written meanwhile are not in the list and stay new.
+    Returns the generation.
     """
-    generation, _ = _covered_through(spark, root)
-    # One listing of the folders serves both the newest name and the merge.
-    folders = _folders(spark, root)
-    newest = folders.agg(F.max("folder")).first()[0] or ""
-    merged = read_with_folders(spark, base, root, folders.where(F.col("folder") <= newest))
-    target = f"{root}/compacted/generation={generation + 1}"
-    merged.sortWithinPartitions("day", "row_key").write.partitionBy("day").parquet(target)
-    (spark.createDataFrame([(generation + 1, newest)], "generation int, covered_through string")
-     .write.mode("append").parquet(f"{root}/manifest"))
+    generation, covered = _read_manifest(spark, root)
+    newer = _new_folders(spark, root, covered)
+    if newer is None:
+        return generation
+    names = [row["folder"] for row in newer.select("folder").distinct().collect()]
+    if not names:
+        return generation
+    merged = _merged(spark, base, root, generation, newer.where(F.col("folder").isin(names)))
+    (merged.hint("rebalance", "day").sortWithinPartitions("day", "row_key")
+     .write.mode("overwrite").partitionBy("day")
+     .parquet(f"{root}/compacted/generation={generation + 1}"))
+    (spark.createDataFrame([(generation + 1, name) for name in names], MANIFEST)
+     .coalesce(1).write.mode("append").parquet(f"{root}/manifest"))
     return generation + 1

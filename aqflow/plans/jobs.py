@@ -85,7 +85,11 @@ def parse_readings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_malformed_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.reject_malformed(topic_lines(spark, folder), keep=["partition", "offset"])
+    """Write the rejects to a quarantine table of this run and return what it holds."""
+    quarantine = f"{scratch_dir(spark, 'rejected-lines')}/rejects"
+    ingest.reject_malformed(topic_lines(spark, folder), keep=["partition", "offset"]).write.parquet(
+        quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def with_row_key_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,7 @@ _ISO = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?:(:\d{2})(?:\.\d+)?)?(?:Z|[+-]\d{2}:\
 
 
 def _mean(expr: str) -> str:
-    """Mean from an exact decimal sum, as the jobs compute it."""
-    dec = f"TRY_CAST({expr} AS DECIMAL(38,10))"
-    return (f"(CASE WHEN count({dec}) = count({expr}) THEN "
-            f"CAST(sum({dec}) AS DOUBLE) / count({expr}) ELSE avg({expr}) END)")
+    return f"avg({expr})"
 
 
 def _num(expr: str) -> str:

@@ -69,7 +69,7 @@ def kafka_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     table = migrated_table(spark, folder, "file-store")
-    _ingest(spark, file_lines(_landed_stream(spark, folder)), table, "file-ingest")
+    _ingest(spark, file_lines(_landed_stream(spark, folder)), table, "file-ingest", preview=10)
     return read_store(spark, table).select(*STORED_COLUMNS)
 
 

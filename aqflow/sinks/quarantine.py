@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,28 +16,36 @@ QUARANTINE = T.StructType([
     T.StructField("n2", T.LongType()),
     T.StructField("line", T.StringType()),
     T.StructField("reason", T.StringType()),
+    T.StructField("run", T.StringType()),
     T.StructField("batch", T.LongType()),
 ])
 
 
-def quarantine_rows(rejects: DataFrame, batch_id: int) -> DataFrame:
+def run_id(spark: SparkSession) -> str:
+    """Names the run that writes: a streaming query's id, which its checkpoint keeps
+    over restarts, or a new one for a batch job."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or uuid.uuid4().hex
+
+
+def quarantine_rows(rejects: DataFrame, batch_id: int, run: str) -> DataFrame:
     """Rejects from ``judge_lines`` output carrying ``source`` and ``write_order``."""
     return rejects.select(
         "source", F.col("write_order.arrival").alias("arrival"),
         F.col("write_order.n1").alias("n1"), F.col("write_order.s1").alias("s1"),
         F.col("write_order.n2").alias("n2"), "line", "reason",
-        F.lit(batch_id).cast("bigint").alias("batch"))
+        F.lit(run).alias("run"), F.lit(batch_id).cast("bigint").alias("batch"))
 
 
 def write_quarantine(rejects: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rejects into its own ``batch=`` folder.
+    """Write one batch's rejects into a folder of its run and batch.
 
     Dynamic partition overwrite makes a replayed batch replace its own
-    folder, so each reject is stored once even after a restart.
+    folder, so each reject is stored once even after a restart; other runs'
+    rejects are never touched.
     """
-    (quarantine_rows(rejects, batch_id)
+    (quarantine_rows(rejects, batch_id, run_id(rejects.sparkSession))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(path))
+     .partitionBy("run", "batch").parquet(path))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aqflow.schemas import NOTIFICATION_ENVELOPE, WIRE_FIELDS
 
@@ -21,7 +22,11 @@ def flatten_notifications(notifications: DataFrame, keep: list[str] | None = Non
     are then judged by the line parser like any other feed.
     """
     keep = keep if keep is not None else ["message_id", "received_at"]
-    envelope = F.from_json("payload", NOTIFICATION_ENVELOPE, {"mode": "PERMISSIVE"})
+    # In an array, text after the object or a second object shows up as an error
+    # or a second element; on its own the parser would stop after the first.
+    found = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(
+        NOTIFICATION_ENVELOPE), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    envelope = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
     records = (notifications
                .select(*keep, F.posexplode(envelope["Records"]).alias("record_index", "_r")))
     attrs = F.col("_r.Sns.MessageAttributes")

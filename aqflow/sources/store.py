@@ -55,31 +55,32 @@ def valued(stored: DataFrame) -> DataFrame:
     return stored.where(F.col("value").isNotNull())
 
 
-def prefix_day_bounds(prefix: str) -> tuple[str, str] | None:
+def prefix_day_bounds(prefix: str, time_part: int = 3) -> tuple[str, str] | None:
     """``yyyyMMdd`` bounds implied by a prefix that reaches into the key's time.
 
     ``US|Lunmere|202504`` can only match keys of April 2025; a prefix that
     stops inside a name (``US|Lun``) implies nothing.
     """
     parts = prefix.split("|")
-    if len(parts) < 3:
+    if len(parts) != time_part:
         return None
-    digits = parts[2]
+    digits = parts[-1]
     if not digits or not digits.isdigit() or len(digits) > 8:
         return None
     return (digits + "00000000")[:8], (digits + "99999999")[:8]
 
 
-def prefix_scan(stored: DataFrame, prefix: str, prune_days: bool = False) -> DataFrame:
+def prefix_scan(stored: DataFrame, prefix: str, time_part: int | None = None) -> DataFrame:
     """Rows whose key starts with ``prefix``, compared literally, in key order.
 
     ``startswith`` is pushed to the Parquet scan, and files sorted by key
-    skip row groups outside the prefix.  On the day-partitioned table
-    (``prune_days``) a prefix that reaches into the date also restricts the
-    scan to the days it can match.
+    skip row groups outside the prefix.  ``time_part`` says which part of the
+    key holds the time: 3 in a table keyed by city, 4 in one keyed by station.
+    With it, a prefix that reaches into the date also restricts the scan of a
+    day-partitioned table to the days it can match.
     """
     rows = stored.where(F.col("row_key").startswith(prefix))
-    bounds = prefix_day_bounds(prefix) if prune_days else None
+    bounds = prefix_day_bounds(prefix, time_part) if time_part else None
     if bounds is not None:
         rows = rows.where(F.date_format("day", "yyyyMMdd").between(*bounds))
     return rows.orderBy("row_key")
@@ -114,11 +115,3 @@ def lookup_keys(stored: DataFrame, keys: DataFrame, prune_days: bool = False) ->
                 .where(F.col("day").isNotNull()).distinct().collect()]
         stored = stored.where(F.col("day").isin(days))
     return stored.join(wanted, "row_key", "left_semi")
-
-
-def single_key(stored: DataFrame, key: str) -> DataFrame:
-    return stored.where(F.col("row_key") == F.lit(key))
-
-
-def on_day(day: Column | str) -> Column:
-    return F.col("day") == F.lit(day).cast("date")

@@ -21,11 +21,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from aqflow.functions.bands import aqi_band, highest_first
-from aqflow.functions.stats import exact_mean
 from aqflow.plans.build import ingest_lines
-from aqflow.schemas import READING_FIELDS
+from aqflow.schemas import READING_FIELDS, STORE
 from aqflow.sources.store import read_store
 
 TRIGGER_EVERY = "5 seconds"
@@ -73,13 +73,13 @@ def start_folder_ingest(lines: DataFrame, root: str, checkpoint: str,
     A day-partition upsert rewrites every day a batch touches, which at a
     high rate means rewriting today's partition every few seconds.  Here a
     batch writes only its own latest write per key, into the folder named by
-    its batch id (a replayed batch replaces its folder).  Readers merge the
+    its query and batch id (a replayed batch replaces its folder).  Readers merge the
     folders with the base table by write order (``read_with_folders``), and
     ``compact`` periodically folds them into one generation.
     """
     from aqflow.operators.ingest import latest_per_key
     from aqflow.plans.build import STORE_FIELDS, keyed_lines, write_folder
-    from aqflow.sinks.quarantine import write_quarantine
+    from aqflow.sinks.quarantine import run_id, write_quarantine
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -90,7 +90,7 @@ def start_folder_ingest(lines: DataFrame, root: str, checkpoint: str,
                 write_quarantine(judged.where(F.col("reason").isNotNull()), quarantine,
                                  batch_id)
             good = judged.where(F.col("reason").isNull()).select(*STORE_FIELDS)
-            write_folder(latest_per_key(good), root, f"b{batch_id:012d}")
+            write_folder(latest_per_key(good), root, f"{run_id(batch.sparkSession)}-{batch_id:012d}")
         finally:
             judged.unpersist()
 
@@ -111,7 +111,7 @@ def _day_views(store: DataFrame) -> dict[str, DataFrame]:
         .groupBy("day", "band").agg(F.count("*").alias("readings")),
         "hourly_city_average": readings.withColumn("hour", hour)
         .groupBy("day", "country", "city", "hour")
-        .agg(exact_mean(F.col("value")).alias("avg_value"), F.max("value").alias("max_value"),
+        .agg(F.avg(F.col("value")).alias("avg_value"), F.max("value").alias("max_value"),
              F.count("*").alias("readings")),
         "day_top": _day_top(readings),
     }
@@ -153,7 +153,13 @@ def view_refresher(table: str, views: str, names: tuple[str, ...] = VIEW_NAMES)
 
 
 def read_view(spark: SparkSession, views: str, name: str) -> DataFrame:
-    view = spark.read.parquet(f"{views}/{name}")
+    """A view's rows; none while no reading has been accepted."""
+    try:
+        view = spark.read.parquet(f"{views}/{name}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return _day_views(spark.createDataFrame([], STORE))[name]
     return view.withColumn("day", F.col("day").cast("date"))
 
 

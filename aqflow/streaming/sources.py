@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from aqflow.sinks.kafka import MAX_REQUEST_BYTES, TOPIC
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str = TOPIC) -> DataFrame:
+def kafka_stream(spark: SparkSession, servers: str, topic: str = TOPIC,
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to one topic from the earliest offset.
 
     Consumed offsets are recorded in the query's checkpoint, so a restart
-    resumes where the last committed micro-batch ended.  Needs the
+    resumes where the last committed micro-batch ended.
+    ``max_offsets_per_trigger`` bounds a micro-batch, the first one above all,
+    which otherwise takes the whole topic.  Needs the
     spark-sql-kafka package on the classpath.
     """
-    return (spark.readStream.format("kafka")
+    limit = {"maxOffsetsPerTrigger": max_offsets_per_trigger} if max_offsets_per_trigger else {}
+    return (spark.readStream.format("kafka").options(**limit)
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
@@ -51,8 +55,8 @@ def file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("value"))
     # A trailing line end closes the last line; an empty file has no lines.
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, "\n"))
+        F.split(body, "\r?\n"))
     return (files.select("path", "modified", F.posexplode(lines).alias("pos", "line"))
             .select("path", "modified", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))

@@ -97,7 +97,7 @@ def test_prefix_into_the_date_prunes_days(spark, store, capsys):
     assert prefix_day_bounds("US|Lun") is None
     assert prefix_day_bounds("US|Lunmere|") is None
     table = read_store(spark, store)
-    pruned = prefix_scan(table, "US|Lunmere|202504", prune_days=True)
+    pruned = prefix_scan(table, "US|Lunmere|202504", time_part=3)
     assert pruned.collect() == prefix_scan(table, "US|Lunmere|202504").collect()
     plan = _plan(pruned, capsys)
     assert "PartitionFilters: [isnotnull(day" in plan and "date_format(cast(day" in plan
