@@ -63,7 +63,7 @@ def _strength(counts: DataFrame) -> float:
 
 
 def host_reputations(outcomes: DataFrame) -> DataFrame:
-    """Lower bound of every host's share of bad pages: (host, bad_share, bad_share_bound).
+    """Lower bound of every host's share of bad pages: (host, labelled, bad_share, bad_share_bound).
 
     ``outcomes`` has host and bad (boolean; null for a page without a label).
     Shares are shrunk step by step: suffixes towards the overall share,
@@ -92,7 +92,7 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     posterior = mean(F.col("parent"), strength)
     deviation = F.sqrt(posterior * (1 - posterior) / (F.col("n") + strength + 1))
     return hosts.join(domain_shares, "domain").select(
-        "host", posterior.alias("bad_share"),
+        "host", F.col("n").alias("labelled"), posterior.alias("bad_share"),
         (posterior - DOUBT * deviation).alias("bad_share_bound"))
 
 
@@ -103,7 +103,8 @@ def judge_urls(pages: DataFrame, rules=RULES, id_column: str = "page_id",
     The longest rule that fits decides.  The pages that rules decide are also
     the labelled outcomes from which hosts get their reputation; a page without
     a rule is blocked if the lower bound of its host's share of bad pages
-    exceeds ``BAD_SHARE``, and allowed otherwise.  A null URL, or one without
+    exceeds ``BAD_SHARE``, and allowed otherwise; a host without any labelled
+    page is allowed.  A null URL, or one without
     ``://``, has an empty host, fits no rule and is judged with the others of
     the empty host.  Repeated rows are judged alike; an empty table stays empty.
     """
@@ -113,7 +114,7 @@ def judge_urls(pages: DataFrame, rules=RULES, id_column: str = "page_id",
     ruled = parts.withColumns({"rule": rule, "ruled": verdict})
     reputations = host_reputations(ruled.select(
         "host", (F.col("ruled") == "block").alias("bad")))
-    judged = F.when(F.col("bad_share_bound") > BAD_SHARE, "block").otherwise("allow")
+    judged = F.when((F.col("labelled") > 0) & (F.col("bad_share_bound") > BAD_SHARE), "block").otherwise("allow")
     return ruled.join(reputations, "host", "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", judged).alias("verdict"), "bad_share_bound")
