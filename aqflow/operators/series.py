@@ -99,6 +99,18 @@ def station_latest(readings: DataFrame) -> DataFrame:
         "country", "city", "location", "timestamp", "value", "latitude", "longitude", "band")
 
 
+def stale_stations(readings: DataFrame, at: str, hours: float = 24) -> DataFrame:
+    """Stations (country, city, location) silent for more than ``hours`` at a given time.
+
+    Readings after ``at`` don't count; a station without an earlier one isn't listed.
+    """
+    moment = F.lit(at).cast("timestamp_ntz")
+    last = readings.where(F.col("timestamp") <= moment).groupBy("country", "city", "location").agg(
+        F.max("timestamp").alias("last_reading"))
+    seconds = F.timestamp_diff("SECOND", F.col("last_reading"), moment)
+    return last.withColumn("silent_hours", seconds / 3600.0).where(F.col("silent_hours") > hours)
+
+
 def hourly_city_average(readings: DataFrame) -> DataFrame:
     """Mean, maximum and count per country, city and hour."""
     hour = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")

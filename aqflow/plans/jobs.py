@@ -183,6 +183,10 @@ def station_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     return series.station_latest(stored_readings(spark, folder))
 
 
+def stale_stations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return series.stale_stations(stored_readings(spark, folder), "2025-04-30 00:00:00")
+
+
 def country_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     return series.country_coverage(stored_readings(spark, folder))
 

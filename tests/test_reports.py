@@ -119,3 +119,17 @@ def test_dashboard_has_ten_history_rows(spark):
     assert len(history) == 10 and history[0]["day"] == dt.date(2020, 1, 14)
     assert sorted(r["value"] for r in live) == [10.0, 20.0]
     assert all(r["band"] == "Good" for r in live)
+
+
+def test_stale_stations(spark):
+    import datetime as dt
+
+    from aqflow.operators.series import stale_stations
+    day = dt.datetime(2025, 4, 29)
+    rows = [("US", "Ansby", "", day), ("US", "Ansby", "A", day - dt.timedelta(minutes=30)),
+            ("US", "Borum", "B", day - dt.timedelta(days=9)), ("US", "Borum", "B", day),
+            ("US", "Corby", "C", day + dt.timedelta(days=2))]
+    readings = spark.createDataFrame(
+        rows, "country string, city string, location string, timestamp timestamp_ntz")
+    found = stale_stations(readings, "2025-04-30 00:00:00", 24).collect()
+    assert [(r["location"], r["silent_hours"]) for r in found] == [("A", 24.5)]
