@@ -16,7 +16,8 @@ PASSAGE = 64
 DIMENSIONS = 192
 # Passages at least this similar to an item are compared with it word by word.
 CANDIDATE_COSINE = 0.5
-# Words in more than this share of all documents have no weight.
+# Words in more than this share of all documents have no weight, unless an item
+# would lose most of its words: it may be short, or copied all over the corpus.
 STOP_WORD_SHARE = 0.1
 # Share of an item's words found in order that is a leak by itself, and that
 # is one if the passage also holds the item's answer.
@@ -109,7 +110,14 @@ def word_weights(docs: DataFrame, items: Items) -> np.ndarray:
     counts = np.zeros(size + 1)
     counts[rows["word"].to_numpy(int)] = rows["n"].to_numpy(float)
     weights = np.log((counts[size] + 1) / (counts[:size] + 1))
-    return np.where(counts[:size] > STOP_WORD_SHARE * counts[size], 0.0, weights)
+    common = counts[:size] > STOP_WORD_SHARE * counts[size]
+    dropped = common.copy()
+    for words in items.different:
+        own = [items.places[word] for word in words if word]
+        if 2 * common[own].sum() > len(own):
+            dropped[own] = False
+    # A word in every document still tells items apart a little.
+    return np.where(dropped, 0.0, np.maximum(weights, 1e-3))
 
 
 def latent_space(benchmark: DataFrame, items: Items, weights: np.ndarray) -> np.ndarray:

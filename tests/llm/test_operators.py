@@ -158,6 +158,16 @@ def test_leaks_are_found_reworded(spark, texts, empty):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_copied_all_over_the_corpus_are_found(spark):
+    rng = random.Random(6)
+    items = [(at, sentence(rng, 20) + f" rare{at}.") for at in range(9)] + [(9, "only here")]
+    made = [f"{sentence(rng, 90)} {items[4][1] if at % 2 else ''}" for at in range(40)]
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(rows(made), SCHEMA),
+        spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(at, 4) for at in range(1, 40, 2)}
+
+
 def test_languages_held_out(spark, empty):
     rng = random.Random(3)
     kinds = {"aa": "abel nado rumi tako".split(), "bb": "strch zwolf grumpf krantz".split()}
