@@ -122,8 +122,18 @@ def hourly_city_average(readings: DataFrame) -> DataFrame:
 
 
 def country_coverage(readings: DataFrame) -> DataFrame:
-    """Per country and day: distinct stations, distinct cities, readings."""
-    return (readings.groupBy("country", "day")
-            .agg(F.count_distinct("city", "location").alias("stations"),
-                 F.count_distinct("city").alias("cities"),
-                 F.count("*").alias("readings")))
+    """Per country and day: distinct stations, distinct cities, readings.
+
+    Readings are counted per station, stations per city, and cities per country,
+    so each step hands on far fewer rows than it reads.  A station without a
+    name or city, and a city without a name, aren't counted as one.
+    """
+    stations = (readings.groupBy("country", "day", "city", "location")
+                .agg(F.count("*").alias("readings")))
+    cities = (stations.groupBy("country", "day", "city")
+              .agg(F.count("location").alias("stations"), F.sum("readings").alias("readings")))
+    return (cities.groupBy("country", "day")
+            .agg(F.coalesce(F.sum(F.when(F.col("city").isNotNull(), F.col("stations"))),
+                            F.lit(0)).alias("stations"),
+                 F.count("city").alias("cities"),
+                 F.sum("readings").alias("readings")))

@@ -85,15 +85,17 @@ def apply_daily_batches(spark: SparkSession, keyed: DataFrame, table: str,
         T.StructType(STORE.fields + [T.StructField("batch_day", T.DateType())])).parquet(staging)
 
     stored_keys = read_store(spark, table).select("row_key", F.lit(True).alias("_stored"))
-    first = staged.groupBy("row_key").agg(F.min("batch_day").alias("_first"))
-    flagged = (staged.join(first, "row_key").join(stored_keys, "row_key", "left")
+    # One row per batch and key; a key has one day, which its timestamp gives.
+    written = (staged.groupBy("batch_day", "row_key")
+               .agg(F.count("*").alias("_records"), F.first("day").alias("day")))
+    first = written.groupBy("row_key").agg(F.min("batch_day").alias("_first"))
+    flagged = (written.join(first, "row_key").join(stored_keys, "row_key", "left")
                .withColumn("_new", (F.col("batch_day") == F.col("_first"))
                            & F.col("_stored").isNull()))
     per_batch = (flagged.groupBy("batch_day")
-                 .agg(F.count("*").alias("records"),
-                      F.count_distinct("row_key").alias("keys"),
-                      F.count_distinct(F.when(F.col("_new"), F.col("row_key"))).alias("inserted"),
-                      F.count_distinct("day").alias("days_touched"),
+                 .agg(F.sum("_records").alias("records"),
+                      F.count("*").alias("keys"),
+                      F.count_if("_new").alias("inserted"),
                       F.collect_set("day").alias("_days"))
                  .orderBy("batch_day").collect())
     table_rows = read_store(spark, table).count()
@@ -104,7 +106,7 @@ def apply_daily_batches(spark: SparkSession, keyed: DataFrame, table: str,
         upsert(spark, batch, table, days=sorted(row["_days"]))
         table_rows += row["inserted"]
         stats.append((row["batch_day"], row["records"], row["keys"], row["inserted"],
-                      row["keys"] - row["inserted"], row["days_touched"], table_rows))
+                      row["keys"] - row["inserted"], len(row["_days"]), table_rows))
     return spark.createDataFrame(
         stats, "batch_day date, records bigint, keys bigint, inserted bigint, "
                "replaced bigint, days_touched bigint, table_rows bigint")

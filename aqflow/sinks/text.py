@@ -23,10 +23,13 @@ def wire_lines(wire: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def land_lines(lines: DataFrame, path: str) -> None:
     """Append lines as text files in ``country=<c>/city=<c>/`` folders.
 
+    Lines are brought together by city first, so a city gets a file or a few,
+    not one from every task.
+
     Append mode gives every task's file a unique name, so no landed file ever
     replaces another.
     """
-    (lines.select("line", "country", "city")
+    (lines.select("line", "country", "city").hint("rebalance", "country", "city")
      .write.mode("append").partitionBy("country", "city").text(path))
 
 

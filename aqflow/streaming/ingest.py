@@ -67,15 +67,16 @@ def start_ingest(lines: DataFrame, table: str, checkpoint: str, quarantine: str
 
 def start_folder_ingest(lines: DataFrame, root: str, checkpoint: str,
                         quarantine: str | None = None, trigger: dict | None = None,
-                        by_station: bool = False) -> StreamingQuery:
-    """Ingest for high rates: each micro-batch appends its own folder.
+                        preview: int = 0, by_station: bool = False) -> StreamingQuery:
+    """Ingest that writes only what it received: each micro-batch has its own folder.
 
     A day-partition upsert rewrites every day a batch touches, which at a
     high rate means rewriting today's partition every few seconds.  Here a
     batch writes only its own latest write per key, into the folder named by
     its query and batch id (a replayed batch replaces its folder).  Readers merge the
     folders with the base table by write order (``read_with_folders``), and
-    ``compact`` periodically folds them into one generation.
+    ``compact`` periodically folds them into one generation.  No stored file is
+    replaced, so a crash at any point loses nothing.
     """
     from aqflow.operators.ingest import latest_per_key
     from aqflow.plans.build import STORE_FIELDS, keyed_lines, write_folder
@@ -84,6 +85,8 @@ def start_folder_ingest(lines: DataFrame, root: str, checkpoint: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        if preview:
+            batch.select("line").show(preview, truncate=False)
         judged = keyed_lines(batch, by_station).persist()
         try:
             if quarantine is not None:

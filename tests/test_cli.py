@@ -1,8 +1,11 @@
-"""The command-line modes that need no broker: migrate, export-keys, report."""
+"""The command-line modes that need no broker: migrate, compact, export-keys, report."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from aqflow.cli import run
+from aqflow.plans.build import keyed_lines, write_folder
 from aqflow.sources.store import read_store
 
 
@@ -20,3 +23,21 @@ def test_migrate_export_and_report(spark, data_root, workdir):
     reports = {r["report"] for r in spark.read.parquet(f"{workdir}/report").collect()}
     assert {"top_polluted", "cleanest_in_country", "average_since", "city_values",
             "location_readings"} <= reports
+
+
+def test_readers_see_writes_before_and_after_compaction(spark, data_root, workdir):
+    table, writes = f"{workdir}/table", f"{workdir}/writes"
+    run(["migrate", "--text-store", f"{data_root}/sf0.001/keyed_store.parquet", "--table", table],
+        spark)
+    stored = read_store(spark, table).count()
+    # A made-up reading of a city that no table holds.
+    line = "US\tNowhere Test\t2025-03-05T10:00:00.000Z\t7.5\tNT 1\t1.0\t2.0"
+    order = read_store(spark, table).select(F.max("write_order").alias("write_order"))
+    lines = order.select(F.lit("file").alias("source"), F.lit(line).alias("line"), "write_order")
+    write_folder(keyed_lines(lines).where("reason IS NULL"), writes, "run-1")
+    for step in ("before", "after"):
+        run(["export-keys", "--table", table, "--writes", writes, "--output",
+             f"{workdir}/{step}"], spark)
+        keys = [r["value"] for r in spark.read.text(f"{workdir}/{step}").collect()]
+        assert len(keys) == stored + 1 and "US|NowhereTest|20250305-100000-000" in keys
+        run(["compact", "--table", table, "--writes", writes], spark)

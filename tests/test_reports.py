@@ -133,3 +133,14 @@ def test_stale_stations(spark):
         rows, "country string, city string, location string, timestamp timestamp_ntz")
     found = stale_stations(readings, "2025-04-30 00:00:00", 24).collect()
     assert [(r["location"], r["silent_hours"]) for r in found] == [("A", 24.5)]
+
+
+def test_country_coverage_by_hand(spark):
+    """Made-up readings; unnamed stations and cities aren't counted as one."""
+    from aqflow.operators.series import country_coverage
+    rows = [("US", 1, "A", "x"), ("US", 1, "A", "x"), ("US", 1, "A", "y"), ("US", 1, "B", "x"),
+            ("US", 1, "B", None), ("US", 1, None, "x"), ("US", 2, None, None), ("FR", 1, "A", "x")]
+    found = country_coverage(spark.createDataFrame(
+        rows, "country string, day int, city string, location string")).collect()
+    assert {tuple(row) for row in found} == {
+        ("US", 1, 3, 2, 6), ("US", 2, 0, 0, 1), ("FR", 1, 1, 1, 1)}
