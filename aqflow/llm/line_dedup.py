@@ -13,11 +13,13 @@ from aqflow.llm.text import with_computed
 SHINGLE = 10
 # Lines are duplicates from this Jaccard similarity of their shingle sets.
 SIMILARITY = 0.8
-# Two lines of similarity s meet in some band with chance 1 - (1 - s**ROWS)**BANDS:
-# 99.7% at the threshold.
-BANDS, ROWS = 8, 3
-# Lines that every other line of a bucket is compared with.
-LEADERS = 3
+# A band is three of the twelve minima of a signature, and each minimum serves in three
+# bands; lines at the threshold agree in some band with a chance of 99.4%.
+MINIMA = 12
+BANDS = tuple((i, (i + 2) % MINIMA, (i + 5) % MINIMA) for i in range(MINIMA))
+# Bands of up to this many lines are compared in full; in larger ones, every line is
+# compared with this many leaders.
+FEW, LEADERS = 5, 4
 
 
 def constants(count: int, seed: int) -> list[int]:
@@ -27,13 +29,14 @@ def constants(count: int, seed: int) -> list[int]:
 
 
 def shingle_hash(units: Column, at: Column) -> Column:
-    """Hash of the shingle that starts at a character; ``units`` has two bytes for each."""
-    return F.xxhash64(F.substring(units, 2 * at - 1, F.lit(2 * SHINGLE)))
+    """Hash of the shingle that starts at a byte; ``units`` has two bytes for each character."""
+    return F.xxhash64(F.substring(units, at, F.lit(2 * SHINGLE)))
 
 
 def shingle_starts(units: Column) -> Column:
+    """First bytes of all shingles."""
     return F.sequence(F.lit(1), F.greatest(
-        F.lit(1), F.floor(F.octet_length(units) / 2).cast("int") - SHINGLE + 1))
+        F.lit(1), F.octet_length(units) - 2 * SHINGLE + 1), F.lit(2))
 
 
 def split_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -46,7 +49,7 @@ def split_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def minhash_bands(lines: DataFrame) -> DataFrame:
-    """Band keys (line_id, band) of every different line.
+    """Band keys of every different line: (line_id, bands).
 
     Reversing the bits of a constant in a hash reorders all hashes, so the
     minimum after each of many constants is a MinHash signature.  The minima
@@ -55,29 +58,36 @@ def minhash_bands(lines: DataFrame) -> DataFrame:
     units = with_computed(lines.where("line_id is not null").select("line_id", "line"),
                           units=F.encode("line", "UTF-16BE"))
     hashes = units.select("line_id", "units", F.explode(shingle_starts(F.col("units"))).alias("at")
-                          ).select("line_id", shingle_hash(F.col("units"), F.col("at")).alias("h"))
-    minima = [F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{i}")
-              for i, c in enumerate(constants(BANDS * ROWS, 1))]
-    signatures = hashes.groupBy("line_id").agg(*minima)
-    return signatures.select("line_id", F.explode(F.array(*[F.xxhash64(
-        F.lit(band), *[f"m{band * ROWS + row}" for row in range(ROWS)])
-        for band in range(BANDS)])).alias("band"))
+                          ).select("line_id", F.shiftright(shingle_hash(
+                              F.col("units"), F.col("at")), 32).cast("int").alias("h"))
+    minima = [F.min(F.col("h").bitwiseXOR(F.lit(c >> 32))).alias(f"m{i}")
+              for i, c in enumerate(constants(MINIMA, 1))]
+    return hashes.groupBy("line_id").agg(*minima).select("line_id", F.array(*[
+        F.xxhash64(F.lit(number), *[f"m{i}" for i in band])
+        for number, band in enumerate(BANDS)]).alias("bands"))
 
 
-def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs (a, b) of every line with a few leaders of each bucket it is in.
+def candidate_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of lines that share a band.
 
-    Their number grows with the lines, not with the square of a bucket; in a
-    bucket of up to four lines, they are all pairs.
+    In a band with few lines these are all pairs.  In a larger one every line is
+    paired with a few leaders, so their number grows with the lines, not with
+    the square of a band; similar lines still meet through a leader.
     """
+    bands = lines.select("line_id", F.explode("bands").alias("band"))
+    # Most bands hold one line and go no further than this count.
+    shared = bands.groupBy("band").agg(F.count("*").alias("lines")).where("lines > 1")
+    members = written(bands.join(shared, "band"), "shared-bands")
+    few, many = members.where(F.col("lines") <= FEW), members.where(F.col("lines") > FEW)
+    direct = few.alias("x").join(few.alias("y"), "band").where("x.line_id < y.line_id").select(
+        F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b"))
     masks = [0, *constants(LEADERS - 1, 7)]
-    leaders = bands.groupBy("band").agg(F.count("*").alias("lines"), *[
-        F.min(F.col("line_id").bitwiseXOR(F.lit(mask))).alias(f"l{i}")
-        for i, mask in enumerate(masks)]).where("lines > 1").select("band", F.array(*[
-            F.col(f"l{i}").bitwiseXOR(F.lit(mask)) for i, mask in enumerate(masks)]).alias("leaders"))
-    return bands.join(leaders, "band").select(
+    leaders = many.groupBy("band").agg(F.array_distinct(F.array(*[F.min(F.col(
+        "line_id").bitwiseXOR(F.lit(mask))).bitwiseXOR(F.lit(mask)) for mask in masks])).alias("leaders"))
+    led = many.join(leaders, "band").select(
         "line_id", F.explode("leaders").alias("leader")).where("line_id != leader").select(
-        F.least("line_id", "leader").alias("a"), F.greatest("line_id", "leader").alias("b")).distinct()
+        F.least("line_id", "leader").alias("a"), F.greatest("line_id", "leader").alias("b"))
+    return direct.unionByName(led).distinct()
 
 
 def similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -89,14 +99,12 @@ def similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
         texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
 
     def hashes(units: str) -> Column:
-        return F.array_distinct(F.transform(
-            shingle_starts(F.col(units)), lambda at: shingle_hash(F.col(units), at)))
+        return F.transform(shingle_starts(F.col(units)), lambda at: shingle_hash(F.col(units), at))
 
     units = with_computed(both, x_units=F.encode("x", "UTF-16BE"), y_units=F.encode("y", "UTF-16BE"))
     sets = with_computed(units, x_set=hashes("x_units"), y_set=hashes("y_units"))
-    shared = with_computed(sets, shared=F.size(F.array_intersect("x_set", "y_set")))
-    return shared.where(F.col("shared") >= SIMILARITY * (
-        F.size("x_set") + F.size("y_set") - F.col("shared"))).select("a", "b")
+    return sets.where(F.size(F.array_intersect("x_set", "y_set")) >= SIMILARITY * F.size(
+        F.array_union("x_set", "y_set"))).select("a", "b")
 
 
 def deduplicate_lines(docs: DataFrame, id_column: str = "doc_id",
@@ -111,7 +119,8 @@ def deduplicate_lines(docs: DataFrame, id_column: str = "doc_id",
     same verdict.
     """
     lines = split_lines(docs, id_column, text_column)
-    pairs = written(candidate_pairs(minhash_bands(lines)), "line-pairs")
+    bands = written(minhash_bands(lines), "line-bands")
+    pairs = written(candidate_pairs(bands), "line-pairs")
     roots = connected_components(similar_pairs(pairs, lines))
     grouped = written(lines.select("doc_id", "line_no", "line_id").join(
         roots, F.col("line_id") == F.col("id"), "left").select(
