@@ -47,15 +47,20 @@ def shingles(docs: DataFrame, size: int) -> DataFrame:
         F.array().cast("array<bigint>")).alias("grams"))
 
 
-def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """The most frequent shingles of a sample, rarest first."""
-    share = SAMPLE / max(1, docs.count())
-    rows = shingles(docs.where(unit_hash(F.col("doc_id")) < share), size).select(
+def most_frequent(grams: DataFrame) -> np.ndarray:
+    """The most frequent shingles, rarest first."""
+    rows = grams.select(
         F.explode(F.array_distinct("grams")).alias("token")).groupBy("token").count().where(
         "count > 2").orderBy(F.desc("count"), "token").limit(COMMON).collect()
     return np.array([row["token"] for row in reversed(rows)], np.int64)
 
 
+def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """The most frequent shingles of a sample, rarest first."""
+    share = SAMPLE / max(1, docs.count())
+    return most_frequent(shingles(docs.where(unit_hash(F.col("doc_id")) < share), size))
+
+
 def build_sets(grams: DataFrame, common: np.ndarray) -> DataFrame:
     """One set per document: doc_id, n, tokens in index order, and a digest of the set."""
     order = np.argsort(common)
@@ -159,8 +164,13 @@ def differences(pairs: DataFrame, whole: int, part: int) -> DataFrame:
         compare, "id bigint, n int, owner bigint, near boolean, d int, tokens array<bigint>")
 
 
-def find_links(sets: DataFrame, ids: DataFrame, whole: int, part: int) -> DataFrame:
-    """Edges (a, b) with the components of all links between the sets of the given ids."""
+def find_links(sets: DataFrame, ids: DataFrame, whole: int, part: int,
+               direct: int | None = None) -> DataFrame:
+    """Edges (a, b) with the components of all links between the sets of the given ids.
+
+    ``direct`` replaces ``DIRECT``; the edges link the same sets with any value.
+    """
+    direct = direct or DIRECT
     index, edges, slim = first_index(sets, ids, whole, part), None, None
     while True:
         lists = index.groupBy("owner", "token").agg(F.count("*").alias("length")).where("length > 1")
@@ -168,8 +178,8 @@ def find_links(sets: DataFrame, ids: DataFrame, whole: int, part: int) -> DataFr
         if slim is None:  # most sets share no entry and are done
             candidates = entries.select(F.col("id").alias("doc_id")).distinct()
             slim = written(only(sets.select("doc_id", "n", "tokens"), candidates), "candidate-sets")
-        short = entries.where(F.col("length") <= DIRECT)
-        long = written(skip_blocks(entries.where(F.col("length") > DIRECT).drop("length"),
+        short = entries.where(F.col("length") <= direct)
+        long = written(skip_blocks(entries.where(F.col("length") > direct).drop("length"),
                                    whole, part), "long-lists")
         pairs = short.alias("a").join(short.alias("b"), ["owner", "token"]).where(
             (F.col("a.id") < F.col("b.id")) & enough_left("a", "b", whole, part)).select(

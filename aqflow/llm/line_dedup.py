@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aqflow.llm import jaccard_join
 from aqflow.llm.components import connected_components
 from aqflow.llm.tables import written
-from aqflow.llm.text import with_computed
+from aqflow.llm.text import unit_hash, with_computed
 
 # Characters in a shingle; shorter lines are one shingle.
 SHINGLE = 10
@@ -17,9 +18,13 @@ SIMILARITY = 0.8
 # bands; lines at the threshold agree in some band with a chance of 99.4%.
 MINIMA = 12
 BANDS = tuple((i, (i + 2) % MINIMA, (i + 5) % MINIMA) for i in range(MINIMA))
-# Bands of up to this many lines are compared in full; in larger ones, every line is
-# compared with this many leaders.
-FEW, LEADERS = 5, 4
+# Bands of up to this many lines are compared pair by pair; the lines of larger ones are
+# joined exactly through an index of their rarest shingles.
+FEW = 5
+# Lines sampled for common shingles, and up to which length a list of lines with a
+# common shingle is paired directly: lines are short, so a pair costs less than a pivot.
+# Both change the running time only.
+SAMPLE, DIRECT = 50_000, 512
 
 
 def constants(count: int, seed: int) -> list[int]:
@@ -39,6 +44,11 @@ def shingle_starts(units: Column) -> Column:
         F.lit(1), F.octet_length(units) - 2 * SHINGLE + 1), F.lit(2))
 
 
+def shingle_hashes(units: Column) -> Column:
+    """Hashes of all shingles."""
+    return F.transform(shingle_starts(units), lambda at: shingle_hash(units, at))
+
+
 def split_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Lines (doc_id, line_no, line_id, line); line_id is null for lines without a word."""
     lines = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.posexplode(
@@ -67,46 +77,56 @@ def minhash_bands(lines: DataFrame) -> DataFrame:
         for number, band in enumerate(BANDS)]).alias("bands"))
 
 
-def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of lines that share a band.
-
-    In a band with few lines these are all pairs.  In a larger one every line is
-    paired with a few leaders, so their number grows with the lines, not with
-    the square of a band; similar lines still meet through a leader.
-    """
+def shared_bands(lines: DataFrame) -> DataFrame:
+    """Lines that share a band with others: (band, line_id, lines)."""
     bands = lines.select("line_id", F.explode("bands").alias("band"))
     # Most bands hold one line and go no further than this count.
     shared = bands.groupBy("band").agg(F.count("*").alias("lines")).where("lines > 1")
-    members = written(bands.join(shared, "band"), "shared-bands")
-    few, many = members.where(F.col("lines") <= FEW), members.where(F.col("lines") > FEW)
-    direct = few.alias("x").join(few.alias("y"), "band").where("x.line_id < y.line_id").select(
-        F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b"))
-    masks = [0, *constants(LEADERS - 1, 7)]
-    leaders = many.groupBy("band").agg(F.array_distinct(F.array(*[F.min(F.col(
-        "line_id").bitwiseXOR(F.lit(mask))).bitwiseXOR(F.lit(mask)) for mask in masks])).alias("leaders"))
-    led = many.join(leaders, "band").select(
-        "line_id", F.explode("leaders").alias("leader")).where("line_id != leader").select(
-        F.least("line_id", "leader").alias("a"), F.greatest("line_id", "leader").alias("b"))
-    return direct.unionByName(led).distinct()
+    return bands.join(shared, "band")
+
+
+def band_pairs(members: DataFrame) -> DataFrame:
+    """All pairs (a, b) of lines that share a band."""
+    return members.alias("x").join(members.alias("y"), "band").where("x.line_id < y.line_id").select(
+        F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct()
+
+
+def line_texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row (line_id, line) for each of the wanted lines."""
+    return lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(
+        F.first("line").alias("line"))
 
 
 def similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs whose exact shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = written(lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(
-        F.first("line").alias("line")), "line-texts")
+    texts = written(line_texts(lines, wanted), "line-texts")
     both = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a").join(
         texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
-
-    def hashes(units: str) -> Column:
-        return F.transform(shingle_starts(F.col(units)), lambda at: shingle_hash(F.col(units), at))
-
     units = with_computed(both, x_units=F.encode("x", "UTF-16BE"), y_units=F.encode("y", "UTF-16BE"))
-    sets = with_computed(units, x_set=hashes("x_units"), y_set=hashes("y_units"))
+    sets = with_computed(units, x_set=shingle_hashes(F.col("x_units")),
+                         y_set=shingle_hashes(F.col("y_units")))
     return sets.where(F.size(F.array_intersect("x_set", "y_set")) >= SIMILARITY * F.size(
         F.array_union("x_set", "y_set"))).select("a", "b")
 
 
+def crowd_links(crowd: DataFrame, lines: DataFrame) -> DataFrame:
+    """Edges (a, b) with the components of all similar lines among the given ones.
+
+    A crowded band is often a template filled in many ways.  Its pairs grow with
+    the square of the band, so the lines are joined like documents: only those
+    that share rare shingles meet, and no similar pair is left out.
+    """
+    texts = with_computed(line_texts(lines, crowd), units=F.encode("line", "UTF-16BE"))
+    grams = written(texts.select(F.col("line_id").alias("doc_id"), shingle_hashes(
+        F.col("units")).alias("grams")), "crowd-shingles")
+    share = SAMPLE / max(1, grams.count())
+    common = jaccard_join.most_frequent(grams.where(unit_hash(F.col("doc_id")) < share))
+    sets = written(jaccard_join.build_sets(grams, common), "crowd-sets")
+    return jaccard_join.find_links(
+        sets, sets.select("doc_id"), whole=round(100 * SIMILARITY), part=100, direct=DIRECT)
+
+
 def deduplicate_lines(docs: DataFrame, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """Which lines to keep: doc_id, line_no, group_id, kept.
@@ -120,8 +140,10 @@ def deduplicate_lines(docs: DataFrame, id_column: str = "doc_id",
     """
     lines = split_lines(docs, id_column, text_column)
     bands = written(minhash_bands(lines), "line-bands")
-    pairs = written(candidate_pairs(bands), "line-pairs")
-    roots = connected_components(similar_pairs(pairs, lines))
+    members = written(shared_bands(bands), "shared-bands")
+    pairs = written(band_pairs(members.where(F.col("lines") <= FEW)), "line-pairs")
+    crowd = members.where(F.col("lines") > FEW).select("line_id").distinct()
+    roots = connected_components(similar_pairs(pairs, lines).unionByName(crowd_links(crowd, lines)))
     grouped = written(lines.select("doc_id", "line_no", "line_id").join(
         roots, F.col("line_id") == F.col("id"), "left").select(
         "doc_id", "line_no", F.coalesce("root", "line_id").alias("group_id")), "line-groups")

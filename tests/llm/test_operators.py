@@ -144,6 +144,24 @@ def test_lines_keep_the_first_of_each_group(docs, texts, empty):
     assert line_dedup.deduplicate_lines(empty).count() == 0
 
 
+def test_similar_lines_meet_in_crowded_bands(spark):
+    """A template filled in 150 ways, with a near copy of each line."""
+    rng = random.Random(8)
+    template, made = sentence(rng, 18), []
+    for _ in range(150):
+        line = f"{template} {sentence(rng, 7)}"
+        made += [line, line + "x"]
+    sets = [{line[i:i + 10] for i in range(len(line) - 9)} for line in made]
+    root = list(range(len(made)))
+    pairs = [(a, b) for a in range(len(made)) for b in range(a)
+             if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    while any(root[a] != root[b] for a, b in pairs):
+        for a, b in pairs:
+            root[a] = root[b] = min(root[a], root[b])
+    found = line_dedup.deduplicate_lines(spark.createDataFrame(rows(made), SCHEMA)).collect()
+    assert {r["doc_id"] for r in found if r["kept"]} == set(root)
+
+
 def test_leaks_are_found_reworded(spark, texts, empty):
     rng = random.Random(2)
     items = [(at, sentence(rng, 25) + f" rare{at} answer{at}.") for at in range(12)] + [(90, None)]
