@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from aqflow.llm.tables import written
 from aqflow.llm.text import unit_hash
 
-# About this many declared texts train the likelihoods; every text is classified.
+# About this many declared texts of each language train its likelihoods, or all if it has
+# fewer; every text is classified.
 TRAINING_TEXTS = 4000
 # Hash buckets for byte trigrams.
 BUCKETS = 1 << 15
@@ -34,13 +35,16 @@ def trigrams(text: str) -> np.ndarray:
 def train(docs: DataFrame, seed: int = 5) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each trigram bucket in each.
 
-    ``docs`` has doc_id, text and declared.  The sample is drawn by a hash of
-    the id, so it is the same in every run, and its trigrams are counted in
-    Spark; the counts have at most ``BUCKETS`` rows per language.  The last
+    ``docs`` has doc_id, text and declared.  The languages are those of all
+    texts, and each has a sample of its own, so a rare one is known however
+    large the others are.  Samples are drawn by a hash of the id and text, so
+    they are the same in every run, and their trigrams are counted in Spark; the counts have at most ``BUCKETS`` rows per language.  The last
     column is the unknown language, in which every trigram is as likely.
     """
     labelled = docs.where(F.col("declared").isNotNull() & (F.length("text") > 0))
-    share = TRAINING_TEXTS / max(1, labelled.count())
+    sampled = labelled.join(F.broadcast(labelled.groupBy("declared").agg(
+        (TRAINING_TEXTS / F.count("*")).alias("share"))), "declared").where(
+        unit_hash(F.col("doc_id"), F.col("text"), seed=seed) < F.col("share"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -51,8 +55,8 @@ def train(docs: DataFrame, seed: int = 5) -> tuple[list[str], np.ndarray]:
                 seen = found.nonzero()[0]
                 yield pd.DataFrame({"declared": language, "bucket": seen, "n": found[seen]})
 
-    counted = labelled.where(unit_hash(F.col("doc_id"), seed=seed) < share).select(
-        "declared", "text").mapInPandas(count, "declared string, bucket int, n bigint")
+    counted = sampled.select("declared", "text").mapInPandas(
+        count, "declared string, bucket int, n bigint")
     rows = counted.groupBy("declared", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["declared"].unique())
     counts = np.full((BUCKETS, len(languages) + 1), 0.01)

@@ -199,6 +199,16 @@ def test_languages_held_out(spark, empty):
     assert language.identify_languages(empty, declared=F.col("lang")).count() == 0
 
 
+def test_rare_languages_are_known(spark, monkeypatch):
+    """Two texts of one language among 600 of another, and a sample of 30."""
+    monkeypatch.setattr(language, "TRAINING_TEXTS", 30)
+    made = [(at, "abel nado rumi tako " * 6, "aa", "s", None, None) for at in range(600)]
+    made += [(at, "strch zwolf grumpf krantz " * 6, "bb", "s", None, None) for at in (700, 701)]
+    found = {r["doc_id"]: r["language"] for r in language.identify_languages(
+        spark.createDataFrame(made, SCHEMA), declared=F.col("lang")).collect()}
+    assert (found[0], found[700], found[701]) == ("aa", "bb", "bb")
+
+
 PAGE = """<html><head><title>No</title><style>p{}</style></head><body><nav><a href=x>Menu</a></nav>
 <div class="cookie-notice">Accept</div><div id=side class=sidebar><p>Side</div>
 <div class="story7"><h1>The &amp; title</h1><p>First&nbsp; <b>part
