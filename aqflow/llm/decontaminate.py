@@ -7,13 +7,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Words in a passage; passages start every half of it.
 PASSAGE = 64
-# Dimensions of the latent space.
-DIMENSIONS = 192
+# Dimensions of a latent space, and the most items that share one: each item then lies
+# wholly in its space, however many there are.
+DIMENSIONS = 200
 # Passages at least this similar to an item are compared with it word by word.
 CANDIDATE_COSINE = 0.5
 # Words in more than this share of all documents have no weight, unless an item
@@ -164,6 +165,34 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
 
 
+def latent_spaces(spark: SparkSession, items: Items, weights: np.ndarray
+                  ) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A latent space for every block of items, in their order: (places, vectors, targets).
+
+    ``places`` has the row of each vocabulary word in ``vectors``, or -1 for
+    words that the block's items lack; ``targets`` has a row per item.
+    """
+    spaces = []
+    for block in np.array_split(np.arange(len(items.ids)), -(-len(items.ids) // DIMENSIONS)):
+        texts = spark.createDataFrame([(" ".join(items.words[at]),) for at in block], "text string")
+        encoded = [items.encode(items.words[at])[1] for at in block]
+        own = np.unique(np.concatenate(encoded))
+        places = np.full(len(weights), -1)
+        places[own] = np.arange(len(own))
+        vectors = (latent_space(texts, items, weights) * weights[:, None])[own].astype(np.float32)
+        targets = unit_rows(np.stack([vectors[places[words]].sum(axis=0) for words in encoded]))
+        spaces.append((places, vectors, targets))
+    return spaces
+
+
+def compare(length: int, positions: np.ndarray, encoded: np.ndarray, places: np.ndarray,
+            vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Cosine of every passage of a text with every item of one latent space."""
+    rows = places[encoded]
+    known = rows >= 0
+    return unit_rows(passages(length, positions[known], vectors[rows[known]])) @ targets.T
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                text_column: str = "text", item_column: str = "item_id",
                item_text_column: str = "text") -> DataFrame:
@@ -187,10 +216,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     weights = word_weights(source, items)
     items.forget(weights == 0)
     weights = weights[weights > 0]
-    vectors = latent_space(benchmark.select("text"), items, weights) * weights[:, None]
-    vectors = vectors.astype(np.float32)
-    targets = unit_rows(np.stack([vectors[items.encode(words)[1]].sum(axis=0)
-                                  for words in items.words]))
+    spaces = latent_spaces(docs.sparkSession, items, weights)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -200,7 +226,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                 if not words:
                     continue
                 positions, encoded = items.encode(words)
-                cosines = unit_rows(passages(len(words), positions, vectors[encoded])) @ targets.T
+                cosines = np.hstack([compare(len(words), positions, encoded, *space)
+                                     for space in spaces])
                 candidates = np.argwhere(cosines >= CANDIDATE_COSINE).tolist()
                 if candidates:
                     words = [word.rstrip(".,;:!?") for word in words]

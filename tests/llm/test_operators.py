@@ -176,6 +176,19 @@ def test_leaks_are_found_reworded(spark, texts, empty):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_word_for_word_copies_of_many_items_are_found(spark):
+    """Short items, which fill less than a quarter of a passage."""
+    rng = random.Random(12)
+    known = [a + b for a in WORDS for b in WORDS[:40]]
+    items = [(at, " ".join(rng.choices(known, k=15))) for at in range(2000)]
+    made = [" ".join([*rng.choices(known, k=50), items[at][1], *rng.choices(known, k=50)])
+            for at in range(0, 2000, 10)]
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(rows(made), SCHEMA),
+        spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(at, 10 * at) for at in range(200)}
+
+
 def test_leaks_copied_all_over_the_corpus_are_found(spark):
     rng = random.Random(6)
     items = [(at, sentence(rng, 20) + f" rare{at}.") for at in range(9)] + [(9, "only here")]
