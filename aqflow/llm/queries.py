@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqflow.llm import (decontaminate, html_text, jaccard_join, language, line_dedup, mixing, pii,
-                        quality, sharding, url_reputation)
+                        quality, sharding, token_alignment, url_reputation)
+from aqflow.llm.tables import written
 
 # How much likelier a labelled document is drawn into the mix.
 GOOD_WEIGHT, BAD_WEIGHT = 2.0, 0.5
@@ -77,3 +78,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return decontaminate.find_leaks(read(spark, folder, "documents"),
                                     read(spark, folder, "benchmark"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the links between their tokens are."""
+    texts = token_alignment.align_texts(read(spark, folder, "documents"))
+    hashed = texts.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2(
+        "groups", 256)).otherwise("")).drop("groups")
+    return token_alignment.rate_links(written(hashed, "token-groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
