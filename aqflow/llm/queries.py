@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqflow.llm import (decontaminate, html_text, jaccard_join, language, line_dedup, mixing, pii,
-                        quality, sharding, token_alignment, url_reputation)
+                        quality, sharding, token_alignment, url_reputation,
+                        vector_search)
 from aqflow.llm.tables import written
 
 # How much likelier a labelled document is drawn into the mix.
@@ -87,3 +88,9 @@ def token_links(spark: SparkSession, folder: str) -> DataFrame:
         "groups", 256)).otherwise("")).drop("groups")
     return token_alignment.rate_links(written(hashed, "token-groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return vector_search.nearest_vectors(
+        read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

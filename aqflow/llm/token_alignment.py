@@ -217,7 +217,9 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     """
     counts = written(pair_counts(aligned), "pair-counts")
     frequent = counts.orderBy(F.desc("documents"), "pair").limit(SENT_PAIRS).toPandas().sort_values("pair")
-    known, documents, best = (frequent[c].to_numpy() for c in ("pair", "documents", "best"))
+    # The last entry is no pair, but lies behind all of them.
+    known, documents, best = (np.append(frequent[column].to_numpy(np.int64), last) for column, last in (
+        ("pair", np.iinfo(np.int64).max), ("documents", 0), ("best", 0)))
     columns = [c for c in aligned.columns if c not in ("pairs", "times")]
 
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -225,10 +227,10 @@ def rate_links(aligned: DataFrame) -> DataFrame:
             pairs, start = np.concatenate([[], *batch["pairs"]]).astype(np.int64), [
                 0, *np.cumsum([len(p) for p in batch["pairs"]])]
             times = np.concatenate([[], *batch["times"]]).astype(np.int64)
-            at = np.minimum(np.searchsorted(known, pairs), max(0, len(known) - 1))
-            found = known[at] == pairs if len(known) else np.zeros(0, bool)
-            sums = np.concatenate([[0], np.cumsum(np.where(found, documents[at] * times, 0))])
-            bests = np.concatenate([[0], np.cumsum(np.where(found & best[at], times, 0))])
+            at = np.searchsorted(known, pairs)
+            found = known[at] == pairs
+            sums = np.concatenate([[0], np.cumsum(found * documents[at] * times)])
+            bests = np.concatenate([[0], np.cumsum(found * best[at] * times)])
             rare = [np.flatnonzero(~found[a:b]) + a for a, b in zip(start, start[1:])]
             yield batch[columns].assign(
                 count_sum=np.diff(sums[start]), n_best=np.diff(bests[start]),
