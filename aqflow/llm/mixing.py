@@ -46,7 +46,12 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
         F.coalesce(part, F.col("limit")), F.col("limit")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 17,
+def word_count(text: Column) -> Column:
+    """Size of a document for the mix; 0 for a null text."""
+    return F.size(words(text)).cast("long")
+
+
+def mix_sources(docs: DataFrame, quality: Column | None = None, size: Column | None = None, seed: int = 17,
                 id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", **target_options) -> DataFrame:
     """How often the mix takes each document: doc_id, size, source_size, target, copies, taken.
@@ -58,14 +63,17 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 17,
     two steps, over ranges of the key and then inside a range, so no task holds
     a whole source.  Keys depend on the seed and doc_id only, so reruns agree.
 
-    ``quality`` is a positive weight per row (one if null or absent).  A null
+    ``quality`` is a positive weight per row (one if null or absent).  ``size`` is
+    the ``word_count`` of the text if the caller has counted it already.  A null
     text has size 0 and is never counted; a null source is a source of its own.
+    Repeated rows have the same key: each is a row of its own with its own copies.
     """
+    size = word_count(F.col(text_column)) if size is None else size
     quality = F.lit(1.0) if quality is None else F.coalesce(quality.cast("double"), F.lit(1.0))
     drawn = 1 - F.pow(unit_hash(F.col(id_column), seed=seed), 1 / quality)
     rows = docs.select(
         F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-        F.size(words(F.col(text_column))).cast("long").alias("size"), drawn.alias("key"))
+        size.alias("size"), drawn.alias("key"))
     rows = rows.withColumn("range", F.floor(F.col("key") * RANGES).cast("int"))
 
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("in_range"))

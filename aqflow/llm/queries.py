@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqflow.llm import (decontaminate, html_text, jaccard_join, language, line_dedup, mixing, pii,
@@ -23,17 +23,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rate_quality(read(spark, folder, "documents"))
 
 
-def document_weights(spark: SparkSession, docs: DataFrame, folder: str) -> tuple[DataFrame, Column]:
-    """Documents with their quality label, and the sampling weight that follows from it."""
-    labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("__quality"))
-    weight = F.when(F.col("__quality") == 1, GOOD_WEIGHT).when(F.col("__quality") == 0, BAD_WEIGHT)
-    return docs.select("doc_id", "text", "source").join(labels, "doc_id", "left"), weight
+def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The mix of documents, in which labelled ones count by their quality.
+
+    Words are counted before the labels are joined, so no text is shuffled.
+    """
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
+    weight = F.when(F.col("quality") == 1, GOOD_WEIGHT).when(F.col("quality") == 0, BAD_WEIGHT)
+    return mixing.mix_sources(sizes.join(labels, "doc_id", "left"), weight, F.col("words"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes."""
-    docs, weight = document_weights(spark, read(spark, folder, "documents"), folder)
-    return mixing.mix_sources(docs, weight).select(
+    return mixed_documents(spark, read(spark, folder, "documents"), folder).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
 
 
