@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqflow.llm import decontaminate, jaccard_join, language, mixing, sharding
-from aqflow.llm.queries import document_weights, read
+from aqflow.llm import decontaminate, jaccard_join, language, sharding
+from aqflow.llm.queries import mixed_documents, read
 from aqflow.llm.tables import written
 
 # Near copies share five-word shingles at this similarity, in hundredths.
@@ -38,8 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source meets its target."""
-    weighted, quality = document_weights(spark, docs, folder)
-    copies = mixing.mix_sources(weighted, quality).where("copies > 0").select("doc_id", "copies")
+    copies = mixed_documents(spark, docs, folder).where("copies > 0").select("doc_id", "copies")
     return docs.join(copies, "doc_id").withColumn(
         "copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
