@@ -25,7 +25,7 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # A linked pair of ids is one number: the first id shifted by this many bits, and the second.
 ID_BITS = 20
 # Texts are merged in groups of so many characters, like lengths together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_500_000
 # Counts of so many frequent pairs (some 9 MB) are sent to the documents; those of all
 # other pairs are joined by shuffling both.
 SENT_PAIRS = 500_000
