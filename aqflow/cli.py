@@ -1,18 +1,20 @@
 """Command-line entry points: one mode per job a deployment runs.
 
-    python -m aqflow topic    --servers host:9092 --writes W --checkpoint C --quarantine Q
-    python -m aqflow files    --landing L --writes W --checkpoint C --quarantine Q
-    python -m aqflow compact  --table T --writes W
-    python -m aqflow report   --table T --writes W --keys keys.txt
+    python -m aqflow topic    --servers host:9092 --table T --checkpoint C --quarantine Q
+    python -m aqflow files    --landing L --table T --checkpoint C --quarantine Q
+    python -m aqflow feeds    --servers host:9092 --landing L --table T --checkpoint C --quarantine Q
+    python -m aqflow compact  --table T
+    python -m aqflow unused   --table T
+    python -m aqflow report   --table T --keys keys.txt
     python -m aqflow backfill --pages P --servers host:9092 US pm25 2020-01-01T00:00:00 2020-02-01T00:00:00
     python -m aqflow dashboard --table T --day 2020-01-15 --output O --checkpoint C
     python -m aqflow migrate  --text-store S --table T
     python -m aqflow export-keys --table T --output O
 
-Streaming modes run until stopped, with a micro-batch every five seconds.  Each
-batch becomes a folder under ``--writes``, so both may write to one place at the
-same time.  The modes that read the table add those folders to it if they are
-given the same ``--writes``; ``compact`` merges them from time to time.
+Streaming modes run until stopped, with a micro-batch every five seconds.  All of
+them may add to one table at the same time, also while it is read; ``feeds`` reads
+the topic and the landing folder in one query.  Run ``compact`` from time to time;
+``unused`` then prints the folders that can be deleted.
 """
 
 from __future__ import annotations
@@ -29,21 +31,25 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="aqflow")
     sub = p.add_subparsers(dest="mode", required=True)
 
-    topic = sub.add_parser("topic", help="stream the topic into the keyed table")
-    topic.add_argument("--servers", required=True)
-    topic.add_argument("--topic", default="AQ")
-    for name in ("--writes", "--checkpoint", "--quarantine"):
-        topic.add_argument(name, required=True)
-
-    files = sub.add_parser("files", help="stream the landing folder into the keyed table")
-    files.add_argument("--landing", required=True)
-    for name in ("--writes", "--checkpoint", "--quarantine"):
-        files.add_argument(name, required=True)
-    files.add_argument("--preview", type=int, default=10)
-
-    compacting = sub.add_parser("compact", help="merge the write folders into one table")
-    compacting.add_argument("--table", required=True)
-    compacting.add_argument("--writes", required=True)
+    for mode, text in (("topic", "stream the topic into the keyed table"),
+                       ("files", "stream the landing folder into the keyed table"),
+                       ("feeds", "stream both into the keyed table with one query")):
+        feed = sub.add_parser(mode, help=text)
+        if mode != "files":
+            feed.add_argument("--servers", required=True)
+            feed.add_argument("--topic", default="AQ")
+            feed.add_argument("--max-offsets", type=int, default=5_000_000,
+                              help="records that one micro-batch takes from the topic")
+        if mode != "topic":
+            feed.add_argument("--landing", required=True)
+        for name in ("--table", "--checkpoint", "--quarantine"):
+            feed.add_argument(name, required=True)
+        feed.add_argument("--preview", type=int, default=10 if mode == "files" else 0,
+                          help="lines to print of each micro-batch")
+
+    for mode, text in (("compact", "merge new writes into the days they touch"),
+                       ("unused", "print folders that can be deleted")):
+        sub.add_parser(mode, help=text).add_argument("--table", required=True)
 
     report = sub.add_parser("report", help="the five reports over the rows a key file names")
     report.add_argument("--table", required=True)
@@ -76,47 +82,43 @@ def _parser() -> argparse.ArgumentParser:
     export = sub.add_parser("export-keys", help="write every key, one per line, in order")
     export.add_argument("--table", required=True)
     export.add_argument("--output", required=True)
-    for reader in (report, dash, export):
-        reader.add_argument("--writes", help="folder of the streams' writes to the table")
     return p
 
 
-def _stored(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """The keyed table, with the streams' writes if their folder is given."""
-    if args.writes:
-        from aqflow.plans.build import read_with_folders
-        return read_with_folders(spark, args.table, args.writes)
-    from aqflow.sources.store import read_store
-    return read_store(spark, args.table)
+def _feed_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Lines of the topic, the landing folder or both, as a stream."""
+    from aqflow.operators.lines import broker_lines, file_lines
+    from aqflow.streaming.sources import file_stream, kafka_stream
+    feeds = []
+    if args.mode != "files":
+        feeds.append(broker_lines(kafka_stream(spark, args.servers, args.topic, args.max_offsets)))
+    if args.mode != "topic":
+        feeds.append(file_lines(file_stream(spark, args.landing)))
+    return feeds[0] if len(feeds) == 1 else feeds[0].unionByName(feeds[1])
 
 
 def run(argv: list[str], spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = use_utc(spark or SparkSession.builder.appName(f"aqflow-{args.mode}").getOrCreate())
 
-    if args.mode == "topic":
-        from aqflow.operators.lines import broker_lines
-        from aqflow.streaming.ingest import start_folder_ingest
-        from aqflow.streaming.sources import kafka_stream
-        lines = broker_lines(kafka_stream(spark, args.servers, args.topic))
-        start_folder_ingest(lines, args.writes, args.checkpoint, args.quarantine).awaitTermination()
+    if args.mode in ("topic", "files", "feeds"):
+        from aqflow.streaming.ingest import start_ingest
+        start_ingest(_feed_lines(spark, args), args.table, args.checkpoint, args.quarantine,
+                     preview=args.preview).awaitTermination()
 
     elif args.mode == "compact":
-        from aqflow.plans.build import compact
-        compact(spark, args.table, args.writes)
+        from aqflow.sinks.store import compact
+        compact(spark, args.table)
 
-    elif args.mode == "files":
-        from aqflow.operators.lines import file_lines
-        from aqflow.streaming.ingest import start_folder_ingest
-        from aqflow.streaming.sources import file_stream
-        lines = file_lines(file_stream(spark, args.landing))
-        start_folder_ingest(lines, args.writes, args.checkpoint, args.quarantine,
-                            preview=args.preview).awaitTermination()
+    elif args.mode == "unused":
+        from aqflow.sinks.store import unused_folders
+        for row in unused_folders(spark, args.table).toLocalIterator():
+            print(row["folder"])
 
     elif args.mode == "report":
         from aqflow.plans.reporting import run_reports
-        from aqflow.sources.store import stored_view
-        result = run_reports(spark, stored_view(_stored(spark, args)), args.keys,
+        from aqflow.sources.store import read_store, stored_view
+        result = run_reports(spark, stored_view(read_store(spark, args.table)), args.keys,
                              args.since, args.country, args.city, args.location,
                              prune_days=True)
         if args.output:
@@ -134,10 +136,10 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
     elif args.mode == "dashboard":
         from aqflow.operators.lines import broker_lines
         from aqflow.plans.reporting import dashboard_data
-        from aqflow.sources.store import valued
+        from aqflow.sources.store import read_store, valued
         from aqflow.streaming.ingest import start_live_series
         from aqflow.streaming.sources import kafka_stream
-        history = dashboard_data(valued(_stored(spark, args)), args.day)
+        history = dashboard_data(valued(read_store(spark, args.table)), args.day)
         history.where("series = 'history'").write.mode("overwrite").parquet(
             f"{args.output}/history")
         lines = broker_lines(kafka_stream(spark, args.servers, args.topic))
@@ -150,7 +152,8 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
 
     elif args.mode == "export-keys":
         from aqflow.sinks.text import export_keys
-        export_keys(_stored(spark, args), args.output)
+        from aqflow.sources.store import read_store
+        export_keys(read_store(spark, args.table), args.output)
 
 
 def main() -> None:

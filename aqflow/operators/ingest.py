@@ -96,17 +96,18 @@ def keyed_topic_readings(records: DataFrame, by_station: bool = False) -> DataFr
 
 
 def latest_per_key(keyed: DataFrame, order: str = "write_order",
-                   key: str = "row_key") -> DataFrame:
+                   key: str | list[str] = "row_key") -> DataFrame:
     """Keep, for each key, the row with the greatest ``order``.
 
     A max over a struct led by the order column is an ordinary aggregate, so
     Spark combines it map-side before the shuffle: a key holding a third of
     all rows costs one partial row per task, not one giant group.
     """
-    others = [c for c in keyed.columns if c not in (key, order)]
+    keys = [key] if isinstance(key, str) else key
+    others = [c for c in keyed.columns if c not in (*keys, order)]
     packed = F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in others]))
-    return (keyed.groupBy(key).agg(packed.alias("_w"))
-            .select(key, F.col("_w._o").alias(order), *[F.col(f"_w.{c}").alias(c) for c in others]))
+    return (keyed.groupBy(*keys).agg(packed.alias("_w"))
+            .select(*keys, F.col("_w._o").alias(order), *[F.col(f"_w.{c}").alias(c) for c in others]))
 
 
 def latest_by(keyed: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

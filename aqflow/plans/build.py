@@ -3,36 +3,27 @@
 * ``migrate_store``      the old all-text table into the typed day-partitioned one
 * ``ingest_lines``       judge lines of any feed, quarantine rejects, upsert the rest
 * ``apply_daily_batches`` replay a feed as daily batches and report each upsert
-* ``write_batch_folders`` / ``compact`` / ``read_with_folders``  per-batch write
-  folders and their compaction into one table
+* ``add_hourly_writes``  one write per arrival hour, to be compacted later
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from aqflow.operators.ingest import judge_lines, latest_per_key, with_row_key
 from aqflow.schemas import STORE
 from aqflow.sinks.quarantine import write_quarantine
-from aqflow.sinks.store import conform_store, ensure_table, upsert, write_table
-from aqflow.sources.store import read_store, table_scan, with_stored_order
-
-# One row for each write folder that a compacted generation holds.
-MANIFEST = "generation int, folder string"
-
-STORE_FIELDS = [f.name for f in STORE.fields]
+from aqflow.sinks.store import add_writes, conform_store, upsert, write_table
+from aqflow.sources.store import STORE_FIELDS, read_store, table_scan, with_stored_order
 
 
 def migrate_store(spark: SparkSession, text_store: DataFrame, path: str) -> DataFrame:
-    """Convert the text store into the typed table at ``path``; rerunning replaces.
+    """Convert the text store into the typed table at ``path``; rerunning changes nothing.
 
-    The text store is unique on ``row_key``, so rows are written as they are,
-    one day partition per reading day, without a shuffle on the key.
+    The text store is unique on ``row_key``, so the rows of a new table are written
+    as they are, without a shuffle on the key.  In a table that exists, newer writes stay.
     """
     write_table(spark, with_stored_order(table_scan(text_store)), path)
     return read_store(spark, path)
@@ -45,18 +36,19 @@ def keyed_lines(lines: DataFrame, by_station: bool = False) -> DataFrame:
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, table: str,
                  quarantine: str | None = None, batch_id: int = 0,
-                 by_station: bool = False) -> list:
+                 by_station: bool = False, merge: bool = True) -> list:
     """Judge ``lines`` (source, line, write_order), quarantine rejects, upsert the rest.
 
-    The judged batch is cached while it feeds both outputs.  Returns the days
-    the upsert touched; an empty batch touches nothing and writes nothing.
+    The judged batch is cached while it feeds both outputs.  Without ``merge`` the
+    readings are only added to the table's pending writes, which readers see and
+    ``compact`` merges later.  Returns the days touched; an empty batch touches none.
     """
     judged = keyed_lines(lines, by_station).persist()
     try:
         if quarantine is not None:
             write_quarantine(judged.where(F.col("reason").isNotNull()), quarantine, batch_id)
-        good = judged.where(F.col("reason").isNull())
-        return upsert(spark, good.select(*STORE_FIELDS), table)
+        good = judged.where(F.col("reason").isNull()).select(*STORE_FIELDS)
+        return upsert(spark, good, table) if merge else list(add_writes(latest_per_key(good), table))
     finally:
         judged.unpersist()
 
@@ -76,7 +68,6 @@ def apply_daily_batches(spark: SparkSession, keyed: DataFrame, table: str,
     is inserted by the first batch that carries it unless the table already
     held it, and replaced by every other batch that carries it.
     """
-    ensure_table(spark, table)
     batch_day = F.to_date(F.col("arrival").cast("timestamp_ntz"))
     (conform_store(keyed.withColumn("batch_day", batch_day), extra=("batch_day",))
      .hint("rebalance", "batch_day")
@@ -96,111 +87,25 @@ def apply_daily_batches(spark: SparkSession, keyed: DataFrame, table: str,
                  .agg(F.sum("_records").alias("records"),
                       F.count("*").alias("keys"),
                       F.count_if("_new").alias("inserted"),
-                      F.collect_set("day").alias("_days"))
+                      F.count_distinct("day").alias("_days"))
                  .orderBy("batch_day").collect())
     table_rows = read_store(spark, table).count()
 
     stats = []
     for row in per_batch:
         batch = staged.where(F.col("batch_day") == F.lit(row["batch_day"])).drop("batch_day")
-        upsert(spark, batch, table, days=sorted(row["_days"]))
+        upsert(spark, batch, table)
         table_rows += row["inserted"]
         stats.append((row["batch_day"], row["records"], row["keys"], row["inserted"],
-                      row["keys"] - row["inserted"], len(row["_days"]), table_rows))
+                      row["keys"] - row["inserted"], row["_days"], table_rows))
     return spark.createDataFrame(
         stats, "batch_day date, records bigint, keys bigint, inserted bigint, "
                "replaced bigint, days_touched bigint, table_rows bigint")
 
 
-# --- per-batch write folders and compaction ---------------------------------
-
-def write_batch_folders(keyed: DataFrame, root: str) -> None:
-    """Write keyed readings into one folder per UTC arrival hour.
-
-    One job writes every folder (``folder=yyyyMMddHH-run``).  No call adds to
-    another's folders, so a late write is never taken for one already compacted.  Rows are rebalanced by folder first, so
-    each folder is written by one task (or a few, for a busy hour) instead of
-    every task writing a small file into every folder.
-    """
-    hour = F.concat(F.date_format(F.col("arrival").cast("timestamp_ntz"), "yyyyMMddHH"),
-                    F.lit(f"-{uuid.uuid4().hex[:12]}"))
-    (conform_store(keyed.withColumn("folder", hour), extra=("folder",))
-     .hint("rebalance", "folder")
-     .write.mode("append").partitionBy("folder").parquet(f"{root}/batches"))
-
-
-def write_folder(latest: DataFrame, root: str, label: str) -> None:
-    """Write one batch's rows into folder ``label``, replacing an earlier
-    attempt of the same batch."""
-    (conform_store(latest.withColumn("folder", F.lit(label)), extra=("folder",))
-     .hint("rebalance")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("folder").parquet(f"{root}/batches"))
-
-
-def _folders(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType(STORE.fields + [T.StructField("folder", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{root}/batches")
-
-
-def _read_manifest(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
-    """The latest generation and the folders compacted so far; 0 and None before any."""
-    try:
-        manifest = spark.read.schema(MANIFEST).parquet(f"{root}/manifest")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, None
-    return manifest.agg(F.max("generation")).first()[0] or 0, manifest.select("folder").distinct()
-
-
-def _merged(spark: SparkSession, base: str, root: str, generation: int,
-            newer: DataFrame | None) -> DataFrame:
-    """Last write per key over the latest generation (or the base table) and new folders."""
-    older = read_store(spark, f"{root}/compacted/generation={generation}" if generation else base)
-    if newer is not None:
-        older = older.unionByName(newer.drop("folder"))
-    return latest_per_key(older).select(*STORE_FIELDS)
-
-
-def _new_folders(spark: SparkSession, root: str, covered: DataFrame | None) -> DataFrame | None:
-    """Rows of the folders that no generation covers; None if there are no folders at all."""
-    try:
-        folders = _folders(spark, root)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return folders if covered is None else folders.join(covered, "folder", "left_anti")
-
-
-def read_with_folders(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """The table as readers see it: last write per key over the latest compacted
-    generation (or the base table) and every folder that the manifest doesn't list.
-    """
-    generation, covered = _read_manifest(spark, root)
-    return _merged(spark, base, root, generation, _new_folders(spark, root, covered))
-
-
-def compact(spark: SparkSession, base: str, root: str) -> int:
-    """Fold every folder not yet covered into a new compacted generation.
+def add_hourly_writes(keyed: DataFrame, path: str) -> None:
+    """Add keyed readings to the table as one write per UTC arrival hour.
 
-    The generation is written completely before one manifest file names it and
-    its folders, so a reader, or a crash in between, sees either the old or the
-    new state.  Folders written meanwhile are not in the list and stay new.
-    Returns the generation.
+    One job writes all of them.  ``compact`` takes them into the stored days.
     """
-    generation, covered = _read_manifest(spark, root)
-    newer = _new_folders(spark, root, covered)
-    if newer is None:
-        return generation
-    names = [row["folder"] for row in newer.select("folder").distinct().collect()]
-    if not names:
-        return generation
-    merged = _merged(spark, base, root, generation, newer.where(F.col("folder").isin(names)))
-    (merged.hint("rebalance", "day").sortWithinPartitions("day", "row_key")
-     .write.mode("overwrite").partitionBy("day")
-     .parquet(f"{root}/compacted/generation={generation + 1}"))
-    (spark.createDataFrame([(generation + 1, name) for name in names], MANIFEST)
-     .coalesce(1).write.mode("append").parquet(f"{root}/manifest"))
-    return generation + 1
+    add_writes(keyed, path, F.date_format(F.col("arrival").cast("timestamp_ntz"), "yyyyMMddHH"))

@@ -26,14 +26,12 @@ from aqflow.operators.quality import (
     backfill_refetch_plan, city_name_collisions, duplicate_delivery_report,
     key_collision_report, late_arrival_profile, producer_retry_duplicates, reject_summary,
 )
-from aqflow.plans.build import (
-    apply_daily_batches, compact, ingest_lines, migrate_store, read_with_folders,
-    write_batch_folders,
-)
+from aqflow.plans.build import add_hourly_writes, apply_daily_batches, ingest_lines, migrate_store
 from aqflow.plans.reporting import dashboard_data, run_reports
 from aqflow.schemas import READING_FIELDS, STORED_COLUMNS
 from aqflow.session import scratch_dir, use_utc
 from aqflow.sinks.kafka import encode_messages
+from aqflow.sinks.store import compact
 from aqflow.sinks.text import export_keys, land_lines, read_landed, wire_lines
 from aqflow.sources.api import api_backfill, csv_records, csv_scan
 from aqflow.sources.notifications import FEED_COUNTRIES, filter_countries, flatten_notifications
@@ -399,12 +397,11 @@ def upsert_batch_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly write folders over the migrated table, compacted into one table."""
-    base = migrated_table(spark, folder, "compaction-base")
-    root = scratch_dir(spark, "compaction")
-    write_batch_folders(topic_readings(spark, folder), root)
-    compact(spark, base, root)
-    return read_with_folders(spark, base, root).select(*STORED_COLUMNS)
+    """Hourly writes to the migrated table, compacted into its stored days."""
+    table = migrated_table(spark, folder, "compacted-store")
+    add_hourly_writes(topic_readings(spark, folder), table)
+    compact(spark, table)
+    return _final_table(spark, table)
 
 
 # --- approximate summaries and forecast ------------------------------------

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from aqflow.operators.lines import broker_lines, file_lines
 from aqflow.operators.reports import top_polluted
-from aqflow.plans.build import read_with_folders
 from aqflow.plans.jobs import SERIES_DAY, migrated_table, with_utc
 from aqflow.schemas import STORED_COLUMNS
 from aqflow.session import scratch_dir
+from aqflow.sources.store import read_store
 from aqflow.sources.tables import stream_table
 from aqflow.streaming import ingest as live
 from aqflow.streaming.sources import topic_stream_lines
@@ -47,13 +47,13 @@ def _ingest(spark: SparkSession, lines: DataFrame, table: str, name: str,
                            trigger=DRAIN, on_batch=on_batch))
 
 
-def _ingest_folders(spark: SparkSession, folder: str, lines: DataFrame, name: str,
-                    preview: int = 0) -> DataFrame:
-    """The migrated table after a stream wrote its batches beside it."""
+def _ingest_into_store(spark: SparkSession, folder: str, lines: DataFrame, name: str,
+                       preview: int = 0) -> DataFrame:
+    """The migrated table after a stream has added its batches."""
     table, work = migrated_table(spark, folder, f"{name}-store"), scratch_dir(spark, name)
-    _run(live.start_folder_ingest(lines, f"{work}/writes", f"{work}/checkpoint",
-                                  f"{work}/quarantine", trigger=DRAIN, preview=preview))
-    return read_with_folders(spark, table, f"{work}/writes").select(*STORED_COLUMNS)
+    _run(live.start_ingest(lines, table, f"{work}/checkpoint", f"{work}/quarantine",
+                           trigger=DRAIN, preview=preview))
+    return read_store(spark, table).select(*STORED_COLUMNS)
 
 
 def kafka_stream_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,18 +71,18 @@ def file_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kafka_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest_folders(spark, folder, broker_lines(_broker_stream(spark, folder)), "topic-ingest")
+    return _ingest_into_store(spark, folder, broker_lines(_broker_stream(spark, folder)), "topic-ingest")
 
 
 def file_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest_folders(spark, folder, file_lines(_landed_stream(spark, folder)), "file-ingest",
+    return _ingest_into_store(spark, folder, file_lines(_landed_stream(spark, folder)), "file-ingest",
                            preview=10)
 
 
 def stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = (broker_lines(_broker_stream(spark, folder))
              .unionByName(file_lines(_landed_stream(spark, folder))))
-    return _ingest_folders(spark, folder, lines, "merged-ingest")
+    return _ingest_into_store(spark, folder, lines, "merged-ingest")
 
 
 def streaming_reject_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:

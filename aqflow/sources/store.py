@@ -1,21 +1,32 @@
 """Readers for the keyed table.
 
 Two physical forms exist.  The old store keeps every cell as text, one row per
-key; ``table_scan`` types it.  The new store is a Parquet table partitioned by
-``day`` (see ``aqflow.sinks.store``); ``read_store`` reads it back.  Both give
+key; ``table_scan`` types it.  The new store is a folder of Parquet files with
+a log (see ``aqflow.sinks.store``); ``read_store`` reads it back.  Both give
 the same user columns, so every report takes either.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from aqflow import schemas
 from aqflow.functions.keys import stored_order
 from aqflow.functions.wire import finite_number
+from aqflow.operators.ingest import latest_per_key
 
 STORED = schemas.STORED_COLUMNS
+STORE_FIELDS = [f.name for f in schemas.STORE.fields]
+
+# One entry for each write (its folder and the days it has rows of) and for each version
+# (the days it holds, the writes it took in, and how many the table had taken in by then).
+STORE_LOG = ("folder string, version string, days array<date>, writes array<string>, taken_in bigint")
 
 
 def table_scan(text_store: DataFrame) -> DataFrame:
@@ -40,9 +51,83 @@ def with_stored_order(stored: DataFrame) -> DataFrame:
     return stored.withColumn("write_order", stored_order())
 
 
+class StoreState(NamedTuple):
+    """What the table's log says: which files are current."""
+
+    versions: dict[str, set[dt.date | None]]  # the days that each version holds
+    current: dict[dt.date | None, str]        # the version to read for each day
+    taken_in: set[str]                        # writes that versions hold
+    pending: dict[str, set[dt.date | None]]   # days of each write that no version holds
+
+    def pending_days(self) -> set[dt.date | None]:
+        return set().union(*self.pending.values())
+
+
+def read_if_there(spark: SparkSession, schema: str, path: str) -> list:
+    """Rows of a small table; none if nothing was written to it yet."""
+    try:
+        return spark.read.schema(schema).parquet(path).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def store_state(spark: SparkSession, path: str) -> StoreState:
+    """Read the table's log: one small row for every write and version.
+
+    Of two versions of a day, the one that had more writes to take in is current;
+    every version holds all writes that an earlier one took in.
+    """
+    log = read_if_there(spark, STORE_LOG, f"{path}/log")
+    versions = sorted((e for e in log if e["version"]), key=lambda e: (e["taken_in"], e["version"]))
+    current = {day: entry["version"] for entry in versions for day in entry["days"]}
+    taken_in = {folder for entry in versions for folder in entry["writes"]}
+    return StoreState({e["version"]: set(e["days"]) for e in versions}, current, taken_in,
+                      {e["folder"]: set(e["days"]) for e in log if e["folder"] and e["folder"] not in taken_in})
+
+
+def on_days(days: set[dt.date | None]) -> Column:
+    """Whether a row's day is among the given ones; never null."""
+    return F.when(F.col("day").isNull(), None in days).otherwise(
+        F.col("day").isin([day for day in days if day is not None]))
+
+
+def read_versions(spark: SparkSession, path: str, state: StoreState) -> DataFrame:
+    """Every day's current version."""
+    names = sorted(set(state.current.values()))
+    if not names:
+        return spark.createDataFrame([], schemas.STORE)
+    rows = (spark.read.schema(T.StructType([*schemas.STORE.fields, T.StructField("version", T.StringType())]))
+            .option("basePath", f"{path}/data").parquet(*[f"{path}/data/version={name}" for name in names]))
+    for name in names:
+        replaced = {day for day in state.versions[name] if state.current[day] != name}
+        if replaced:
+            rows = rows.where((F.col("version") != name) | ~on_days(replaced))
+    return rows.select(STORE_FIELDS)
+
+
+def read_pending(spark: SparkSession, path: str, state: StoreState) -> DataFrame:
+    """Rows of the writes that no version holds."""
+    return (spark.read.schema(schemas.STORE).option("basePath", f"{path}/writes")
+            .parquet(*[f"{path}/writes/{folder}" for folder in sorted(state.pending)]).select(STORE_FIELDS))
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The day-partitioned keyed table, with its write-order column."""
-    return spark.read.schema(schemas.STORE).parquet(path)
+    """The keyed table as of now, with its write-order column; empty if there is none.
+
+    Days without new writes are read as they are.  On the others, each key's last
+    write is found among the stored rows and the new ones.  Either way a filter on
+    ``day`` reaches the scan, and files that other jobs write meanwhile are not read.
+    """
+    state = store_state(spark, path)
+    stored = read_versions(spark, path, state)
+    if not state.pending:
+        return stored
+    changed = on_days(state.pending_days())
+    merged = latest_per_key(stored.where(changed).unionByName(read_pending(spark, path, state)),
+                            key=["day", "row_key"])
+    return stored.where(~changed).unionByName(merged.select(STORE_FIELDS))
 
 
 def stored_view(store: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming ingest into the keyed table, and views kept current with it.
 
 Each micro-batch of lines (``source``, ``line``, ``write_order``) is judged,
-its rejects are quarantined and its accepted readings are upserted into the
-day-partitioned table (``aqflow.sinks.store``).  Because the upsert keeps the
+its rejects are quarantined and its accepted readings are added to the keyed
+table (``aqflow.sinks.store``).  Because the table shows the
 greatest write order per key, the final table does not depend on how records
 fall into micro-batches, and a micro-batch replayed after a restart changes
 nothing.  There is no watermark: a late reading is keyed by its own time and
@@ -39,13 +39,18 @@ def _trigger(writer, trigger: dict | None):
 
 def start_ingest(lines: DataFrame, table: str, checkpoint: str, quarantine: str | None = None,
                  trigger: dict | None = None, preview: int = 0, by_station: bool = False,
-                 on_batch: BatchHook | None = None, name: str | None = None) -> StreamingQuery:
-    """Start the ingest query over a stream of lines.
+                 on_batch: BatchHook | None = None, name: str | None = None,
+                 merge: bool = False) -> StreamingQuery:
+    """Start the ingest query over a stream of lines; several may feed one table.
+
+    Each micro-batch is a write of its own: it costs what it received, however many
+    days it touches, and readers see it at once.  Run ``aqflow.sinks.store.compact``
+    from time to time, or pass ``merge`` to compact after every batch.
 
     ``trigger`` defaults to a micro-batch every five seconds; pass
     ``{"availableNow": True}`` to drain what is there and stop.  ``preview``
     prints that many raw lines of each batch.  ``on_batch`` runs after each
-    upsert with the days it touched.
+    batch with the days it touched.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +59,7 @@ def start_ingest(lines: DataFrame, table: str, checkpoint: str, quarantine: str
         spark = batch.sparkSession
         if preview:
             batch.select("line").show(preview, truncate=False)
-        days = ingest_lines(spark, batch, table, quarantine, batch_id, by_station)
+        days = ingest_lines(spark, batch, table, quarantine, batch_id, by_station, merge)
         if on_batch is not None:
             on_batch(spark, days, batch_id)
 
@@ -65,43 +70,6 @@ def start_ingest(lines: DataFrame, table: str, checkpoint: str, quarantine: str
     return _trigger(writer, trigger).start()
 
 
-def start_folder_ingest(lines: DataFrame, root: str, checkpoint: str,
-                        quarantine: str | None = None, trigger: dict | None = None,
-                        preview: int = 0, by_station: bool = False) -> StreamingQuery:
-    """Ingest that writes only what it received: each micro-batch has its own folder.
-
-    A day-partition upsert rewrites every day a batch touches, which at a
-    high rate means rewriting today's partition every few seconds.  Here a
-    batch writes only its own latest write per key, into the folder named by
-    its query and batch id (a replayed batch replaces its folder).  Readers merge the
-    folders with the base table by write order (``read_with_folders``), and
-    ``compact`` periodically folds them into one generation.  No stored file is
-    replaced, so a crash at any point loses nothing.
-    """
-    from aqflow.operators.ingest import latest_per_key
-    from aqflow.plans.build import STORE_FIELDS, keyed_lines, write_folder
-    from aqflow.sinks.quarantine import run_id, write_quarantine
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        if preview:
-            batch.select("line").show(preview, truncate=False)
-        judged = keyed_lines(batch, by_station).persist()
-        try:
-            if quarantine is not None:
-                write_quarantine(judged.where(F.col("reason").isNotNull()), quarantine,
-                                 batch_id)
-            good = judged.where(F.col("reason").isNull()).select(*STORE_FIELDS)
-            write_folder(latest_per_key(good), root, f"{run_id(batch.sparkSession)}-{batch_id:012d}")
-        finally:
-            judged.unpersist()
-
-    writer = (lines.writeStream.foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
-
-
 # --- views refreshed per touched day ----------------------------------------
 
 def _day_views(store: DataFrame) -> dict[str, DataFrame]:

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from aqflow.functions.wire import wire_timestamp
 from aqflow.operators.reports import average_since
-from aqflow.plans.build import (compact, ingest_lines, keyed_lines, read_with_folders,
-                                write_batch_folders)
+from aqflow.plans.build import add_hourly_writes, ingest_lines, keyed_lines
 from aqflow.sinks.quarantine import read_quarantine
-from aqflow.sinks.store import ensure_table
+from aqflow.sinks.store import compact
 from aqflow.sources.api import csv_records
 from aqflow.sources.notifications import flatten_notifications
-from aqflow.sources.store import prefix_scan
+from aqflow.sources.store import prefix_scan, read_store
 from aqflow.streaming.ingest import read_view
 
 ARRIVAL = dt.datetime(2025, 3, 1, 12, 30)
@@ -30,16 +29,14 @@ def lines(spark, *texts):
 
 
 def test_late_write_into_a_compacted_hour_is_read(spark, workdir):
-    base, root = f"{workdir}/base", f"{workdir}/root"
-    ensure_table(spark, base)
     for number, city in enumerate(("Ansby", "Borum"), 1):
         keyed = keyed_lines(lines(spark, f"US\t{city}\t2025-03-01T10:00:00Z\t5")).withColumn(
             "arrival", F.lit(ARRIVAL))
-        write_batch_folders(keyed, root)
-        assert read_with_folders(spark, base, root).count() == number
-        assert compact(spark, base, root) == number
-        assert read_with_folders(spark, base, root).count() == number
-    assert compact(spark, base, root) == 2
+        add_hourly_writes(keyed, workdir)
+        assert read_store(spark, workdir).count() == number
+        assert compact(spark, workdir) == {dt.date(2025, 3, 1)}
+        assert read_store(spark, workdir).count() == number
+    assert compact(spark, workdir) == set()
 
 
 def test_two_runs_keep_both_quarantines(spark, workdir):

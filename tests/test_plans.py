@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
+
 from aqflow.operators import reports, series
 from aqflow.plans import jobs
 from aqflow.plans.build import migrate_store
+from aqflow.sinks.store import add_writes
 from aqflow.sources.store import prefix_scan, read_store, valued
 from aqflow.sources.tables import read_table
 
@@ -40,6 +43,17 @@ def test_day_series_reads_one_day(spark, store, capsys):
     assert "PartitionFilters" in plan and "(day#" in plan and "= 2025-04-29" in plan
 
 
+def test_day_filter_reaches_the_scan_while_writes_are_pending(spark, data_root, workdir, capsys):
+    text = read_table(spark, f"{data_root}/sf0.001", "keyed_store")
+    migrate_store(spark, text, workdir)
+    late = read_store(spark, workdir).where("day >= '2025-04-28'").withColumn("value", F.lit(1.0))
+    add_writes(late, workdir)
+    plan = _plan(read_store(spark, workdir).where("day = '2025-04-29'"), capsys)
+    scans = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert len(scans) == 2 and all("= 2025-04-29" in line for line in scans)
+    assert "EqualTo(day,2025-04-29)" in plan
+
+
 def test_top_k_is_not_a_full_sort(spark, data_root, capsys):
     plan = _plan(jobs.top_polluted_job(spark, f"{data_root}/sf0.001"), capsys)
     assert "TakeOrderedAndProject" in plan

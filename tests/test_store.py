@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from aqflow.functions.keys import write_order
 from aqflow.operators.ingest import with_row_key
-from aqflow.plans.build import (apply_daily_batches, compact, migrate_store, read_with_folders,
-                                write_batch_folders)
-from aqflow.sinks.store import ensure_table, upsert
-from aqflow.sources.store import read_store
+from aqflow.plans.build import add_hourly_writes, apply_daily_batches, migrate_store
+from aqflow.sinks import store
+from aqflow.sinks.store import add_writes, compact, unused_folders, upsert
+from aqflow.sources.store import read_store, store_state
 from aqflow.sources.tables import read_table
 
 D = dt.datetime
@@ -42,20 +44,12 @@ def _table(spark, path):
             for r in read_store(spark, path).collect()}
 
 
-def _files_by_day(path):
-    out = {}
-    for day in sorted(os.listdir(path)):
-        if day.startswith("day="):
-            out[day] = sorted(f for f in os.listdir(f"{path}/{day}") if f.endswith(".parquet"))
-    return out
-
-
 def test_upsert_last_write_wins_and_days_untouched(spark, workdir):
     path = f"{workdir}/store"
     upsert(spark, _batch(spark, BATCH_1), path)
-    before = _files_by_day(path)
+    before = store_state(spark, path).current
     upsert(spark, _batch(spark, BATCH_2), path)
-    after = _files_by_day(path)
+    after = store_state(spark, path).current
     assert _table(spark, path) == {
         "US|Detroit|20200115-100000-000": ("Detroit", "B", 20.0),
         "US|LosAngeles|20200114-090000-000": ("LosAngeles", "C", 35.0),
@@ -63,9 +57,8 @@ def test_upsert_last_write_wins_and_days_untouched(spark, workdir):
         "US|Detroit|20190601-000000-000": ("Detroit", "A", 5.0),
     }
     # Batch 2 touched 2020-01-14 and 2019-06-01 only.
-    assert after["day=2020-01-12"] == before["day=2020-01-12"]
-    assert after["day=2020-01-15"] == before["day=2020-01-15"]
-    assert after["day=2020-01-14"] != before["day=2020-01-14"]
+    assert {day for day in after if after[day] != before.get(day)} == {
+        dt.date(2020, 1, 14), dt.date(2019, 6, 1)}
     # Replaying batch 2, or batch 1 after it, changes nothing.
     upsert(spark, _batch(spark, BATCH_2), path)
     upsert(spark, _batch(spark, BATCH_1), path)
@@ -75,13 +68,12 @@ def test_upsert_last_write_wins_and_days_untouched(spark, workdir):
 
 def test_upsert_creates_table_and_ignores_empty_batch(spark, workdir):
     path = f"{workdir}/fresh"
-    ensure_table(spark, path)
     assert read_store(spark, path).count() == 0
     assert upsert(spark, _batch(spark, BATCH_1).limit(0), path) == []
     assert read_store(spark, path).count() == 0
 
 
-def test_migration_rerun_replaces(spark, data_root, workdir):
+def test_migration_rerun_changes_nothing(spark, data_root, workdir):
     folder = f"{data_root}/sf0.001"
     text = read_table(spark, folder, "keyed_store")
     path = f"{workdir}/migrated"
@@ -147,25 +139,77 @@ def test_daily_batches_match_sequential_replay(spark, workdir):
     assert final["US|Detroit|20200115-100000-000"][2] == 6.0
 
 
+def _rows(spark, path):
+    return sorted((tuple(r) for r in read_store(spark, path).collect()), key=repr)
+
+
 def test_compaction_equals_single_upsert(spark, workdir):
-    base = f"{workdir}/base"
-    upsert(spark, _batch(spark, BATCH_1), base)
+    path, direct = f"{workdir}/hourly", f"{workdir}/direct"
     keyed = _topic_rows(spark)
-    root = f"{workdir}/folders"
-    write_batch_folders(keyed, root)
-    before = sorted(tuple(r) for r in read_with_folders(spark, base, root).collect())
-    compact(spark, base, root)
-    after = sorted(tuple(r) for r in read_with_folders(spark, base, root).collect())
-    direct = f"{workdir}/direct"
+    upsert(spark, _batch(spark, BATCH_1), path)
+    add_hourly_writes(keyed, path)
+    before = _rows(spark, path)
+    compact(spark, path)
     upsert(spark, _batch(spark, BATCH_1), direct)
     upsert(spark, keyed.drop("partition", "offset", "arrival"), direct)
-    expected = sorted(tuple(r) for r in read_store(spark, direct).collect())
-    assert before == after == expected
-    # Folders written after a compaction stay visible and win.
-    later = keyed.where(F.col("value") == 7.0).withColumn("value", F.lit(8.0)).withColumn(
-        "arrival", F.lit("2020-02-04 00:00:00").cast("timestamp"))
-    write_batch_folders(later.withColumn("write_order", F.struct(
-        F.col("arrival"), F.lit(0), F.lit(9).cast("bigint"), F.lit(""),
-        F.lit(9).cast("bigint"))), root)
-    latest = {r["row_key"]: r["value"] for r in read_with_folders(spark, base, root).collect()}
-    assert latest["US|Detroit|20200131-230000-000"] == 8.0
+    assert before == _rows(spark, path) == _rows(spark, direct)
+    assert compact(spark, path) == set()
+
+
+def test_two_compactions_at_once_keep_every_write(spark, workdir, monkeypatch):
+    path = f"{workdir}/table"
+    add_writes(_batch(spark, BATCH_1), path)
+    early = store_state(spark, path)
+    add_writes(_batch(spark, BATCH_2), path)
+    expected = _rows(spark, path)
+    compact(spark, path)
+    # The other one started before the second write and ends last.
+    monkeypatch.setattr(store, "store_state", lambda *_: early)
+    compact(spark, path)
+    monkeypatch.undo()
+    assert _rows(spark, path) == expected
+    assert not store_state(spark, path).pending
+
+
+@pytest.mark.parametrize("step", [add_writes, lambda rows, path: compact(rows.sparkSession, path)])
+def test_a_job_that_dies_before_its_log_entry_changes_nothing(spark, workdir, monkeypatch, step):
+    path = f"{workdir}/table"
+    add_writes(_batch(spark, BATCH_1), path)
+    before = _rows(spark, path)
+
+    def die(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(store, "_log", die)
+    with pytest.raises(InterruptedError):
+        step(_batch(spark, BATCH_2), path)
+    monkeypatch.undo()
+    assert _rows(spark, path) == before
+    upsert(spark, _batch(spark, BATCH_2), path)
+    assert len(_rows(spark, path)) == 4
+
+
+def test_unused_folders_can_be_deleted(spark, workdir):
+    path = f"{workdir}/table"
+    for batch in (BATCH_1, BATCH_2):
+        upsert(spark, _batch(spark, batch), path)
+    add_writes(_batch(spark, [(7, "Detroit", "A", D(2020, 1, 15, 11), 1.0)]), path)
+    expected = _rows(spark, path)
+    unused = [r["folder"] for r in unused_folders(spark, path).collect()]
+    assert len(unused) == 3 and all(os.path.isdir(folder) for folder in unused)
+    for folder in unused:
+        shutil.rmtree(folder)
+    assert _rows(spark, path) == expected
+    compact(spark, path)
+    assert _rows(spark, path) == expected
+
+
+def test_rows_without_a_day_are_kept(spark, workdir):
+    path = f"{workdir}/table"
+    undated = _batch(spark, BATCH_1).withColumn("day", F.lit(None).cast("date"))
+    store.write_table(spark, undated.where("location = 'C'"), path)
+    assert len(_rows(spark, path)) == 1
+    add_writes(undated, path)
+    assert len(_rows(spark, path)) == 3
+    upsert(spark, _batch(spark, BATCH_1), path)
+    assert len(_rows(spark, path)) == 6

@@ -11,6 +11,7 @@ from aqflow import schemas
 from aqflow.operators.lines import broker_lines
 from aqflow.plans.build import ingest_lines
 from aqflow.sinks.quarantine import read_quarantine
+from aqflow.sinks.store import compact
 from aqflow.sources.store import read_store
 from aqflow.streaming import ingest as live
 from aqflow.streaming.sources import file_stream
@@ -135,34 +136,26 @@ def test_file_stream_reads_nested_files(spark, workdir):
     assert modified is not None
 
 
-def test_folder_ingest_equals_day_upsert(spark, workdir):
-    from aqflow.plans.build import compact, read_with_folders
-    from aqflow.sinks.store import ensure_table
-    topic, root = f"{workdir}/topic", f"{workdir}/folders"
-    base = f"{workdir}/base"
-    ensure_table(spark, base)
+def test_compaction_between_batches_changes_nothing(spark, workdir):
+    topic, table = f"{workdir}/topic", f"{workdir}/table"
     _write_topic_file(spark, topic, "one", FIRST)
 
     def run():
-        query = live.start_folder_ingest(broker_lines(_topic_stream(spark, topic)), root,
-                                         f"{workdir}/checkpoint", trigger=DRAIN)
+        query = live.start_ingest(broker_lines(_topic_stream(spark, topic)), table,
+                                  f"{workdir}/checkpoint", trigger=DRAIN)
         query.awaitTermination()
         assert query.exception() is None
 
-    def view():
-        return sorted((r["row_key"], r["city"], r["location"], r["value"])
-                      for r in read_with_folders(spark, base, root).collect())
-
     run()
-    compact(spark, base, root)
+    compact(spark, table)
     _write_topic_file(spark, topic, "two", SECOND)
     run()
     batch_table = f"{workdir}/batch"
     ingest_lines(spark, broker_lines(spark.createDataFrame(_records(FIRST + SECOND),
                                                            schemas.KAFKA)), batch_table)
-    assert view() == _table(spark, batch_table)
-    compact(spark, base, root)
-    assert view() == _table(spark, batch_table)
+    assert _table(spark, table) == _table(spark, batch_table)
+    compact(spark, table)
+    assert _table(spark, table) == _table(spark, batch_table)
 
 
 def _notification_rows(ids, country="US"):
