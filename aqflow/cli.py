@@ -6,7 +6,7 @@
     python -m aqflow compact  --table T
     python -m aqflow unused   --table T
     python -m aqflow report   --table T --keys keys.txt
-    python -m aqflow backfill --pages P --servers host:9092 US pm25 2020-01-01T00:00:00 2020-02-01T00:00:00
+    python -m aqflow backfill --url https://host/measurements --servers host:9092 US pm25 2020-01-01T00:00:00 2020-02-01T00:00:00
     python -m aqflow dashboard --table T --day 2020-01-15 --output O --checkpoint C
     python -m aqflow migrate  --text-store S --table T
     python -m aqflow export-keys --table T --output O
@@ -61,7 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output")
 
     backfill = sub.add_parser("backfill", help="publish fetched API pages to the topic")
-    backfill.add_argument("--pages", required=True, help="Parquet table of fetched pages")
+    pages = backfill.add_mutually_exclusive_group(required=True)
+    pages.add_argument("--url", help="address of the measurements API")
+    pages.add_argument("--pages", help="Parquet table of pages fetched before")
     backfill.add_argument("--servers", required=True)
     backfill.add_argument("--topic", default="AQ")
     for name in ("country", "parameter", "date_from", "date_to"):
@@ -129,8 +131,10 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
     elif args.mode == "backfill":
         from aqflow.sinks.kafka import encode_messages, kafka_publish
         from aqflow.sources.api import api_backfill
-        wire = api_backfill(spark.read.parquet(args.pages), args.country or "",
-                            args.parameter or "", args.date_from or "", args.date_to or "")
+        from aqflow.sources.measurements_api import fetch_pages
+        filters = [args.country or "", args.parameter or "", args.date_from or "", args.date_to or ""]
+        pages = fetch_pages(spark, args.url, *filters) if args.url else spark.read.parquet(args.pages)
+        wire = api_backfill(pages, *filters)
         kafka_publish(encode_messages(wire, args.topic), args.servers)
 
     elif args.mode == "dashboard":

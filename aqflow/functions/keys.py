@@ -38,6 +38,8 @@ SOURCE_BROKER = 0
 SOURCE_FILE = 1
 SOURCE_NOTIFICATION = 2
 SOURCE_PAGE = 3
+SOURCE_RANKS = {"broker": SOURCE_BROKER, "file": SOURCE_FILE, "notification": SOURCE_NOTIFICATION,
+                "page": SOURCE_PAGE}
 
 _OLDEST = "1900-01-01 00:00:00"
 

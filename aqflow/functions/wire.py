@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 ISO_TIMESTAMP = (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?:(:\d{2})(?:\.\d+)?)?"
                  r"(?:Z|[+-]\d{2}:\d{2})(?:\[[^\]]+\])?\z")
 
+# The same with the letters T and Z in either case.
+ISO_TIMESTAMP_ANY_CASE = ISO_TIMESTAMP.replace("T", "[Tt]").replace("Z", "[Zz]")
+
 # A finite decimal number with optional sign, fraction and exponent, and
 # optional white space around it.  Group 1 is the number itself.
 DECIMAL = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
@@ -33,19 +36,19 @@ def field(fields: Column, index: int) -> Column:
     return F.get(fields, index)
 
 
-def wire_timestamp(text: Column) -> Column:
+def wire_timestamp(text: Column, any_case: bool = False) -> Column:
     """date_utc text to a zone-less timestamp cut to whole seconds.
 
     The offset or zone is dropped without conversion, so 10:00-05:00 gives
-    10:00.  Null when the text breaks the pattern or names no real date/time.
+    10:00.  Null when the text breaks the pattern or names no real date/time.  ``any_case`` also accepts a lower-case t or z.
     """
     # Once the pattern matches, the first 16 characters are the date-time up
     # to minutes and a colon at position 17 starts the seconds.
     minutes = F.substring(text, 1, 16)
     seconds = F.when(F.substring(text, 17, 1) == ":", F.substring(text, 17, 3)).otherwise(
         F.lit(":00"))
-    local = F.concat(minutes, seconds)
-    return F.when(text.rlike(ISO_TIMESTAMP), local.try_cast("timestamp_ntz"))
+    local = F.concat(F.upper(minutes) if any_case else minutes, seconds)
+    return F.when(text.rlike(ISO_TIMESTAMP_ANY_CASE if any_case else ISO_TIMESTAMP), local.try_cast("timestamp_ntz"))
 
 
 def finite_number(text: Column) -> Column:

@@ -18,12 +18,13 @@ REASON_BAD_TIMESTAMP = "bad_timestamp"
 REASON_BAD_VALUE = "bad_value"
 
 
-def judge_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+def judge_lines(lines: DataFrame, line: str = "line", any_case: bool = False) -> DataFrame:
     """Parse every line and add ``reason``: null when the line is accepted.
 
     Adds the seven reading fields.  A line needs four fields after trailing
     empty ones are dropped, a date_utc that passes the timestamp rule and a
-    finite numeric value; the reasons are tested in that order.
+    finite numeric value; the reasons are tested in that order.  ``any_case`` is
+    that of the timestamp rule.
     """
     fields = F.col("_fields")
     reason = (F.when(F.size(fields) < 4, F.lit(REASON_TOO_FEW_FIELDS))
@@ -37,7 +38,7 @@ def judge_lines(lines: DataFrame, line: str = "line") -> DataFrame:
               .withColumn("latitude", finite_number(field(fields, 5)))
               .withColumn("longitude", finite_number(field(fields, 6)))
               .withColumn("value", finite_number(field(fields, 3)))
-              .withColumn("timestamp", wire_timestamp(field(fields, 2)))
+              .withColumn("timestamp", wire_timestamp(field(fields, 2), any_case))
               .withColumn("reason", reason)
               .drop("_fields"))
     # Emit each judged row through a one-element generator.  A later filter on

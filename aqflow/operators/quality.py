@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqflow.functions.keys import key_part
+from aqflow.operators.ingest import judge_lines, latest_per_key, with_row_key
+from aqflow.schemas import READING_FIELDS
 
 
 def key_collision_report(keyed: DataFrame) -> DataFrame:
@@ -97,3 +99,30 @@ def backfill_refetch_plan(responses: DataFrame) -> DataFrame:
             .select(*slice_cols, "attempts",
                     F.col("_last.status").alias("last_status"),
                     F.col("_last.fetched_at").alias("last_fetched")))
+
+
+def differing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows that a table lacks or holds with another content.
+
+    Both are unique on ``row_key``.  Adds ``status`` (``missing`` or ``different``) and
+    ``stored_value``.  The seven reading fields are compared, a null being equal to
+    null only.
+    """
+    held = stored.select("row_key", F.struct(*READING_FIELDS).alias("held"))
+    same = F.lit(True)
+    for name in READING_FIELDS:
+        same = same & F.col(name).eqNullSafe(F.col(f"held.{name}"))
+    return (rows.join(held, "row_key", "left")
+            .withColumn("status", F.when(F.col("held").isNull(), "missing").when(~same, "different"))
+            .where(F.col("status").isNotNull())
+            .withColumn("stored_value", F.col("held.value")).drop("held"))
+
+
+def reconcile_feeds(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Delivered readings that the keyed table lacks or holds with another content.
+
+    ``lines`` are those of all feeds; the latest write of each key counts.
+    """
+    delivered = latest_per_key(with_row_key(judge_lines(lines)).where("reason is null"))
+    return differing_rows(delivered, stored).select(
+        "row_key", "status", "source", F.col("write_order.arrival").alias("arrival"), "value", "stored_value")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqflow.functions.bands import aqi_band
 from aqflow.operators.ingest import latest_by
 
 
+STATION = ["country", "city", "location"]
+
+
 def _floored_max() -> F.Column:
     # The dashboard starts its maximum at zero, so empty or all-negative days
     # show 0.0.
@@ -52,19 +55,30 @@ def trailing_history(readings: DataFrame, as_of: str, days: int = 10) -> DataFra
             .orderBy(F.desc("day")))
 
 
-def city_trailing_history(readings: DataFrame, as_of: str, days: int = 10) -> DataFrame:
-    """For every place with any reading: ``days`` zero-filled daily maxima."""
+def place_history(readings: DataFrame, place: list[str], as_of: str, days: int = 10) -> DataFrame:
+    """For every place with any reading: ``days`` zero-filled daily maxima.
+
+    ``place`` has the columns that tell places apart: a city's or a station's.
+    """
     start, end = _window_days(as_of, days)
-    places = readings.select("country", "city").distinct()
-    calendar = places.select(
-        "country", "city",
-        F.explode(F.sequence(end, start, F.expr("INTERVAL -1 DAY"))).alias("day"))
-    maxima = city_daily_max(readings.where(F.col("day").between(start, end)))
-    return (calendar.join(maxima, ["country", "city", "day"], "left")
-            .select("country", "city", "day",
+    calendar = readings.select(*place).distinct().select(
+        *place, F.explode(F.sequence(end, start, F.expr("INTERVAL -1 DAY"))).alias("day"))
+    maxima = readings.where(F.col("day").between(start, end)).groupBy(*place, "day").agg(_floored_max())
+    return (calendar.join(maxima, [*place, "day"], "left")
+            .select(*place, "day",
                     F.coalesce("max_value", F.lit(0.0)).alias("max_value")))
 
 
+def city_trailing_history(readings: DataFrame, as_of: str, days: int = 10) -> DataFrame:
+    """Zero-filled daily maxima of every city."""
+    return place_history(readings, ["country", "city"], as_of, days)
+
+
+def station_trailing_history(readings: DataFrame, as_of: str, days: int = 10) -> DataFrame:
+    """Zero-filled daily maxima of every station."""
+    return place_history(readings, STATION, as_of, days)
+
+
 def day_series(readings: DataFrame, day: str, country: str | None = None,
                city: str | None = None, with_location: bool = False) -> DataFrame:
     """One calendar day's readings as a time series, optionally for one place."""
@@ -137,3 +151,25 @@ def country_coverage(readings: DataFrame) -> DataFrame:
                             F.lit(0)).alias("stations"),
                  F.count("city").alias("cities"),
                  F.sum("readings").alias("readings")))
+
+
+def hourly_band_transitions(readings: DataFrame) -> DataFrame:
+    """Hours in which a station's health band changes from the reading before.
+
+    Readings follow each other by timestamp, then row_key; those without a band
+    don't count.  Each hour is reduced to its first and last band first, so a busy
+    station is spread over many tasks, and only one row an hour is put in order
+    to carry the last band on to the next hour with readings.
+    """
+    hour = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
+    banded = with_aqi_band(readings).where("band is not null").select(
+        *STATION, hour.alias("hour"), F.struct("timestamp", "row_key").alias("at"), "band")
+    inside = Window.partitionBy(*STATION, "hour").orderBy("at")
+    hours = banded.withColumn("before", F.lag("band").over(inside)).groupBy(*STATION, "hour").agg(
+        F.count_if(F.col("band") != F.col("before")).alias("inner"),
+        F.min_by("band", "at").alias("first_band"), F.max_by("band", "at").alias("to_band"))
+    earlier = F.lag("to_band").over(Window.partitionBy(*STATION).orderBy("hour"))
+    carried = hours.withColumn("from_band", F.coalesce(earlier, "first_band"))
+    return carried.withColumn("changes", F.col("inner") + (
+        F.col("from_band") != F.col("first_band")).cast("bigint")).where("changes > 0").select(
+        *STATION, "hour", "changes", "from_band", "to_band")

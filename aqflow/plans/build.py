@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aqflow.functions.keys import SOURCE_RANKS, page_order
 from aqflow.operators.ingest import judge_lines, latest_per_key, with_row_key
+from aqflow.operators.lines import csv_scan_fields
 from aqflow.schemas import STORE
-from aqflow.sinks.quarantine import write_quarantine
+from aqflow.sinks.kafka import encode_messages, kafka_publish
+from aqflow.sinks.quarantine import POSITION, mark_accepted, read_quarantine, write_quarantine
 from aqflow.sinks.store import add_writes, conform_store, upsert, write_table
+from aqflow.sources.api import csv_records
 from aqflow.sources.store import STORE_FIELDS, read_store, table_scan, with_stored_order
 
 
@@ -53,6 +57,64 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str,
         judged.unpersist()
 
 
+def publish_pages(responses: DataFrame, outbox: str, servers: str | None = None) -> DataFrame:
+    """Publish the records of API pages as topic messages; return them as lines.
+
+    The encoded messages are written to ``outbox`` first and sent from there if brokers
+    are given, so a repeated send carries the same messages.  The lines come from what
+    was written, with the order in which the pages were fetched.
+    """
+    wire = csv_scan_fields(csv_records(responses))
+    encode_messages(wire, keep=["fetched_at", "request_id", "row_no"]).write.parquet(outbox)
+    messages = responses.sparkSession.read.parquet(outbox)
+    if servers:
+        kafka_publish(messages, servers)
+    return messages.select(
+        F.lit("page").alias("source"), F.col("value").cast("string").alias("line"),
+        page_order(F.col("fetched_at"), F.col("request_id"), F.col("row_no")).alias("write_order"))
+
+
+def replay_quarantine(spark: SparkSession, quarantine: str, table: str, any_case: bool = False) -> list:
+    """Judge quarantined lines again under the present parser and upsert those now accepted.
+
+    They keep the place in the write order that they arrived at, so they replace
+    older writes of their keys and never newer ones.  Lines still rejected stay in
+    quarantine.  Accepted ones leave it after the upsert; if the job dies in
+    between, the next replay upserts them again, which changes nothing.  Returns
+    the days touched.
+    """
+    rank = F.create_map(*[F.lit(part) for pair in SOURCE_RANKS.items() for part in pair])
+    rejects = read_quarantine(spark, quarantine).select(*POSITION, "line").withColumn("write_order", F.struct(
+        "arrival", rank[F.col("source")].alias("source"), "n1", "s1", "n2"))
+    accepted = with_row_key(judge_lines(rejects, any_case=any_case).where("reason is null")).persist()
+    try:
+        days = upsert(spark, accepted, table)
+        if days:
+            mark_accepted(accepted, quarantine)
+        return days
+    finally:
+        accepted.unpersist()
+
+
+def fill_station_gaps(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Add readings for the hours in which the table holds nothing from their station.
+
+    A station is (country, city, location).  A reading is left out if its key is
+    stored, even for another station.  Returns the rows added; no stored row changes.
+    """
+    hour = F.date_trunc("hour", F.col("timestamp")).alias("hour")
+    station = ["country", "city", "location"]
+    stored = read_store(spark, table)
+    covered = stored.select(*station, hour).distinct()
+    new = (keyed_lines(lines).where("reason is null").withColumn("hour", hour)
+           .join(covered, [*station, "hour"], "left_anti")
+           .join(stored.select("row_key"), "row_key", "left_anti"))
+    # The frame above goes on reading the table as it was.
+    added = latest_per_key(new.select(*STORE_FIELDS)).select(STORE_FIELDS)
+    upsert(spark, added, table)
+    return added
+
+
 def apply_daily_batches(spark: SparkSession, keyed: DataFrame, table: str,
                         staging: str) -> DataFrame:
     """Upsert keyed readings as one batch per UTC arrival day, in day order.

@@ -19,14 +19,20 @@ from aqflow.operators import ingest, reports, series
 from aqflow.operators.approx import (
     approx_city_percentiles, approx_distinct_stations, approx_heavy_cities,
 )
-from aqflow.operators.backfill import api_reading_dedup, parameter_daily_summary
+from aqflow.operators.backfill import (
+    api_reading_dedup, parameter_daily_summary, pm25_daily_index, pm25_nowcast,
+)
 from aqflow.operators.forecast import next_day_peak_forecast
 from aqflow.operators.lines import broker_lines, file_lines, notification_lines, page_lines
 from aqflow.operators.quality import (
     backfill_refetch_plan, city_name_collisions, duplicate_delivery_report,
-    key_collision_report, late_arrival_profile, producer_retry_duplicates, reject_summary,
+    key_collision_report, late_arrival_profile, producer_retry_duplicates, reconcile_feeds,
+    reject_summary,
+)
+from aqflow.plans.build import (
+    add_hourly_writes, apply_daily_batches, fill_station_gaps, ingest_lines, migrate_store,
+    publish_pages,
 )
-from aqflow.plans.build import add_hourly_writes, apply_daily_batches, ingest_lines, migrate_store
 from aqflow.plans.reporting import dashboard_data, run_reports
 from aqflow.schemas import READING_FIELDS, STORED_COLUMNS
 from aqflow.session import scratch_dir, use_utc
@@ -185,6 +191,14 @@ def stale_stations_job(spark: SparkSession, folder: str) -> DataFrame:
     return series.stale_stations(stored_readings(spark, folder), "2025-04-30 00:00:00")
 
 
+def station_daily_max_job(spark: SparkSession, folder: str) -> DataFrame:
+    return series.station_trailing_history(stored_readings(spark, folder), AS_OF, HISTORY_DAYS)
+
+
+def hourly_band_transitions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return series.hourly_band_transitions(stored(spark, folder))
+
+
 def country_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     return series.country_coverage(stored_readings(spark, folder))
 
@@ -233,6 +247,13 @@ def reject_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return reject_summary(rejects)
 
 
+def feed_store_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the topic and the landing folder delivered and the stored table lacks."""
+    lines = (broker_lines(read_table(with_utc(spark), folder, "broker_records"))
+             .unionByName(file_lines(read_table(spark, folder, "landed_lines"))))
+    return reconcile_feeds(lines, stored(spark, folder))
+
+
 def late_arrival_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     readings = ingest.parse_readings(topic_lines(spark, folder), keep=["arrival"])
     return late_arrival_profile(readings)
@@ -281,6 +302,14 @@ def parameter_daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return parameter_daily_summary(api_reading_dedup_job(spark, folder))
 
 
+def pm25_daily_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    return pm25_daily_index(api_reading_dedup_job(spark, folder))
+
+
+def pm25_nowcast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return pm25_nowcast(api_reading_dedup_job(spark, folder))
+
+
 def kafka_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     """Messages for the topic, one per CSV record; sending needs a broker."""
     return encode_messages(csv_scan(_responses(spark, folder)), keep=["request_id", "row_no"])
@@ -372,12 +401,19 @@ def api_backfill_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return _final_table(spark, table)
 
 
+def station_gap_fill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill readings added for the hours that stations miss in the table."""
+    table = migrated_table(spark, folder, "filled-store")
+    return fill_station_gaps(spark, page_lines(_responses(spark, folder)), table).select(*STORED_COLUMNS)
+
+
 def end_to_end_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed into one table under one last-write-wins order.
 
     Push-feed lines are landed as files first, as the live feed does; the
     landed copy is what the file watcher would pick up later, while this
-    build ingests the records with their delivery order directly.
+    build ingests the records with their delivery order directly.  Backfill
+    records are published as topic messages and ingested from these.
     """
     table = migrated_table(spark, folder, "full-store")
     land_lines(wire_lines(filter_countries_us_job(spark, folder)),
@@ -385,7 +421,7 @@ def end_to_end_build_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = (broker_lines(read_table(spark, folder, "broker_records"))
              .unionByName(file_lines(read_table(spark, folder, "landed_lines")))
              .unionByName(notification_lines(_notifications(spark, folder)))
-             .unionByName(page_lines(_responses(spark, folder))))
+             .unionByName(publish_pages(_responses(spark, folder), scratch_dir(spark, "full-outbox"))))
     ingest_lines(spark, lines, table, quarantine=scratch_dir(spark, "full-quarantine"))
     return _final_table(spark, table)
 

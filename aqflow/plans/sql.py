@@ -412,6 +412,51 @@ SELECT batch_day, records, keys, inserted, keys - inserted AS replaced, days_tou
 FROM per"""
 
 
+# The whole topic under a parser that takes the letters of a date_utc in either case.
+QUARANTINE_REPLAY_SQL = KAFKA_STREAM_INGEST_SQL.replace(_iso("a[3]"), _iso("upper(a[3])"))
+
+_DIFFERS = " OR ".join(f'd.{c} IS DISTINCT FROM s.{c}' for c in _SEVEN.split(", "))
+
+FEED_STORE_RECONCILIATION_SQL = f"""WITH {STORED}, {_BROKER_LINES}, {_FILE_LINES},
+both_lines AS (SELECT * FROM broker_lines UNION ALL SELECT * FROM file_lines),
+{_judge_lines("both_lines").strip()}
+SELECT row_key, CASE WHEN s.row_key IS NULL THEN 'missing' ELSE 'different' END AS status,
+       d.source, d.arrival, d.value, s.value AS stored_value
+FROM ll d LEFT JOIN stored s USING (row_key) WHERE s.row_key IS NULL OR {_DIFFERS}"""
+
+STATION_DAILY_MAX_SQL = f"""WITH {STORED},
+cal AS (SELECT CAST(DATE '2025-04-30' - CAST(i AS INTEGER) AS DATE) AS day FROM range(1, 11) t(i)),
+places AS (SELECT DISTINCT country, city, location FROM readings),
+m AS (SELECT country, city, location, day, max(value) AS mx FROM readings GROUP BY ALL)
+SELECT p.country, p.city, p.location, cal.day, greatest(coalesce(m.mx, 0.0), 0.0) AS max_value
+FROM places p CROSS JOIN cal
+LEFT JOIN m ON m.country = p.country AND m.city = p.city AND m.location = p.location AND m.day = cal.day"""
+
+HOURLY_BAND_TRANSITIONS_SQL = f"""WITH {STORED},
+banded AS (SELECT *, {_BAND} AS band FROM stored),
+paired AS (
+  SELECT *, date_trunc('hour', "timestamp") AS hour,
+         lag(band) OVER (PARTITION BY country, city, location ORDER BY "timestamp", row_key) AS old
+  FROM banded WHERE band IS NOT NULL)
+SELECT country, city, location, hour, count(*) AS changes,
+       arg_min(old, ("timestamp", row_key)) AS from_band, arg_max(band, ("timestamp", row_key)) AS to_band
+FROM paired WHERE band <> old GROUP BY ALL"""
+
+TOPIC_RESUME_CHANGES_SQL = f"""WITH {STORED}, {_BROKER_LINES},
+consumed AS (SELECT "partition" AS p, max("offset") AS o FROM broker_records GROUP BY ALL),
+resumed AS (
+  SELECT * FROM broker_lines UNION ALL
+  SELECT "timestamp", 0, CAST("partition" AS BIGINT), '', "offset", decode(value), 'broker'
+  FROM broker_records_later LEFT JOIN consumed ON p = "partition" WHERE o IS NULL OR "offset" > o),
+{_judge_lines("resumed").strip()},
+first_run AS ({{first_run}}),
+later AS (SELECT {_STORED_COLS} FROM ll UNION ALL
+          SELECT * FROM stored WHERE row_key NOT IN (SELECT row_key FROM ll))
+SELECT row_key, CASE WHEN s.row_key IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       d.* EXCLUDE (row_key), s.value AS old_value
+FROM later d LEFT JOIN first_run s USING (row_key)
+WHERE s.row_key IS NULL OR {_DIFFERS}""".replace("{first_run}", KAFKA_STREAM_INGEST_SQL)
+
 
 def sql_restatements() -> dict[str, str]:
     """Statement per job name, for the tests."""
@@ -475,4 +520,9 @@ def sql_restatements() -> dict[str, str]:
         "dashboard_refresh": DASHBOARD_REFRESH_SQL,
         "sql_report_run": SQL_REPORT_RUN_SQL,
         "upsert_batch_stats": UPSERT_BATCH_STATS_SQL,
+        "quarantine_replay": QUARANTINE_REPLAY_SQL,
+        "feed_store_reconciliation": FEED_STORE_RECONCILIATION_SQL,
+        "station_daily_max": STATION_DAILY_MAX_SQL,
+        "hourly_band_transitions": HOURLY_BAND_TRANSITIONS_SQL,
+        "topic_resume_changes": TOPIC_RESUME_CHANGES_SQL,
     }

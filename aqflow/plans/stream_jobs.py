@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqflow.operators.lines import broker_lines, file_lines
+from aqflow.operators.quality import differing_rows
 from aqflow.operators.reports import top_polluted
+from aqflow.plans.build import replay_quarantine
 from aqflow.plans.jobs import SERIES_DAY, migrated_table, with_utc
 from aqflow.schemas import STORED_COLUMNS
 from aqflow.session import scratch_dir
@@ -51,9 +53,14 @@ def _ingest_into_store(spark: SparkSession, folder: str, lines: DataFrame, name:
                        preview: int = 0) -> DataFrame:
     """The migrated table after a stream has added its batches."""
     table, work = migrated_table(spark, folder, f"{name}-store"), scratch_dir(spark, name)
+    _drain_into(lines, table, work, preview)
+    return read_store(spark, table).select(*STORED_COLUMNS)
+
+
+def _drain_into(lines: DataFrame, table: str, work: str, preview: int = 0) -> None:
+    """Run the ingest until the feed is drained; its checkpoint and quarantine lie in ``work``."""
     _run(live.start_ingest(lines, table, f"{work}/checkpoint", f"{work}/quarantine",
                            trigger=DRAIN, preview=preview))
-    return read_store(spark, table).select(*STORED_COLUMNS)
 
 
 def kafka_stream_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +92,31 @@ def stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest_into_store(spark, folder, lines, "merged-ingest")
 
 
+def quarantine_replay_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the topic, then take in what a parser that ignores case accepts in addition."""
+    table, work = migrated_table(spark, folder, "replayed-store"), scratch_dir(spark, "replay")
+    _drain_into(broker_lines(_broker_stream(spark, folder)), table, work)
+    replay_quarantine(spark, f"{work}/quarantine", table, any_case=True)
+    return read_store(spark, table).select(*STORED_COLUMNS)
+
+
+def topic_resume_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows that change when the topic ingest goes on after a stop.
+
+    The second run continues from the checkpoint of the first.  Records that the topic
+    still holds from before are the same ones in the same order, so they change nothing.
+    """
+    table, work = migrated_table(spark, folder, "resumed-store"), scratch_dir(spark, "resumed")
+    _drain_into(broker_lines(_broker_stream(spark, folder)), table, work)
+    before = read_store(spark, table)
+    resumed = stream_table(spark, folder, "broker_records", later="broker_records_later")
+    _drain_into(broker_lines(resumed), table, work)
+    changed = differing_rows(read_store(spark, table), before)
+    change = F.when(F.col("status") == "missing", "inserted").otherwise("updated")
+    return changed.select("row_key", change.alias("change"), *[c for c in STORED_COLUMNS if c != "row_key"],
+                          F.col("stored_value").alias("old_value"))
+
+
 def streaming_reject_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     from aqflow.operators.ingest import judge_lines
     work = scratch_dir(spark, "reject-quarantine")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aqflow.sources.tables import read_or_empty
+
 QUARANTINE = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("arrival", T.TimestampType()),
@@ -20,6 +22,12 @@ QUARANTINE = T.StructType([
     T.StructField("batch", T.LongType()),
 ])
 
+# Where a line stands in its feed; a line delivered twice has one position.
+POSITION = ["source", "arrival", "n1", "s1", "n2"]
+# Positions of lines that were accepted later.  Readers of the quarantine's own
+# folders skip names that start with an underscore.
+ACCEPTED = "_accepted"
+
 
 def run_id(spark: SparkSession) -> str:
     """Names the run that writes: a streaming query's id, which its checkpoint keeps
@@ -49,4 +57,11 @@ def write_quarantine(rejects: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE).parquet(path)
+    """Rejected lines, without those that a later parser has accepted."""
+    accepted = read_or_empty(spark, T.StructType([QUARANTINE[c] for c in POSITION]), f"{path}/{ACCEPTED}")
+    return read_or_empty(spark, QUARANTINE, path).join(accepted, POSITION, "left_anti").select(QUARANTINE.names)
+
+
+def mark_accepted(lines: DataFrame, path: str) -> None:
+    """Take lines out of the quarantine by their position in the feeds."""
+    lines.select(POSITION).write.mode("append").parquet(f"{path}/{ACCEPTED}")

@@ -14,12 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from aqflow import schemas
 from aqflow.functions.keys import stored_order
 from aqflow.functions.wire import finite_number
 from aqflow.operators.ingest import latest_per_key
+from aqflow.sources.tables import read_or_empty
 
 STORED = schemas.STORED_COLUMNS
 STORE_FIELDS = [f.name for f in schemas.STORE.fields]
@@ -63,23 +63,13 @@ class StoreState(NamedTuple):
         return set().union(*self.pending.values())
 
 
-def read_if_there(spark: SparkSession, schema: str, path: str) -> list:
-    """Rows of a small table; none if nothing was written to it yet."""
-    try:
-        return spark.read.schema(schema).parquet(path).collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-
-
 def store_state(spark: SparkSession, path: str) -> StoreState:
     """Read the table's log: one small row for every write and version.
 
     Of two versions of a day, the one that had more writes to take in is current;
     every version holds all writes that an earlier one took in.
     """
-    log = read_if_there(spark, STORE_LOG, f"{path}/log")
+    log = read_or_empty(spark, STORE_LOG, f"{path}/log").collect()
     versions = sorted((e for e in log if e["version"]), key=lambda e: (e["taken_in"], e["version"]))
     current = {day: entry["version"] for entry in versions for day in entry["days"]}
     taken_in = {folder for entry in versions for folder in entry["writes"]}

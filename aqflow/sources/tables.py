@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from aqflow import schemas
 
@@ -33,11 +34,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def read_or_empty(spark: SparkSession, schema: T.StructType | str, path: str) -> DataFrame:
+    """A table that jobs append to; empty if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """One feed table as a streaming DataFrame with its fixed schema."""
+                 max_files_per_trigger: int | None = None, later: str = "") -> DataFrame:
+    """One feed table as a streaming DataFrame with its fixed schema.
+
+    ``later`` names a table of the same feed that arrived after it: a query that
+    has read the first one goes on with the other.
+    """
+    names = f"{{{name},{later}}}" if later else name
     reader = (spark.readStream.schema(FEED_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{names}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

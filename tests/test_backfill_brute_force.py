@@ -163,3 +163,32 @@ UNION ALL SELECT * FROM stored WHERE row_key NOT IN (SELECT row_key FROM ll)"""
     got = sorted(tuple(r) for r in jobs.end_to_end_build_job(spark, folder).collect())
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_gap_fill(spark, data_root, workdir):
+    """Added rows equal plain SQL; no stored row changes, and a second run adds nothing."""
+    from aqflow.operators.lines import page_lines
+    from aqflow.plans.build import fill_station_gaps, migrate_store
+    from aqflow.sources.store import read_store
+    from aqflow.sources.tables import read_table
+    folder = f"{data_root}/sf0.01"
+    lines = page_lines(read_table(spark, folder, "api_responses"))
+    migrate_store(spark, read_table(spark, folder, "keyed_store"), workdir)
+    before = {tuple(r) for r in read_store(spark, workdir).collect()}
+    added = {tuple(r) for r in fill_station_gaps(spark, lines, workdir).collect()}
+    assert {tuple(r) for r in read_store(spark, workdir).collect()} == before | added
+    assert len(added) > 0 and fill_station_gaps(spark, lines, workdir).count() == 0
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    rows = lines.select("line", "write_order.*").withColumnRenamed("source", "src").toPandas()
+    con.register("page_lines", rows)
+    con.execute(f"CREATE VIEW keyed_store AS SELECT * FROM '{folder}/keyed_store.parquet'")
+    statement = f"""WITH {STORED}, {_judge_lines('page_lines').strip()},
+held AS (SELECT country, city, location, date_trunc('hour', "timestamp") AS hour FROM stored),
+filling AS (
+  SELECT * FROM lk WHERE row_key NOT IN (SELECT row_key FROM stored) AND
+  (country, city, location, date_trunc('hour', "timestamp")) NOT IN (SELECT * FROM held WHERE hour IS NOT NULL))
+SELECT row_key, location, value FROM filling
+QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY arrival DESC, n1 DESC, n2 DESC) = 1"""
+    assert sorted((r[0], r[3], r[6]) for r in added) == sorted(con.execute(statement).fetchall())
