@@ -96,7 +96,7 @@ def _feed_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         feeds.append(broker_lines(kafka_stream(spark, args.servers, args.topic, args.max_offsets)))
     if args.mode != "topic":
         feeds.append(file_lines(file_stream(spark, args.landing)))
-    return feeds[0] if len(feeds) == 1 else feeds[0].unionByName(feeds[1])
+    return feeds[0] if len(feeds) == 1 else feeds[0].unionByName(feeds[1], allowMissingColumns=True)
 
 
 def run(argv: list[str], spark: SparkSession | None = None) -> None:

@@ -8,7 +8,7 @@ single last-write-wins order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqflow.functions.keys import broker_order, file_order, notification_order, page_order
@@ -27,9 +27,31 @@ def broker_lines(records: DataFrame) -> DataFrame:
 
 
 def file_lines(landed: DataFrame) -> DataFrame:
+    """Lines of landed files; those without a ``line_no`` keep their ``block`` for one."""
+    numbered = "line_no" in landed.columns
+    line_no = F.col("line_no") if numbered else F.lit(None)
     return landed.select(
         F.lit("file").alias("source"), "line",
-        file_order(F.col("modified"), F.col("path"), F.col("line_no")).alias("write_order"))
+        file_order(F.col("modified"), F.col("path"), line_no).alias("write_order"),
+        *([] if numbered else ["block"]))
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Complete the write order of raw file lines by their 1-based number in the file.
+
+    Lines are counted for each ``block``, the part of a file that one task read.  The
+    running total over a file's earlier blocks gives the number of its first line.
+    ``at`` must rise from line to line in a block, and ``lines`` be persisted, so that
+    both passes see the same blocks.  Lines of other feeds have no block and stay.
+    """
+    files = lines.where("block is not null").withColumn("path", F.col("write_order.s1"))
+    blocks = files.groupBy("path", "block").agg(F.min("at").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+                                             - F.col("first") + 1).alias("shift"))
+    numbered = files.join(starts, ["path", "block"]).withColumn(
+        "write_order", F.col("write_order").withField("n2", F.col("at") + F.col("shift")))
+    return lines.where("block is null").select(LINE_COLUMNS).unionByName(numbered.select(LINE_COLUMNS))
 
 
 def notification_lines(notifications: DataFrame, countries=tuple(ACTIVE_COUNTRIES)) -> DataFrame:

@@ -29,6 +29,7 @@ from aqflow.operators.quality import (
     key_collision_report, late_arrival_profile, producer_retry_duplicates, reconcile_feeds,
     reject_summary,
 )
+from aqflow.plans.archive import archive_objects
 from aqflow.plans.build import (
     add_hourly_writes, apply_daily_batches, fill_station_gaps, ingest_lines, migrate_store,
     publish_pages,
@@ -347,6 +348,12 @@ def land_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, target)
 
 
+def landing_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all landed objects in one ordered archive per day."""
+    objects = read_table(with_utc(spark), folder, "landed_objects")
+    return archive_objects(objects, scratch_dir(spark, "landing-archive"), scratch_dir(spark, "sorted-lines"))
+
+
 def push_feed_landing_job(spark: SparkSession, folder: str) -> DataFrame:
     """The push feed in batch: flatten, keep US, land lines by country and city."""
     target = scratch_dir(spark, "push-landing")

@@ -458,6 +458,13 @@ FROM later d LEFT JOIN first_run s USING (row_key)
 WHERE s.row_key IS NULL OR {_DIFFERS}""".replace("{first_run}", KAFKA_STREAM_INGEST_SQL)
 
 
+LIVE_SERIES_ROLLOVER_SQL = f"""WITH {JUDGED.strip()}
+SELECT row_key, day, "timestamp", latitude, longitude, value FROM keyed
+WHERE CAST(timezone('UTC', arrival) AS DATE) <= day
+  AND day <= (SELECT CAST(timezone('UTC', max("timestamp")) AS DATE) FROM broker_records)
+QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY arrival DESC, "partition" DESC, "offset" DESC) = 1"""
+
+
 def sql_restatements() -> dict[str, str]:
     """Statement per job name, for the tests."""
     return {
@@ -520,6 +527,7 @@ def sql_restatements() -> dict[str, str]:
         "dashboard_refresh": DASHBOARD_REFRESH_SQL,
         "sql_report_run": SQL_REPORT_RUN_SQL,
         "upsert_batch_stats": UPSERT_BATCH_STATS_SQL,
+        "live_series_rollover": LIVE_SERIES_ROLLOVER_SQL,
         "quarantine_replay": QUARANTINE_REPLAY_SQL,
         "feed_store_reconciliation": FEED_STORE_RECONCILIATION_SQL,
         "station_daily_max": STATION_DAILY_MAX_SQL,

@@ -21,7 +21,7 @@ from aqflow.plans.jobs import SERIES_DAY, migrated_table, with_utc
 from aqflow.schemas import STORED_COLUMNS
 from aqflow.session import scratch_dir
 from aqflow.sources.store import read_store
-from aqflow.sources.tables import stream_table
+from aqflow.sources.tables import read_table, stream_table
 from aqflow.streaming import ingest as live
 from aqflow.streaming.sources import topic_stream_lines
 
@@ -117,6 +117,16 @@ def topic_resume_changes_job(spark: SparkSession, folder: str) -> DataFrame:
                           F.col("stored_value").alias("old_value"))
 
 
+def live_series_rollover_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The closing series of every day that the topic has reached."""
+    work = scratch_dir(spark, "daily-series")
+    _run(live.start_daily_series(broker_lines(_broker_stream(spark, folder)), f"{work}/table",
+                                 f"{work}/checkpoint", trigger=DRAIN))
+    today = read_table(spark, folder, "broker_records").agg(F.to_date(F.max("timestamp"))).first()[0]
+    return read_store(spark, f"{work}/table").where(F.col("day") <= F.lit(today)).select(
+        "row_key", "day", "timestamp", "latitude", "longitude", "value")
+
+
 def streaming_reject_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     from aqflow.operators.ingest import judge_lines
     work = scratch_dir(spark, "reject-quarantine")

@@ -65,6 +65,12 @@ LANDED_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+LANDED_OBJECTS = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modified", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 NOTIFICATIONS = T.StructType([
     T.StructField("message_id", T.StringType()),
     T.StructField("received_at", T.TimestampType()),

@@ -15,7 +15,9 @@ from aqflow import schemas
 
 FEED_SCHEMAS: dict[str, T.StructType] = {
     "broker_records": schemas.KAFKA,
+    "broker_records_later": schemas.KAFKA,
     "landed_lines": schemas.LANDED_LINES,
+    "landed_objects": schemas.LANDED_OBJECTS,
     "notifications": schemas.NOTIFICATIONS,
     "api_responses": schemas.API_RESPONSES,
     "keyed_store": schemas.TEXT_STORE,

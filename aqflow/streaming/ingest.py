@@ -24,9 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from aqflow.functions.bands import aqi_band, highest_first
-from aqflow.plans.build import ingest_lines
+from aqflow.operators.ingest import latest_per_key
+from aqflow.operators.lines import with_line_numbers
+from aqflow.plans.build import ingest_lines, keyed_lines
 from aqflow.schemas import READING_FIELDS, STORE
-from aqflow.sources.store import read_store
+from aqflow.sinks.store import add_writes, upsert
+from aqflow.sources.store import STORE_FIELDS, read_store
 
 TRIGGER_EVERY = "5 seconds"
 
@@ -59,7 +62,13 @@ def start_ingest(lines: DataFrame, table: str, checkpoint: str, quarantine: str
         spark = batch.sparkSession
         if preview:
             batch.select("line").show(preview, truncate=False)
+        raw = None
+        if "block" in batch.columns:
+            raw = batch.withColumn("at", F.monotonically_increasing_id()).persist()
+            batch = with_line_numbers(raw)
         days = ingest_lines(spark, batch, table, quarantine, batch_id, by_station, merge)
+        if raw is not None:
+            raw.unpersist()
         if on_batch is not None:
             on_batch(spark, days, batch_id)
 
@@ -136,6 +145,25 @@ def read_view(spark: SparkSession, views: str, name: str) -> DataFrame:
 
 # --- the live series --------------------------------------------------------
 
+def start_daily_series(lines: DataFrame, table: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Keep the series of the running day current, and go on with the next at midnight.
+
+    A day's series closes when its date ends (UTC, by arrival), so a write counts if it
+    arrives by then.  That depends on the write alone.  The query needs no state for
+    it: closed days get no more writes, and their series stay in the table as they
+    were.  Each micro-batch adds the points that it changes (``read_store`` shows the
+    series, ``compact`` merges them).
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrived = F.to_date("write_order.arrival")
+        in_time = keyed_lines(batch).where(F.col("reason").isNull() & (arrived <= F.col("day")))
+        add_writes(latest_per_key(in_time.select(STORE_FIELDS)), table)
+
+    writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def start_live_series(lines: DataFrame, day: str, table: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep one day's series current: the latest write of each key on ``day``.
@@ -145,9 +173,6 @@ def start_live_series(lines: DataFrame, day: str, table: str, checkpoint: str,
     is upserted into a small table keyed like the main one, so corrections
     replace earlier points.  Start one query per day.
     """
-    from aqflow.plans.build import keyed_lines
-    from aqflow.sinks.store import upsert
-
     keyed = keyed_lines(lines).where(
         F.col("reason").isNull() & (F.col("day") == F.lit(day).cast("date")))
     fields = [*READING_FIELDS, "day"]

@@ -39,24 +39,17 @@ def file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
                 ) -> DataFrame:
     """Every line of every file under ``landing``, nested folders included.
 
-    Each new file is read whole and split into lines, which gives every line
-    its 1-based position; the file's path and modification time come from
-    the file metadata.  Files already present are taken on the first run, and
-    the checkpoint records which files were read.  Landed objects are small
-    (one reading or one batch of a feed), so a file fits in one row.
+    Returns path, modified, block and line.  ``block`` is where the part of the file
+    begins that one task reads, so large files are spread over many tasks;
+    ``aqflow.operators.lines.with_line_numbers`` turns it into line numbers in each
+    micro-batch.  Files already present are taken on the first run, and the checkpoint
+    records which files were read.
     """
-    reader = (spark.readStream.format("text")
-              .option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing).select(
+    return reader.load(landing).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
-        F.col("value"))
-    # A trailing line end closes the last line; an empty file has no lines.
-    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, "\r?\n"))
-    return (files.select("path", "modified", F.posexplode(lines).alias("pos", "line"))
-            .select("path", "modified", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"))

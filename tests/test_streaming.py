@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from aqflow import schemas
-from aqflow.operators.lines import broker_lines
+from aqflow.operators.lines import broker_lines, file_lines
 from aqflow.plans.build import ingest_lines
 from aqflow.sinks.quarantine import read_quarantine
 from aqflow.sinks.store import compact
@@ -112,28 +112,31 @@ def test_live_series_keeps_latest_point(spark, workdir):
                       "US|LosAngeles|20200131-110000-000": 35.0}
 
 
-def test_file_stream_reads_nested_files(spark, workdir):
+def test_files_split_over_tasks_keep_their_line_numbers(spark, workdir):
+    """Nested, blank and unended lines; one file is read in many blocks."""
     landing = f"{workdir}/landing"
-    nested = f"{landing}/country=US/city=Detroit"
-    os.makedirs(nested)
-    with open(f"{landing}/US-Detroit-20200131-100000", "w", encoding="utf-8") as f:
-        f.write("line one\n\nline one\n")
-    with open(f"{nested}/part-0.txt", "w", encoding="utf-8") as f:
-        f.write("Ünïcode  kept \nlast line without end")
-    with open(f"{landing}/empty", "w", encoding="utf-8") as f:
-        f.write("")
-    out, checkpoint = f"{workdir}/out", f"{workdir}/checkpoint"
-    query = live.start_file_sink(file_stream(spark, landing), out, checkpoint, trigger=DRAIN)
-    query.awaitTermination()
-    rows = sorted((os.path.basename(r["path"]), r["line_no"], r["line"])
-                  for r in spark.read.parquet(out).collect())
-    assert rows == [("US-Detroit-20200131-100000", 1, "line one"),
-                    ("US-Detroit-20200131-100000", 2, ""),
-                    ("US-Detroit-20200131-100000", 3, "line one"),
-                    ("part-0.txt", 1, "Ünïcode  kept "),
-                    ("part-0.txt", 2, "last line without end")]
-    modified = spark.read.parquet(out).select(F.min("modified")).first()[0]
-    assert modified is not None
+    os.makedirs(f"{landing}/country=US/city=Detroit")
+    long = [f"US\tLine {at}" + "x" * (at % 50) if at % 7 else "" for at in range(2000)]
+    files = {"US-Detroit-20200131": ["line one", "", "line one"], "long.txt": long, "empty": [],
+             "country=US/city=Detroit/part-0.txt": ["Ünïcode  kept ", "last line without end"]}
+    for name, lines in files.items():
+        with open(f"{landing}/{name}", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + ("\n" if lines and "part" not in name else ""))
+    topic = f"{workdir}/topic"
+    _write_topic_file(spark, topic, "one", FIRST)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        files_and_topic = broker_lines(_topic_stream(spark, topic)).unionByName(
+            file_lines(file_stream(spark, landing)), allowMissingColumns=True)
+        live.start_ingest(files_and_topic, f"{workdir}/table", f"{workdir}/checkpoint", f"{workdir}/quarantine",
+                          trigger=DRAIN).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rejects = read_quarantine(spark, f"{workdir}/quarantine").collect()
+    got = sorted((os.path.basename(r["s1"]), r["n2"], r["line"]) for r in rejects if r["source"] == "file")
+    assert got == sorted((os.path.basename(name), at + 1, line)
+                         for name, lines in files.items() for at, line in enumerate(lines))
+    assert len(_table(spark, f"{workdir}/table")) == 3
 
 
 def test_compaction_between_batches_changes_nothing(spark, workdir):
