@@ -4,7 +4,7 @@ Two ideas keep the work near linear.  *Skipping:* a set is indexed only under
 its rarest shingles, with the position of each; two entries of a list are paired
 only if enough shingles remain behind both positions, and long lists are first
 reduced by comparing blocks of entries with like positions.  *Derived answers:*
-in a list that stays long its smallest member becomes a pivot, and every other
+in a list that stays long one member becomes a pivot, and every other
 member is stored as its difference from the pivot.  Sets close to the pivot are
 linked through it, and two other members can only be linked if they share part of
 their differences, so the differences are indexed in turn.
@@ -13,7 +13,7 @@ their differences, so the differences are indexed in turn.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -61,8 +61,11 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return most_frequent(shingles(docs.where(unit_hash(F.col("doc_id")) < share), size))
 
 
-def build_sets(grams: DataFrame, common: np.ndarray) -> DataFrame:
-    """One set per document: doc_id, n, tokens in index order, and a digest of the set."""
+def build_sets(grams: DataFrame, common: np.ndarray, starts: tuple[int, int] | None = None) -> DataFrame:
+    """One set per document: doc_id, n, tokens in index order, and a hash of the set.
+
+    With ``starts`` (whole and part of the similarity) only the tokens that are indexed stay.
+    """
     order = np.argsort(common)
     by_value = common[order]
 
@@ -71,23 +74,24 @@ def build_sets(grams: DataFrame, common: np.ndarray) -> DataFrame:
             sets = []
             for grams in batch["grams"]:
                 tokens = np.unique(np.asarray(grams, np.int64))
-                digest = hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()
+                content = int.from_bytes(hashlib.blake2b(tokens.tobytes(), digest_size=8).digest(), signed=True)
                 if len(by_value) and len(tokens):
                     at = np.minimum(np.searchsorted(by_value, tokens), len(by_value) - 1)
                     rank = np.where(by_value[at] == tokens, order[at] + 1, 0)
                     tokens = tokens[np.argsort(rank, kind="stable")]
-                sets.append((len(tokens), tokens, digest))
-            yield pd.DataFrame(sets, columns=["n", "tokens", "digest"]).assign(
-                doc_id=batch["doc_id"])[["doc_id", "n", "tokens", "digest"]]
+                kept = len(tokens) + 1 + -len(tokens) * starts[0] // starts[1] if starts else len(tokens)
+                sets.append((len(tokens), tokens[:kept], content))
+            yield pd.DataFrame(sets, columns=["n", "tokens", "content"]).assign(
+                doc_id=batch["doc_id"])[["doc_id", "n", "tokens", "content"]]
 
-    return grams.mapInPandas(build, "doc_id bigint, n int, tokens array<bigint>, digest binary")
+    return grams.mapInPandas(build, "doc_id bigint, n int, tokens array<bigint>, content bigint")
 
 
 def only(sets: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row for each of the given ids (a column doc_id) that has a set."""
+    """The rows with one of the given ids (a column doc_id)."""
     if ids.count() <= SENT_IDS:
         ids = F.broadcast(ids)
-    return sets.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return sets.join(ids, "doc_id", "left_semi")
 
 
 def first_index(sets: DataFrame, ids: DataFrame, whole: int, part: int) -> DataFrame:
@@ -165,11 +169,14 @@ def differences(pairs: DataFrame, whole: int, part: int) -> DataFrame:
 
 
 def find_links(sets: DataFrame, ids: DataFrame, whole: int, part: int,
-               direct: int | None = None) -> DataFrame:
+               direct: int | None = None, whole_sets: Callable[[DataFrame], DataFrame] | None = None
+               ) -> DataFrame:
     """Edges (a, b) with the components of all links between the sets of the given ids.
 
-    ``direct`` replaces ``DIRECT``; the edges link the same sets with any value.
+    ``direct`` replaces ``DIRECT``; the edges link the same sets with any value.  If
+    ``sets`` hold only the indexed tokens, ``whole_sets`` gives the sets of some ids.
     """
+    whole_sets = whole_sets or (lambda ids: only(sets.select("doc_id", "n", "tokens"), ids))
     direct = direct or DIRECT
     index, edges, slim = first_index(sets, ids, whole, part), None, None
     while True:
@@ -177,7 +184,7 @@ def find_links(sets: DataFrame, ids: DataFrame, whole: int, part: int,
         entries = written(index.join(lists, ["owner", "token"]), "index-lists")
         if slim is None:  # most sets share no entry and are done
             candidates = entries.select(F.col("id").alias("doc_id")).distinct()
-            slim = written(only(sets.select("doc_id", "n", "tokens"), candidates), "candidate-sets")
+            slim = written(whole_sets(candidates), "candidate-sets")
         short = entries.where(F.col("length") <= direct)
         long = written(skip_blocks(entries.where(F.col("length") > direct).drop("length"),
                                    whole, part), "long-lists")
@@ -190,7 +197,11 @@ def find_links(sets: DataFrame, ids: DataFrame, whole: int, part: int,
             both * (part + whole) >= (F.col("x.n") + F.col("y.n")) * whole).select("a", "b")
         edges = linked if edges is None else edges.unionByName(linked)
 
-        pivots = long.groupBy("owner", "token").agg(F.min("id").alias("pivot"))
+        # The set in most lists is close to most others: edits put rare shingles in front
+        # of the shared ones, so an edited copy is in fewer lists than its original.
+        lists = long.groupBy("owner", "id").agg(F.count("*").alias("lists"))
+        pivots = long.join(lists, ["owner", "id"]).groupBy("owner", "token").agg(
+            F.max_by("id", F.struct("lists", -F.col("id"))).alias("pivot"))
         members = long.join(pivots, ["owner", "token"]).where("id != pivot").select(
             "id", "pivot").distinct()
         if not members.limit(1).count():
@@ -215,18 +226,31 @@ def join_documents(docs: DataFrame, size: int = WORDS, whole: int = WHOLE, part:
     ``whole`` times the shingles of both; component_id is the smallest doc_id
     reachable over links.  The result is exact.  A text under ``size`` words is
     one shingle; null texts and texts without words have none and link with
-    nothing.  Rows that repeat a doc_id are repeated with one component.
+    nothing.  Repeated rows have the same component.  Rows without an id link with
+    nothing but equal texts.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                         F.col(text_column).alias("text"))
-    sets = written(build_sets(shingles(texts, size), common_shingles(texts, size)), "shingle-sets")
+    common = common_shingles(texts, size)
+    sets = written(build_sets(shingles(texts, size), common, (whole, part)), "indexed-shingles")
+
+    # Documents with the same set are one node.
+    nodes = written(sets.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("first")).withColumn(
+        "node", F.monotonically_increasing_id()), "different-sets")
+    firsts = sets.join(nodes, "content").where("doc_id = first").select(F.col("node").alias("doc_id"), "n", "tokens")
+
+    def whole_sets(ids: DataFrame) -> DataFrame:
+        """Most sets share nothing with others, so the few that do are made again from their texts."""
+        wanted = nodes.join(ids.select(F.col("doc_id").alias("node")), "node", "left_semi")
+        made = build_sets(shingles(only(texts, wanted.select(F.col("first").alias("doc_id"))), size), common)
+        return made.join(wanted, "content").select(F.col("node").alias("doc_id"), "n", "tokens")
 
-    filled = sets.where("n > 0")
-    first = written(filled.groupBy("digest").agg(F.min("doc_id").alias("first")), "different-sets")
     roots = connected_components(find_links(
-        filled, first.select(F.col("first").alias("doc_id")), whole, part))
-    return sets.join(first, "digest", "left").join(
-        roots, F.col("first") == F.col("id"), "left").select(
+        firsts, nodes.select(F.col("node").alias("doc_id")), whole, part, whole_sets=whole_sets))
+    placed = nodes.join(roots, F.col("node") == F.col("id"), "left").select(
+        "content", "first", F.coalesce("root", "node").alias("root"))
+    smallest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
+    return sets.join(placed.join(smallest, "root").select("content", "component_id"), "content", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.coalesce("root", "first")).otherwise(
+        F.when(F.col("n") > 0, F.coalesce("component_id", "doc_id")).otherwise(
             F.col("doc_id")).alias("component_id"))

@@ -23,15 +23,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rate_quality(read(spark, folder, "documents"))
 
 
-def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str,
+                    id_column: str = "doc_id") -> DataFrame:
     """The mix of documents, in which labelled ones count by their quality.
 
-    Words are counted before the labels are joined, so no text is shuffled.
+    Words are counted before the labels are joined, so no text is shuffled.  The result
+    names documents by ``id_column``.
     """
     labels = read(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
+    sizes = docs.select(F.col(id_column).alias("id"), "doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
     weight = F.when(F.col("quality") == 1, GOOD_WEIGHT).when(F.col("quality") == 0, BAD_WEIGHT)
-    return mixing.mix_sources(sizes.join(labels, "doc_id", "left"), weight, F.col("words"))
+    return mixing.mix_sources(sizes.join(labels, "doc_id", "left"), weight, F.col("words"), id_column="id")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
