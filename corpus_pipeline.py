@@ -15,31 +15,51 @@ from aqflow.llm.tables import written
 
 # Near copies share five-word shingles at this similarity, in hundredths.
 NEAR_COPY_WORDS, NEAR_COPY_SIMILARITY = 5, 80
+# Column with the number of each row inside a stage.
+ROW = "__row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written so that it stays the same.
+
+    Stages decide by this number.  A doc_id may be null or be there twice.
+    """
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def only_rows(rows: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose number is among the chosen ones (a column doc_id), or isn't."""
+    return rows.join(chosen.select(F.col("doc_id").alias(ROW)), ROW, how).drop(ROW)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that aren't text in a known language."""
-    found = language.identify_languages(docs, declared=F.col("lang"), host=F.col("source"))
-    return docs.join(found.where("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = numbered(docs)
+    found = language.identify_languages(rows, ROW, declared=F.col("lang"), host=F.col("source"))
+    return only_rows(rows, found.where("kept"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
+    """Keep one document of every group of near copies."""
+    rows = numbered(docs)
     groups = jaccard_join.join_documents(
-        docs, size=NEAR_COPY_WORDS, whole=NEAR_COPY_SIMILARITY, part=100)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+        rows, size=NEAR_COPY_WORDS, whole=NEAR_COPY_SIMILARITY, part=100, id_column=ROW)
+    return only_rows(rows, groups.where("doc_id = component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    rows = numbered(docs)
+    leaks = decontaminate.find_leaks(rows, read(spark, folder, "benchmark"), ROW)
+    return only_rows(rows, leaks, "left_anti")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source meets its target."""
-    copies = mixed_documents(spark, docs, folder).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn(
+    rows = numbered(docs)
+    copies = mixed_documents(spark, rows, folder, ROW).where("copies > 0").select(
+        F.col("doc_id").alias(ROW), "copies")
+    return rows.join(copies, ROW).withColumn(
         "copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
