@@ -241,8 +241,10 @@ def join_documents(docs: DataFrame, size: int = WORDS, whole: int = WHOLE, part:
 
     def whole_sets(ids: DataFrame) -> DataFrame:
         """Most sets share nothing with others, so the few that do are made again from their texts."""
-        wanted = nodes.join(ids.select(F.col("doc_id").alias("node")), "node", "left_semi")
+        wanted = written(nodes.join(ids.select(F.col("doc_id").alias("node")), "node", "left_semi"), "wanted-sets")
         made = build_sets(shingles(only(texts, wanted.select(F.col("first").alias("doc_id"))), size), common)
+        if wanted.count() <= SENT_IDS:
+            wanted = F.broadcast(wanted)
         return made.join(wanted, "content").select(F.col("node").alias("doc_id"), "n", "tokens")
 
     roots = connected_components(find_links(
