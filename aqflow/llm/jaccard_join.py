@@ -182,15 +182,15 @@ def find_links(sets: DataFrame, ids: DataFrame, whole: int, part: int,
     while True:
         lists = index.groupBy("owner", "token").agg(F.count("*").alias("length")).where("length > 1")
         entries = written(index.join(lists, ["owner", "token"]), "index-lists")
-        if slim is None:  # most sets share no entry and are done
-            candidates = entries.select(F.col("id").alias("doc_id")).distinct()
-            slim = written(whole_sets(candidates), "candidate-sets")
         short = entries.where(F.col("length") <= direct)
         long = written(skip_blocks(entries.where(F.col("length") > direct).drop("length"),
                                    whole, part), "long-lists")
-        pairs = short.alias("a").join(short.alias("b"), ["owner", "token"]).where(
+        pairs = written(short.alias("a").join(short.alias("b"), ["owner", "token"]).where(
             (F.col("a.id") < F.col("b.id")) & enough_left("a", "b", whole, part)).select(
-            F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+            F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "pairs")
+        if slim is None:  # most sets can't be linked with any other and are done
+            slim = written(whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(
+                long.select(F.col("id").alias("doc_id"))).distinct()), "candidate-sets")
         both = F.size(F.array_intersect("x.tokens", "y.tokens"))
         linked = pairs.join(slim.alias("x"), F.col("a") == F.col("x.doc_id")).join(
             slim.alias("y"), F.col("b") == F.col("y.doc_id")).where(
