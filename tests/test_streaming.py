@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aqflow import schemas
 from aqflow.operators.lines import broker_lines, file_lines
+from aqflow.plans import stream_jobs
 from aqflow.plans.build import ingest_lines
 from aqflow.sinks.quarantine import read_quarantine
 from aqflow.sinks.store import compact
@@ -225,3 +226,11 @@ def test_reject_quarantine_once_across_restarts(spark, workdir):
     got = sorted((r["partition"], r["offset"], r["reason"])
                  for r in spark.read.parquet(out).collect())
     assert got == [(1, 1, "bad_value"), (1, 3, "too_few_fields")]
+
+
+def test_file_stream_reads_tables_of_several_files(spark, workdir):
+    lines = [(f"landing/{at}", A(2020, 2, 1), 1, f"line {at}") for at in range(5)]
+    spark.createDataFrame(lines, schemas.LANDED_LINES).repartition(3).write.parquet(
+        f"{workdir}/landed_lines.parquet")
+    found = stream_jobs.file_stream_job(spark, workdir)
+    assert sorted(r["line"] for r in found.collect()) == [line for *_, line in lines]
