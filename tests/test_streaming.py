@@ -234,3 +234,11 @@ def test_file_stream_reads_tables_of_several_files(spark, workdir):
         f"{workdir}/landed_lines.parquet")
     found = stream_jobs.file_stream_job(spark, workdir)
     assert sorted(r["line"] for r in found.collect()) == [line for *_, line in lines]
+
+
+def test_topic_stream_reads_tables_of_several_files(spark, workdir):
+    spark.createDataFrame(_records(FIRST), schemas.KAFKA).repartition(3).write.parquet(
+        f"{workdir}/broker_records.parquet")
+    found = stream_jobs.kafka_stream_job(spark, workdir)
+    assert sorted((r["partition"], r["offset"], r["line"]) for r in found.collect()) == [
+        (p, o, line) for p, o, _, line in FIRST]
