@@ -242,3 +242,10 @@ def test_topic_stream_reads_tables_of_several_files(spark, workdir):
     found = stream_jobs.kafka_stream_job(spark, workdir)
     assert sorted((r["partition"], r["offset"], r["line"]) for r in found.collect()) == [
         (p, o, line) for p, o, _, line in FIRST]
+
+
+def test_push_feed_reads_tables_of_several_files(spark, workdir):
+    notes = [(*row, *[None] * (len(schemas.NOTIFICATIONS) - 3)) for row in _notification_rows([1, 2, 3])]
+    spark.createDataFrame(notes, schemas.NOTIFICATIONS).repartition(3).write.parquet(
+        f"{workdir}/notifications.parquet")
+    assert stream_jobs.push_feed_stream_job(spark, workdir).count() == 3
