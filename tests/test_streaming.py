@@ -249,3 +249,11 @@ def test_push_feed_reads_tables_of_several_files(spark, workdir):
     spark.createDataFrame(notes, schemas.NOTIFICATIONS).repartition(3).write.parquet(
         f"{workdir}/notifications.parquet")
     assert stream_jobs.push_feed_stream_job(spark, workdir).count() == 3
+
+
+def test_rejects_of_tables_of_several_files(spark, workdir):
+    spark.createDataFrame(_records(FIRST + SECOND), schemas.KAFKA).repartition(3).write.parquet(
+        f"{workdir}/broker_records.parquet")
+    found = stream_jobs.streaming_reject_quarantine_job(spark, workdir)
+    assert sorted((r["partition"], r["offset"], r["reason"]) for r in found.collect()) == [
+        (1, 1, "bad_value"), (1, 3, "too_few_fields")]
