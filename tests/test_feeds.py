@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
+
 from aqflow.sinks.kafka import encode_messages
 from aqflow.sinks.text import land_lines, read_landed, wire_lines
 from aqflow.sources.api import api_backfill, csv_records, csv_scan
@@ -47,6 +49,22 @@ def test_csv_scan_quotes_and_positions(spark):
     assert rows[(1, 4)]["location"] == "Two\nlines"
 
 
+def test_pages_are_handed_on_in_small_batches(spark):
+    """A task that reads many pages holds the records of few of them at a time."""
+    class Pages:
+        """Gives back the function that a task runs over its pages."""
+        where = select = lambda self, *columns: self
+        mapInArrow = mapInPandas = lambda self, split, schema: split
+
+    body = "\n".join([HEADER] + ["Camden,London,GB,2020-02-02T00:00:00.000Z,x,pm25,9,u,1,2"] * 3000)
+    pages = pa.RecordBatch.from_pylist(
+        [{"request_id": at, "fetched_at": FETCHED, "body": body} for at in range(12)])
+    found = list(csv_records(Pages())(iter([pages])))
+    assert max(batch.num_rows for batch in found) <= 10_000
+    records = [(r["request_id"], r["row_no"]) for batch in found for r in batch.to_pylist()]
+    assert records == [(at, row_no) for at in range(12) for row_no in range(1, 3001)]
+
+
 def test_api_backfill_filters_inclusive(spark):
     picked = api_backfill(_responses(spark), "US", "pm25", "2020-01-01T00:00:00",
                           "2020-02-01T00:00:00").collect()
