@@ -139,6 +139,17 @@ def test_daily_batches_match_sequential_replay(spark, workdir):
     assert final["US|Detroit|20200115-100000-000"][2] == 6.0
 
 
+def test_replaced_days_are_not_read(spark, workdir):
+    """Reading costs the same after many upserts as after one."""
+    path = f"{workdir}/table"
+    for _ in range(3):
+        upsert(spark, _batch(spark, BATCH_1), path)
+    replaced = [row["folder"] for row in unused_folders(spark, path).collect() if "/data/" in row["folder"]]
+    files = read_store(spark, path).inputFiles()
+    assert replaced and files
+    assert not [file for file in files if any(folder in file for folder in replaced)]
+
+
 def _rows(spark, path):
     return sorted((tuple(r) for r in read_store(spark, path).collect()), key=repr)
 
