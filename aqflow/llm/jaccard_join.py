@@ -34,6 +34,8 @@ DIRECT = 64
 SAMPLE, COMMON = 5000, 100_000
 # Up to this many ids (some 16 MB) are sent to the sets; more are joined by shuffling both.
 SENT_IDS = 2_000_000
+# Whole numbers in the sketch of a set, with 64 bits each.
+SKETCH = 16
 
 
 def shingles(docs: DataFrame, size: int) -> DataFrame:
@@ -64,7 +66,8 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 def build_sets(grams: DataFrame, common: np.ndarray, starts: tuple[int, int] | None = None) -> DataFrame:
     """One set per document: doc_id, n, tokens in index order, and a hash of the set.
 
-    With ``starts`` (whole and part of the similarity) only the tokens that are indexed stay.
+    With ``starts`` (whole and part of the similarity) only the tokens that are indexed
+    stay, and a sketch of the whole set: bit i tells whether an odd number of tokens fall on i.
     """
     order = np.argsort(common)
     by_value = common[order]
@@ -80,11 +83,17 @@ def build_sets(grams: DataFrame, common: np.ndarray, starts: tuple[int, int] | N
                     rank = np.where(by_value[at] == tokens, order[at] + 1, 0)
                     tokens = tokens[np.argsort(rank, kind="stable")]
                 kept = len(tokens) + 1 + -len(tokens) * starts[0] // starts[1] if starts else len(tokens)
-                sets.append((len(tokens), tokens[:kept], content))
-            yield pd.DataFrame(sets, columns=["n", "tokens", "content"]).assign(
-                doc_id=batch["doc_id"])[["doc_id", "n", "tokens", "content"]]
+                row = (len(tokens), tokens[:kept], content)
+                if starts:
+                    odd = np.bincount(tokens & (64 * SKETCH - 1), minlength=64 * SKETCH) & 1
+                    row += (np.packbits(odd.astype(bool)).view(np.int64),)
+                sets.append(row)
+            yield pd.DataFrame(sets, columns=names[1:]).assign(doc_id=batch["doc_id"])[names]
 
-    return grams.mapInPandas(build, "doc_id bigint, n int, tokens array<bigint>, content bigint")
+    schema = "doc_id bigint, n int, tokens array<bigint>, content bigint" + (
+        ", sketch array<bigint>" if starts else "")
+    names = ["doc_id", "n", "tokens", "content"] + (["sketch"] if starts else [])
+    return grams.mapInPandas(build, schema)
 
 
 def only(sets: DataFrame, ids: DataFrame) -> DataFrame:
@@ -168,33 +177,54 @@ def differences(pairs: DataFrame, whole: int, part: int) -> DataFrame:
         compare, "id bigint, n int, owner bigint, near boolean, d int, tokens array<bigint>")
 
 
+def close_sketches(pairs: DataFrame, sketches: DataFrame, whole: int, part: int) -> DataFrame:
+    """Drop pairs (a, b) whose sketches differ in more bits than linked sets differ in shingles.
+
+    Each shingle that only one set has changes one bit, so no linked pair is lost.
+    """
+    apart = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH))
+    return pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(
+        sketches.alias("y"), F.col("b") == F.col("y.doc_id")).where(
+        apart * (part + whole) <= (F.col("x.n") + F.col("y.n")) * (part - whole)).select("a", "b")
+
+
 def find_links(sets: DataFrame, ids: DataFrame, whole: int, part: int,
                direct: int | None = None, whole_sets: Callable[[DataFrame], DataFrame] | None = None
                ) -> DataFrame:
     """Edges (a, b) with the components of all links between the sets of the given ids.
 
     ``direct`` replaces ``DIRECT``; the edges link the same sets with any value.  If
-    ``sets`` hold only the indexed tokens, ``whole_sets`` gives the sets of some ids.
+    ``sets`` hold only the indexed tokens and sketches, ``whole_sets`` gives the sets of some ids.
     """
     whole_sets = whole_sets or (lambda ids: only(sets.select("doc_id", "n", "tokens"), ids))
     direct = direct or DIRECT
-    index, edges, slim = first_index(sets, ids, whole, part), None, None
+    index, edges, slim, room = first_index(sets, ids, whole, part), None, None, None
+    sketches = written(sets.select("doc_id", "n", "sketch").dropDuplicates(["doc_id"]), "sketches") \
+        if "sketch" in sets.columns else None
     while True:
         lists = index.groupBy("owner", "token").agg(F.count("*").alias("length")).where("length > 1")
         entries = written(index.join(lists, ["owner", "token"]), "index-lists")
         short = entries.where(F.col("length") <= direct)
         long = written(skip_blocks(entries.where(F.col("length") > direct).drop("length"),
                                    whole, part), "long-lists")
+        # Once all pairs of the long lists are no more than the first index had entries, they
+        # are cheaper than pivots, which may leave a list nearly as long as before.
+        room = room or entries.count()
+        if (long.groupBy("owner", "token").count().agg(
+                F.sum(F.col("count") * F.col("count"))).first()[0] or 0) <= room:
+            short, long = short.drop("length").unionByName(long), long.limit(0)
         pairs = written(short.alias("a").join(short.alias("b"), ["owner", "token"]).where(
             (F.col("a.id") < F.col("b.id")) & enough_left("a", "b", whole, part)).select(
             F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "pairs")
+        if sketches is not None:
+            pairs = written(close_sketches(pairs, sketches, whole, part), "close-pairs")
         if slim is None:  # most sets can't be linked with any other and are done
             slim = written(whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(
                 long.select(F.col("id").alias("doc_id"))).distinct()), "candidate-sets")
         both = F.size(F.array_intersect("x.tokens", "y.tokens"))
-        linked = pairs.join(slim.alias("x"), F.col("a") == F.col("x.doc_id")).join(
+        linked = written(pairs.join(slim.alias("x"), F.col("a") == F.col("x.doc_id")).join(
             slim.alias("y"), F.col("b") == F.col("y.doc_id")).where(
-            both * (part + whole) >= (F.col("x.n") + F.col("y.n")) * whole).select("a", "b")
+            both * (part + whole) >= (F.col("x.n") + F.col("y.n")) * whole).select("a", "b"), "links")
         edges = linked if edges is None else edges.unionByName(linked)
 
         # The set in most lists is close to most others: edits put rare shingles in front
@@ -237,7 +267,8 @@ def join_documents(docs: DataFrame, size: int = WORDS, whole: int = WHOLE, part:
     # Documents with the same set are one node.
     nodes = written(sets.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("first")).withColumn(
         "node", F.monotonically_increasing_id()), "different-sets")
-    firsts = sets.join(nodes, "content").where("doc_id = first").select(F.col("node").alias("doc_id"), "n", "tokens")
+    firsts = sets.join(nodes, "content").where("doc_id = first").select(
+        F.col("node").alias("doc_id"), "n", "tokens", "sketch")
 
     def whole_sets(ids: DataFrame) -> DataFrame:
         """Most sets share nothing with others, so the few that do are made again from their texts."""

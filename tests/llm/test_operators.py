@@ -84,6 +84,25 @@ def test_pivots_give_the_same_groups(spark, monkeypatch):
     assert sorted(map(tuple, jaccard_join.join_documents(docs).collect())) == expected
 
 
+def test_only_close_sets_are_made_again(spark, monkeypatch):
+    """Made-up texts of which every two share most words; only the last is close to another."""
+    rng, tables, made = random.Random(3), {}, []
+    for _ in range(15):
+        shared = sentence(rng, 75)
+        made += [f"{shared} {sentence(rng, 25)}" for _ in range(2)]
+    made.append(made[0] + " end")
+    written = jaccard_join.written
+
+    def kept(frame, name):
+        tables[name] = written(frame, name)
+        return tables[name]
+
+    monkeypatch.setattr(jaccard_join, "written", kept)
+    found = jaccard_join.join_documents(spark.createDataFrame(rows(made), SCHEMA)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {at: at % 30 for at in range(31)}
+    assert tables["candidate-sets"].count() == 2
+
+
 def test_quality_counts_equal_plain_counts(docs, texts, empty):
     for row in quality.rate_quality(docs).collect():
         text, words = texts[row["doc_id"]] or "", split(texts[row["doc_id"]])
