@@ -1,6 +1,8 @@
 """Exact Jaccard join of documents on word n-grams, without comparing all pairs.
 
-Two ideas keep the work near linear.  *Skipping:* a set is indexed only under
+Three ideas keep the work near linear.  *Groups first:* sets that have a sampled
+shingle in common are compared with one of them, which finds nearly all groups of
+near copies; from then on only sets of different groups are paired.  *Skipping:* a set is indexed only under
 its rarest shingles, with the position of each; two entries of a list are paired
 only if enough shingles remain behind both positions, and long lists are first
 reduced by comparing blocks of entries with like positions.  *Derived answers:*
@@ -34,8 +36,12 @@ DIRECT = 64
 SAMPLE, COMMON = 5000, 100_000
 # Up to this many ids (some 16 MB) are sent to the sets; more are joined by shuffling both.
 SENT_IDS = 2_000_000
-# Whole numbers in the sketch of a set, with 64 bits each.
-SKETCH = 16
+# Up to this many pairs of whole sets are compared at once.
+FEW_PAIRS = 1000
+# The sketch of a set has at least this many bits for each token.
+SKETCH_BITS = 2
+# Each of these reorders the shingles, and the first in each order is a sample of the set.
+ORDERS = np.array([0, 0x5A3C96E1780FB42D, -0x61C8864680B583EB, -0x3B92D41E6C07A5F9], np.int64)
 
 
 def shingles(docs: DataFrame, size: int) -> DataFrame:
@@ -67,7 +73,9 @@ def build_sets(grams: DataFrame, common: np.ndarray, starts: tuple[int, int] | N
     """One set per document: doc_id, n, tokens in index order, and a hash of the set.
 
     With ``starts`` (whole and part of the similarity) only the tokens that are indexed
-    stay, and a sketch of the whole set: bit i tells whether an odd number of tokens fall on i.
+    stay, with a sketch of the whole set (bit i tells whether an odd number of tokens fall
+    on i; the number of bits is a power of two) and a few sampled tokens, which similar
+    sets are likely to share.
     """
     order = np.argsort(common)
     by_value = common[order]
@@ -85,14 +93,16 @@ def build_sets(grams: DataFrame, common: np.ndarray, starts: tuple[int, int] | N
                 kept = len(tokens) + 1 + -len(tokens) * starts[0] // starts[1] if starts else len(tokens)
                 row = (len(tokens), tokens[:kept], content)
                 if starts:
-                    odd = np.bincount(tokens & (64 * SKETCH - 1), minlength=64 * SKETCH) & 1
-                    row += (np.packbits(odd.astype(bool)).view(np.int64),)
+                    bits = max(64, 1 << (SKETCH_BITS * len(tokens) - 1).bit_length())
+                    odd = np.bincount(tokens & (bits - 1), minlength=bits) & 1
+                    row += (np.packbits(odd.astype(bool)).view(np.int64),
+                            [tokens[np.argmin(tokens ^ order)] for order in ORDERS] if len(tokens) else [])
                 sets.append(row)
             yield pd.DataFrame(sets, columns=names[1:]).assign(doc_id=batch["doc_id"])[names]
 
     schema = "doc_id bigint, n int, tokens array<bigint>, content bigint" + (
-        ", sketch array<bigint>" if starts else "")
-    names = ["doc_id", "n", "tokens", "content"] + (["sketch"] if starts else [])
+        ", sketch array<bigint>, sampled array<bigint>" if starts else "")
+    names = ["doc_id", "n", "tokens", "content"] + (["sketch", "sampled"] if starts else [])
     return grams.mapInPandas(build, schema)
 
 
@@ -103,14 +113,19 @@ def only(sets: DataFrame, ids: DataFrame) -> DataFrame:
     return sets.join(ids, "doc_id", "left_semi")
 
 
-def first_index(sets: DataFrame, ids: DataFrame, whole: int, part: int) -> DataFrame:
-    """Index entries of whole sets: linked sets share one of their first tokens."""
+def first_index(sets: DataFrame, whole: int, part: int) -> DataFrame:
+    """Index entries of sets with a root: linked sets share one of their first tokens."""
     length = F.col("n") - F.ceil(F.col("n") * whole / part).cast("int") + 1
-    starts = only(sets.select("doc_id", "n", F.slice("tokens", F.lit(1), length).alias("start")), ids)
-    return starts.select("doc_id", "n", F.posexplode("start")).select(
-        F.lit(-1).cast("long").alias("owner"), F.col("col").alias("token"),
-        F.col("doc_id").alias("id"), "n", F.col("n").alias("d"),
-        (F.col("n") - F.col("pos")).alias("rest"), F.lit(False).alias("near"))
+    starts = sets.select("doc_id", "n", "root", F.slice("tokens", F.lit(1), length).alias("start"))
+    return starts.select("doc_id", "n", "root", "start", F.posexplode("start")).select(
+        F.lit(-1).cast("long").alias("owner"), F.col("col").alias("token"), before("start").alias("before"),
+        F.col("doc_id").alias("id"), "root", "n", F.col("n").alias("d"),
+        (F.col("n") - F.col("pos")).alias("rest"))
+
+
+def before(tokens: str) -> Column:
+    """The token in front of the one at ``pos``; null for the first."""
+    return F.when(F.col("pos") > 0, F.col(tokens)[F.col("pos") - 1])
 
 
 def enough_left(a: str, b: str, whole: int, part: int) -> Column:
@@ -124,8 +139,7 @@ def enough_left(a: str, b: str, whole: int, part: int) -> Column:
     shared = F.least(f"{a}.rest", f"{b}.rest") * 2 * total
     needed = (F.col(f"{a}.d") + F.col(f"{b}.d")) * total - (
         F.col(f"{a}.n") + F.col(f"{b}.n")) * (part - whole)
-    # Two sets that are both linked to the pivot are in its component already.
-    return (shared >= needed) & ~(F.col(f"{a}.near") & F.col(f"{b}.near"))
+    return shared >= needed
 
 
 def skip_blocks(entries: DataFrame, whole: int, part: int) -> DataFrame:
@@ -139,24 +153,25 @@ def skip_blocks(entries: DataFrame, whole: int, part: int) -> DataFrame:
         value = F.col(name)
         return F.when(value < 64, value).otherwise((F.log2(value) * 8).cast("int") + 64)
 
-    keys = ["owner", "token", "near", "d_step", "rest_step"]
+    keys = ["owner", "token", "d_step", "rest_step"]
     stepped = entries.withColumns({"d_step": step("d"), "rest_step": step("rest")})
     blocks = written(stepped.groupBy(*keys).agg(
         F.min("d").alias("d"), F.max("rest").alias("rest"), F.max("n").alias("n"),
-        F.count("*").alias("members")), "blocks")
-    same = (F.col("a.d_step") == F.col("b.d_step")) & (
-        F.col("a.rest_step") == F.col("b.rest_step")) & (F.col("a.near") == F.col("b.near"))
+        F.min("root").alias("low"), F.max("root").alias("high")), "blocks")
+    # Entries of one root are in one component already.
+    apart = F.least("a.low", "b.low") < F.greatest("a.high", "b.high")
     alive = blocks.alias("a").join(blocks.alias("b"), ["owner", "token"]).where(
-        enough_left("a", "b", whole, part) & (~same | (F.col("a.members") > 1))).select(
-        "owner", "token", "a.near", "a.d_step", "a.rest_step").distinct()
+        enough_left("a", "b", whole, part) & apart).select(
+        "owner", "token", "a.d_step", "a.rest_step").distinct()
     return stepped.join(alive, keys, "left_semi").drop("d_step", "rest_step")
 
 
 def differences(pairs: DataFrame, whole: int, part: int) -> DataFrame:
-    """Compare sets with their pivots: (id, owner, linked) and the entries of the difference.
+    """Compare sets with their pivots: (id, root, n, owner, d) and the entries of the difference.
 
-    ``pairs`` has id, n, tokens, owner, pivot_tokens.  Shingles that the pivot
-    lacks come first in the difference, those that only the pivot has last.
+    ``pairs`` has id, root, n, tokens, owner, owner_root, pivot_tokens.  A linked set gets
+    the pivot's root, others keep theirs.  Shingles that the pivot lacks come first in
+    the difference, those that only the pivot has last.
     """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -169,83 +184,137 @@ def differences(pairs: DataFrame, whole: int, part: int) -> DataFrame:
                 # A linked set differs in at most this many shingles.
                 reach = n * (part - whole) // whole + 1
                 found.append((linked, len(difference), difference[:reach]))
-            yield pd.DataFrame(found, columns=["near", "d", "tokens"]).assign(
-                id=batch["id"], n=batch["n"], owner=batch["owner"])[
-                ["id", "n", "owner", "near", "d", "tokens"]]
+            compared = pd.DataFrame(found, columns=["near", "d", "tokens"])
+            yield compared.assign(
+                id=batch["id"], n=batch["n"], owner=batch["owner"],
+                root=batch["root"].where(~compared["near"].astype(bool), batch["owner_root"]))[
+                ["id", "root", "n", "owner", "near", "d", "tokens"]]
 
     return pairs.mapInPandas(
-        compare, "id bigint, n int, owner bigint, near boolean, d int, tokens array<bigint>")
+        compare, "id bigint, root bigint, n int, owner bigint, near boolean, d int, tokens array<bigint>")
 
 
 def close_sketches(pairs: DataFrame, sketches: DataFrame, whole: int, part: int) -> DataFrame:
     """Drop pairs (a, b) whose sketches differ in more bits than linked sets differ in shingles.
 
-    Each shingle that only one set has changes one bit, so no linked pair is lost.
+    Each shingle that only one set has changes one bit, so no linked pair is lost.  The
+    longer sketch is folded to the length of the shorter one.
     """
-    apart = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH))
+    length = F.least(F.size("x.sketch"), F.size("y.sketch"))
+
+    def folded(sketch: str, at: Column) -> Column:
+        return F.aggregate(F.sequence(at, F.size(sketch) - 1, length), F.lit(0).cast("long"),
+                           lambda bits, i: bits.bitwiseXOR(F.col(sketch)[i]))
+
+    apart = F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), lambda sum_, i: sum_ + F.bit_count(
+        folded("x.sketch", i).bitwiseXOR(folded("y.sketch", i))))
     return pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(
         sketches.alias("y"), F.col("b") == F.col("y.doc_id")).where(
         apart * (part + whole) <= (F.col("x.n") + F.col("y.n")) * (part - whole)).select("a", "b")
 
 
-def find_links(sets: DataFrame, ids: DataFrame, whole: int, part: int,
-               direct: int | None = None, whole_sets: Callable[[DataFrame], DataFrame] | None = None
-               ) -> DataFrame:
-    """Edges (a, b) with the components of all links between the sets of the given ids.
+def linked_pairs(pairs: DataFrame, sets: DataFrame, whole: int, part: int) -> DataFrame:
+    """Edges (a, b) with the components of all pairs whose whole sets are similar enough.
 
-    ``direct`` replaces ``DIRECT``; the edges link the same sets with any value.  If
-    ``sets`` hold only the indexed tokens and sketches, ``whole_sets`` gives the sets of some ids.
+    Whole sets are large.  If there are many pairs, each set is first compared with one
+    other, and then only in pairs that aren't in one component yet.
+    """
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = F.size(F.array_intersect("x.tokens", "y.tokens"))
+        return written(pairs.join(sets.alias("x"), F.col("a") == F.col("x.doc_id")).join(
+            sets.alias("y"), F.col("b") == F.col("y.doc_id")).where(
+            both * (part + whole) >= (F.col("x.n") + F.col("y.n")) * whole).select("a", "b"), "links")
+
+    if pairs.count() <= FEW_PAIRS:
+        return similar(pairs)
+    first = similar(pairs.groupBy("b").agg(F.min("a").alias("a")))
+    roots = connected_components(first)
+    apart = pairs.join(roots.select(F.col("id").alias("a"), F.col("root").alias("a_root")), "a", "left").join(
+        roots.select(F.col("id").alias("b"), F.col("root").alias("b_root")), "b", "left").where(
+        F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
+    return first.unionByName(similar(apart.select("a", "b")))
+
+
+def sampled_pairs(sets: DataFrame) -> DataFrame:
+    """Each set with the smallest id among those that have a sampled shingle in common with it."""
+    samples = sets.select(F.col("doc_id").alias("b"), F.posexplode("sampled").alias("order", "token"))
+    first = samples.groupBy("order", "token").agg(F.min("b").alias("a"), F.max("b").alias("last"))
+    return samples.join(first.where("a < last").drop("last"), ["order", "token"]).where(
+        "a != b").select("a", "b").distinct()
+
+
+def find_links(sets: DataFrame, whole: int, part: int, whole_sets: Callable[[DataFrame], DataFrame],
+               direct: int | None = None) -> DataFrame:
+    """Edges (a, b) with the components of all links between sets.
+
+    ``sets`` hold the indexed tokens with sketches and samples, and ``whole_sets`` gives the
+    whole sets of some ids.  ``direct`` replaces ``DIRECT``; the components are the same
+    with any value.
     """
-    whole_sets = whole_sets or (lambda ids: only(sets.select("doc_id", "n", "tokens"), ids))
     direct = direct or DIRECT
-    index, edges, slim, room = first_index(sets, ids, whole, part), None, None, None
-    sketches = written(sets.select("doc_id", "n", "sketch").dropDuplicates(["doc_id"]), "sketches") \
-        if "sketch" in sets.columns else None
+    sketches = written(sets.select("doc_id", "n", "sketch").dropDuplicates(["doc_id"]), "sketches")
+
+    def close(pairs: DataFrame) -> DataFrame:
+        return written(close_sketches(written(pairs, "pairs"), sketches, whole, part), "close-pairs")
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+
+    pairs = close(sampled_pairs(sets))
+    edges = linked_pairs(pairs, written(whole_sets(ends(pairs).distinct()), "candidate-sets"), whole, part)
+    roots = connected_components(edges)
+    index = first_index(sets.join(roots, F.col("doc_id") == F.col("id"), "left").withColumn(
+        "root", F.coalesce("root", "doc_id")), whole, part)
+    slim, room = None, None
     while True:
-        lists = index.groupBy("owner", "token").agg(F.count("*").alias("length")).where("length > 1")
+        # Most shingles are in one set, or in one group of near copies, and go no further.
+        lists = written(index.groupBy("owner", "token").agg(
+            F.count("*").alias("length"), F.min("root").alias("low"), F.max("root").alias("high")).where(
+            "low < high").drop("low", "high"), "shared-shingles")
         entries = written(index.join(lists, ["owner", "token"]), "index-lists")
-        short = entries.where(F.col("length") <= direct)
+        short = entries.where(F.col("length") <= direct).drop("length")
         long = written(skip_blocks(entries.where(F.col("length") > direct).drop("length"),
                                    whole, part), "long-lists")
-        # Once all pairs of the long lists are no more than the first index had entries, they
-        # are cheaper than pivots, which may leave a list nearly as long as before.
-        room = room or entries.count()
+        # Short lists give up to ``direct`` pairs for each entry.  Once long ones give no more than
+        # that for the first index, they are cheaper than pivots, which may leave a list nearly
+        # as long as before.
+        room = room or direct * entries.count()
         if (long.groupBy("owner", "token").count().agg(
                 F.sum(F.col("count") * F.col("count"))).first()[0] or 0) <= room:
-            short, long = short.drop("length").unionByName(long), long.limit(0)
-        pairs = written(short.alias("a").join(short.alias("b"), ["owner", "token"]).where(
-            (F.col("a.id") < F.col("b.id")) & enough_left("a", "b", whole, part)).select(
-            F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "pairs")
-        if sketches is not None:
-            pairs = written(close_sketches(pairs, sketches, whole, part), "close-pairs")
+            short, long = short.unionByName(long), long.limit(0)
+        # Two sets that also share the shingle before this one meet in its list.
+        pairs = close(short.alias("a").join(short.alias("b"), ["owner", "token"]).where(
+            (F.col("a.id") < F.col("b.id")) & (F.col("a.root") != F.col("b.root"))
+            & ~F.coalesce(F.col("a.before") == F.col("b.before"), F.lit(False))
+            & enough_left("a", "b", whole, part)).select(
+            F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+        if not pairs.limit(1).count() and not long.limit(1).count():
+            return edges
         if slim is None:  # most sets can't be linked with any other and are done
-            slim = written(whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(
+            slim = written(whole_sets(ends(pairs).unionByName(
                 long.select(F.col("id").alias("doc_id"))).distinct()), "candidate-sets")
-        both = F.size(F.array_intersect("x.tokens", "y.tokens"))
-        linked = written(pairs.join(slim.alias("x"), F.col("a") == F.col("x.doc_id")).join(
-            slim.alias("y"), F.col("b") == F.col("y.doc_id")).where(
-            both * (part + whole) >= (F.col("x.n") + F.col("y.n")) * whole).select("a", "b"), "links")
-        edges = linked if edges is None else edges.unionByName(linked)
+        edges = edges.unionByName(linked_pairs(pairs, slim, whole, part))
 
         # The set in most lists is close to most others: edits put rare shingles in front
         # of the shared ones, so an edited copy is in fewer lists than its original.
         lists = long.groupBy("owner", "id").agg(F.count("*").alias("lists"))
         pivots = long.join(lists, ["owner", "id"]).groupBy("owner", "token").agg(
-            F.max_by("id", F.struct("lists", -F.col("id"))).alias("pivot"))
-        members = long.join(pivots, ["owner", "token"]).where("id != pivot").select(
-            "id", "pivot").distinct()
+            F.max_by(F.struct("id", "root"), F.struct("lists", -F.col("id"))).alias("pivot"))
+        members = long.join(pivots, ["owner", "token"]).where("id != pivot.id").groupBy(
+            "id", F.col("pivot.id").alias("pivot")).agg(
+            F.min("root").alias("root"), F.min("pivot.root").alias("owner_root"))
         if not members.limit(1).count():
             return edges
         compared = written(differences(members.join(
             slim.alias("x"), F.col("id") == F.col("x.doc_id")).join(
             slim.alias("y"), F.col("pivot") == F.col("y.doc_id")).select(
-            "id", "x.n", "x.tokens", F.col("pivot").alias("owner"),
+            "id", "root", "x.n", "x.tokens", F.col("pivot").alias("owner"), "owner_root",
             F.col("y.tokens").alias("pivot_tokens")), whole, part), "differences")
         edges = edges.unionByName(compared.where("near").select(
             F.col("owner").alias("a"), F.col("id").alias("b")))
-        index = compared.select("id", "n", "owner", "near", "d", F.posexplode("tokens")).select(
-            "owner", F.col("col").alias("token"), "id", "n", "d",
-            (F.col("d") - F.col("pos")).alias("rest"), "near")
+        index = compared.select("id", "root", "n", "owner", "d", "tokens", F.posexplode("tokens")).select(
+            "owner", F.col("col").alias("token"), before("tokens").alias("before"), "id", "root", "n", "d",
+            (F.col("d") - F.col("pos")).alias("rest"))
 
 
 def join_documents(docs: DataFrame, size: int = WORDS, whole: int = WHOLE, part: int = PART,
@@ -268,7 +337,7 @@ def join_documents(docs: DataFrame, size: int = WORDS, whole: int = WHOLE, part:
     nodes = written(sets.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("first")).withColumn(
         "node", F.monotonically_increasing_id()), "different-sets")
     firsts = sets.join(nodes, "content").where("doc_id = first").select(
-        F.col("node").alias("doc_id"), "n", "tokens", "sketch")
+        F.col("node").alias("doc_id"), "n", "tokens", "sketch", "sampled")
 
     def whole_sets(ids: DataFrame) -> DataFrame:
         """Most sets share nothing with others, so the few that do are made again from their texts."""
@@ -278,8 +347,7 @@ def join_documents(docs: DataFrame, size: int = WORDS, whole: int = WHOLE, part:
             wanted = F.broadcast(wanted)
         return made.join(wanted, "content").select(F.col("node").alias("doc_id"), "n", "tokens")
 
-    roots = connected_components(find_links(
-        firsts, nodes.select(F.col("node").alias("doc_id")), whole, part, whole_sets=whole_sets))
+    roots = connected_components(find_links(firsts, whole, part, whole_sets))
     placed = nodes.join(roots, F.col("node") == F.col("id"), "left").select(
         "content", "first", F.coalesce("root", "node").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first").alias("component_id"))

@@ -122,9 +122,13 @@ def crowd_links(crowd: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("units")).alias("grams")), "crowd-shingles")
     share = SAMPLE / max(1, grams.count())
     common = jaccard_join.most_frequent(grams.where(unit_hash(F.col("doc_id")) < share))
-    sets = written(jaccard_join.build_sets(grams, common), "crowd-sets")
-    return jaccard_join.find_links(
-        sets, sets.select("doc_id"), whole=round(100 * SIMILARITY), part=100, direct=DIRECT)
+    whole = round(100 * SIMILARITY)
+    sets = written(jaccard_join.build_sets(grams, common, (whole, 100)), "crowd-sets")
+
+    def whole_sets(ids: DataFrame) -> DataFrame:
+        return jaccard_join.build_sets(jaccard_join.only(grams, ids), common)
+
+    return jaccard_join.find_links(sets, whole, 100, whole_sets, direct=DIRECT)
 
 
 def deduplicate_lines(docs: DataFrame, id_column: str = "doc_id",

@@ -103,6 +103,25 @@ def test_only_close_sets_are_made_again(spark, monkeypatch):
     assert tables["candidate-sets"].count() == 2
 
 
+def test_near_copies_are_not_all_paired(spark, monkeypatch):
+    """Sixty made-up variants of one text give a few pairs each, not one for every two."""
+    rng, tables = random.Random(6), []
+    base, written = sentence(rng, 150).split(), jaccard_join.written
+    made = [" ".join(base[:at] + ["edited"] + base[at + 1:]) for at in range(0, 120, 2)]
+
+    def kept(frame, name):
+        table = written(frame, name)
+        if name == "pairs":
+            tables.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "written", kept)
+    monkeypatch.setattr(jaccard_join, "FEW_PAIRS", 0)
+    found = jaccard_join.join_documents(spark.createDataFrame(rows(made), SCHEMA)).collect()
+    assert {r["component_id"] for r in found} == {0} and len(found) == 60
+    assert sum(tables) <= 6 * 60
+
+
 def test_quality_counts_equal_plain_counts(docs, texts, empty):
     for row in quality.rate_quality(docs).collect():
         text, words = texts[row["doc_id"]] or "", split(texts[row["doc_id"]])
