@@ -2,8 +2,9 @@
 
 Three ideas keep the work near linear.  *Groups first:* sets that have a sampled
 shingle in common are compared with one of them, which finds nearly all groups of
-near copies; from then on only sets of different groups are paired.  *Skipping:* a set is indexed only under
-its rarest shingles, with the position of each; two entries of a list are paired
+near copies; from then on only sets of different groups are paired.  *Skipping:* a set that
+shares too few of its rarest shingles with other groups is done; the others are indexed only under
+their rarest shingles, with the position of each; two entries of a list are paired
 only if enough shingles remain behind both positions, and long lists are first
 reduced by comparing blocks of entries with like positions.  *Derived answers:*
 in a list that stays long one member becomes a pivot, and every other
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aqflow.llm.components import connected_components
-from aqflow.llm.tables import written
+from aqflow.llm.tables import sent_if_small, written
 from aqflow.llm.text import ascii_lower, unit_hash, with_computed, words
 
 WORDS = 4
@@ -34,8 +35,9 @@ DIRECT = 64
 # Documents sampled for common shingles, and how many of these are put last in
 # the index order.  Both change the running time only.
 SAMPLE, COMMON = 5000, 100_000
-# Up to this many ids (some 16 MB) are sent to the sets; more are joined by shuffling both.
-SENT_IDS = 2_000_000
+# Linked sets share at least this many hundredths of a set within slightly longer starts,
+# and sets that share less with all others are left out early.  It changes the running time only.
+SHARED = 5
 # Up to this many pairs of whole sets are compared at once.
 FEW_PAIRS = 1000
 # The sketch of a set has at least this many bits for each token.
@@ -90,7 +92,9 @@ def build_sets(grams: DataFrame, common: np.ndarray, starts: tuple[int, int] | N
                     at = np.minimum(np.searchsorted(by_value, tokens), len(by_value) - 1)
                     rank = np.where(by_value[at] == tokens, order[at] + 1, 0)
                     tokens = tokens[np.argsort(rank, kind="stable")]
-                kept = len(tokens) + 1 + -len(tokens) * starts[0] // starts[1] if starts else len(tokens)
+                kept = len(tokens)
+                if starts:
+                    kept += 1 + -len(tokens) * starts[0] // starts[1] + len(tokens) * SHARED // 100
                 row = (len(tokens), tokens[:kept], content)
                 if starts:
                     bits = max(64, 1 << (SKETCH_BITS * len(tokens) - 1).bit_length())
@@ -108,9 +112,34 @@ def build_sets(grams: DataFrame, common: np.ndarray, starts: tuple[int, int] | N
 
 def only(sets: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows with one of the given ids (a column doc_id)."""
-    if ids.count() <= SENT_IDS:
-        ids = F.broadcast(ids)
-    return sets.join(ids, "doc_id", "left_semi")
+    return sets.join(sent_if_small(ids), "doc_id", "left_semi")
+
+
+def may_link(sets: DataFrame, whole: int, part: int) -> DataFrame:
+    """Ids (doc_id) of the sets that share enough of their first tokens with sets of other roots.
+
+    Each common token of two linked sets that is allowed for makes their starts one token
+    longer, so the starts of linked sets share at least as many tokens as were added for
+    the smaller set, and one more.  Texts that have a few phrases in common by chance
+    share less, and go before any two sets are paired.
+    """
+    needed = F.floor(F.ceil(F.col("n") * whole / part) * SHARED / 100).cast("int") + 1
+    starts = sets.select("doc_id", "root", needed.alias("needed"), F.explode("tokens").alias("token"))
+
+    def in_two_roots(entries: DataFrame) -> DataFrame:
+        tokens = written(entries.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias(
+            "high")).where("low < high").select("token"), "shared-tokens")
+        return written(entries.join(sent_if_small(tokens), "token"), "shared-starts")
+
+    entries, left = in_two_roots(starts), None
+    while True:
+        ids = written(entries.groupBy("doc_id").agg(F.count("*").alias("shared"), F.first("needed").alias(
+            "needed")).where("shared >= needed").select("doc_id"), "promising-sets")
+        before, left = left, ids.count()
+        # Sets that are out take shared tokens from others.
+        if not left or before and left > before / 2:
+            return ids
+        entries = in_two_roots(only(entries, ids))
 
 
 def first_index(sets: DataFrame, whole: int, part: int) -> DataFrame:
@@ -263,8 +292,9 @@ def find_links(sets: DataFrame, whole: int, part: int, whole_sets: Callable[[Dat
     pairs = close(sampled_pairs(sets))
     edges = linked_pairs(pairs, written(whole_sets(ends(pairs).distinct()), "candidate-sets"), whole, part)
     roots = connected_components(edges)
-    index = first_index(sets.join(roots, F.col("doc_id") == F.col("id"), "left").withColumn(
-        "root", F.coalesce("root", "doc_id")), whole, part)
+    rooted = sets.join(roots, F.col("doc_id") == F.col("id"), "left").withColumn(
+        "root", F.coalesce("root", "doc_id"))
+    index = first_index(only(rooted, may_link(rooted, whole, part)), whole, part)
     slim, room = None, None
     while True:
         # Most shingles are in one set, or in one group of near copies, and go no further.
@@ -343,9 +373,7 @@ def join_documents(docs: DataFrame, size: int = WORDS, whole: int = WHOLE, part:
         """Most sets share nothing with others, so the few that do are made again from their texts."""
         wanted = written(nodes.join(ids.select(F.col("doc_id").alias("node")), "node", "left_semi"), "wanted-sets")
         made = build_sets(shingles(only(texts, wanted.select(F.col("first").alias("doc_id"))), size), common)
-        if wanted.count() <= SENT_IDS:
-            wanted = F.broadcast(wanted)
-        return made.join(wanted, "content").select(F.col("node").alias("doc_id"), "n", "tokens")
+        return made.join(sent_if_small(wanted), "content").select(F.col("node").alias("doc_id"), "n", "tokens")
 
     roots = connected_components(find_links(firsts, whole, part, whole_sets))
     placed = nodes.join(roots, F.col("node") == F.col("id"), "left").select(

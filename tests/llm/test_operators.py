@@ -122,6 +122,28 @@ def test_near_copies_are_not_all_paired(spark, monkeypatch):
     assert sum(tables) <= 6 * 60
 
 
+def test_texts_with_a_few_common_phrases_are_not_paired(spark, monkeypatch):
+    """Made-up texts of which each has five phrases of four words in common with one other."""
+    tables, written, made = [], jaccard_join.written, []
+    for at in range(40):
+        phrases = [f"a{at // 2}x{i} b{at // 2}x{i} c{at // 2}x{i} d{at // 2}x{i}" for i in range(5)]
+        made.append(" ".join(f"{phrase} " + " ".join(f"w{at}x{i}x{k}" for k in range(25))
+                             for i, phrase in enumerate(phrases)))
+
+    def kept(frame, name):
+        table = written(frame, name)
+        if name == "pairs":
+            tables.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "written", kept)
+    monkeypatch.setattr(jaccard_join, "sampled_pairs", lambda sets: sets.select(
+        F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0))
+    found = jaccard_join.join_documents(spark.createDataFrame(rows(made), SCHEMA)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {at: at for at in range(40)}
+    assert sum(tables) == 0
+
+
 def test_quality_counts_equal_plain_counts(docs, texts, empty):
     for row in quality.rate_quality(docs).collect():
         text, words = texts[row["doc_id"]] or "", split(texts[row["doc_id"]])
