@@ -1,7 +1,7 @@
 """Turn raw documents into training shards, stage by stage.
 
 Each stage takes (spark, docs, folder) and works on all that the stage before it
-kept; ``run`` writes every stage's documents as Parquet and hands them on.
+kept, a table as it is read from files; ``run`` writes every stage's documents as Parquet and hands them on.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aqflow.llm import decontaminate, jaccard_join, language, sharding
 from aqflow.llm.queries import mixed_documents, read
-from aqflow.llm.tables import written
+from aqflow.llm.tables import sent_if_small, written
 
 # Near copies share five-word shingles at this similarity, in hundredths.
 NEAR_COPY_WORDS, NEAR_COPY_SIMILARITY = 5, 80
@@ -20,16 +20,22 @@ ROW = "__row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, written so that it stays the same.
+    """The documents with a number for each row: its place in the files they are read from.
 
     Stages decide by this number.  A doc_id may be null or be there twice.
     """
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__at"))
+    paths = sorted(row[0] for row in placed.select("__file").distinct().collect())
+    files = docs.sparkSession.createDataFrame(
+        [(path, number << 33) for number, path in enumerate(paths)], "__file string, __start bigint")
+    return placed.join(F.broadcast(files), "__file").select(
+        *docs.columns, (F.col("__start") + F.col("__at")).alias(ROW))
 
 
 def only_rows(rows: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents whose number is among the chosen ones (a column doc_id), or isn't."""
-    return rows.join(chosen.select(F.col("doc_id").alias(ROW)), ROW, how).drop(ROW)
+    numbers = written(chosen.select(F.col("doc_id").alias(ROW)), "chosen-rows")
+    return rows.join(sent_if_small(numbers), ROW, how).drop(ROW)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,9 +63,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source meets its target."""
     rows = numbered(docs)
-    copies = mixed_documents(spark, rows, folder, ROW).where("copies > 0").select(
-        F.col("doc_id").alias(ROW), "copies")
-    return rows.join(copies, ROW).withColumn(
+    copies = written(mixed_documents(spark, rows, folder, ROW).where("copies > 0").select(
+        F.col("doc_id").alias(ROW), "copies"), "copies")
+    return rows.join(sent_if_small(copies), ROW).withColumn(
         "copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 

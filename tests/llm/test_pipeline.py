@@ -63,6 +63,19 @@ def test_stages_judge_every_row_by_itself(spark, folder, rows):
         docs, kept = result, left
 
 
+def test_stages_write_no_second_copy_of_the_texts(spark, folder, monkeypatch):
+    columns = []
+
+    def kept(frame, name):
+        columns.extend(frame.columns)
+        return written(frame, name)
+
+    monkeypatch.setattr(corpus_pipeline, "written", kept)
+    docs = corpus_pipeline.read(spark, folder, "documents")
+    assert corpus_pipeline.keep_known_languages(spark, docs, folder).count() > 60
+    assert columns and "text" not in columns
+
+
 def test_mixing_takes_repeated_rows_twice_at_most(spark, folder, rows):
     left = corpus_pipeline.mix_by_source(spark, corpus_pipeline.read(spark, folder, "documents"), folder)
     assert left.where("doc_id = 3").count() <= 2 * sum(row[0] == 3 for row in rows)
